@@ -214,3 +214,37 @@ def fund_coverage(fact: DataFrame, registry: DataFrame) -> DataFrame:
         (span - F.col("months_with_rows")).alias("gap_months"),
         F.coalesce("_reg", F.lit(False)).alias("registered"),
     )
+
+
+QUANTILES = (0.1, 0.5, 0.9)
+
+
+def return_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per month, the exact fund count and approximate 10th/50th/90th percentile of nominal return.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per month, built
+    partially on the map side; its rank error is about 1/accuracy of the count.
+    """
+    rows = fact.where(F.col("nominal_return").isNotNull())
+    per = rows.groupBy("report_month").agg(
+        F.count(F.lit(1)).alias("funds"),
+        F.percentile_approx("nominal_return", list(QUANTILES), accuracy).alias("_q"),
+    )
+    return per.select(
+        "report_month", "funds",
+        *[F.col("_q")[i].cast(N.RETURN).alias(name) for i, name in enumerate(("p10", "p50", "p90"))],
+    )
+
+
+def active_funds(typed_prices: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per month, an estimate of how many distinct funds have a staged quote.
+
+    Staging only collapses repeated (fund, day) rows, so counting distinct
+    funds over the typed quotes with a close gives the same set; the HyperLogLog
+    sketch is built map-side and no deduplication shuffle is needed.
+    """
+    from fundlens.operators.returns import month_of
+
+    return typed_prices.groupBy(month_of("trade_date").alias("report_month")).agg(
+        F.approx_count_distinct("fund_ticker", rsd).alias("active_funds")
+    )

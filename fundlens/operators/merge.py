@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.functions import numeric as N
 from fundlens.functions.text import fund_ticker
 from fundlens.operators import returns as R
 from fundlens.operators import staging
@@ -32,9 +31,9 @@ def bucket_of(col: str = "fund_ticker", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(df: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write a full table partitioned by fund bucket."""
-    df.withColumn(BUCKET, bucket_of("fund_ticker", buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def write_bucketed(df: DataFrame, path: str, buckets: int = BUCKETS, key_col: str = "fund_ticker") -> None:
+    """Write a full table partitioned by the bucket of its key column."""
+    df.withColumn(BUCKET, bucket_of(key_col, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 STAGED_PRICES_DDL = "fund_ticker string, trade_date date, close_price decimal(12,4), volume_rub decimal(16,2)"
@@ -43,13 +42,31 @@ FACT_DDL = (
     "real_return decimal(18,4), alpha_vs_index decimal(18,4), key_rate decimal(5,2), "
     "total_monthly_volume_rub decimal(26,2)"
 )
-_DDL = {tuple(staging.FUND_PRICE_COLUMNS): STAGED_PRICES_DDL, tuple(R.FACT_COLUMNS): FACT_DDL}
+CHECKPOINTS_DDL = "ticker string, last_date date, rows bigint"
+_DDL = {
+    tuple(staging.FUND_PRICE_COLUMNS): STAGED_PRICES_DDL,
+    tuple(R.FACT_COLUMNS): FACT_DDL,
+    ("ticker", "last_date", "rows"): CHECKPOINTS_DDL,
+}
 
 
-def read_bucketed(spark: SparkSession, path: str, columns) -> DataFrame:
+def _ddl(columns) -> str:
+    return f"{_DDL[tuple(columns)]}, {BUCKET} int"
+
+
+def read_bucketed(spark: SparkSession, path: str, columns, key_col: str = "fund_ticker") -> DataFrame:
     """Read a bucketed table with its fixed schema (an empty table has no files to infer from)."""
-    ddl = f"{_DDL[tuple(columns)]}, {BUCKET} int"
-    return spark.read.schema(ddl).parquet(path).select(*columns)
+    return spark.read.schema(_ddl(columns)).parquet(path).select(*columns)
+
+
+def create_empty(spark: SparkSession, path: str, columns, key_col: str = "fund_ticker") -> None:
+    """Create an empty bucketed table unless one is already there."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return
+    empty = spark.createDataFrame([], _DDL[tuple(columns)])
+    write_bucketed(empty, path, key_col=key_col)
 
 
 def changed_rows(stored: DataFrame, candidates: DataFrame, keys, columns) -> DataFrame:
@@ -63,20 +80,19 @@ def changed_rows(stored: DataFrame, candidates: DataFrame, keys, columns) -> Dat
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys, columns, staging_dir: str,
-               buckets: int = BUCKETS) -> int:
+               buckets: int = BUCKETS, key_col: str = "fund_ticker") -> int:
     """Upsert ``changes`` into the bucketed table at ``path``; returns the number of changed rows.
 
     Only buckets holding a change are rewritten (dynamic partition overwrite).
     """
-    tagged = changes.withColumn(BUCKET, bucket_of("fund_ticker", buckets))
+    tagged = changes.withColumn(BUCKET, bucket_of(key_col, buckets))
     tagged.write.mode("overwrite").parquet(f"{staging_dir}/changes")
     staged = spark.read.parquet(f"{staging_dir}/changes")
     n = staged.count()
     if n == 0:
         return 0
     touched = staged.select(BUCKET).distinct()
-    current = spark.read.schema(f"{_DDL[tuple(columns)]}, {BUCKET} int").parquet(path).join(
-        touched, BUCKET, "left_semi")
+    current = spark.read.schema(_ddl(columns)).parquet(path).join(touched, BUCKET, "left_semi")
     kept = current.join(staged.select(*keys), list(keys), "left_anti")
     rebuilt = kept.select(*columns, BUCKET).unionByName(staged.select(*columns, BUCKET))
     rebuilt.write.mode("overwrite").parquet(f"{staging_dir}/buckets")

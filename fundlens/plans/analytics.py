@@ -214,3 +214,13 @@ SELECT f.fund_ticker, min(report_month) AS first_month, max(report_month) AS las
 FROM fact f LEFT JOIN stg_fund_info s ON s.fund_ticker = f.fund_ticker
 GROUP BY f.fund_ticker
 """
+
+
+def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of fund returns per month: approximate 10th, 50th and 90th percentiles."""
+    return A.return_quantiles(fact_of(Tables(spark, tables_dir)))
+
+
+def approx_active_funds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of funds with a staged quote per month."""
+    return A.active_funds(staging.typed_fund_prices(Tables(spark, tables_dir).raw_fund_prices))

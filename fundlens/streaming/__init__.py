@@ -1,0 +1 @@
+"""Structured Streaming jobs: decode pages, keep staged prices, checkpoints and the fact table current."""
