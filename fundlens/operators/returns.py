@@ -48,21 +48,19 @@ def month_grain(df: DataFrame) -> DataFrame:
 def fund_month_stats(staged_prices: DataFrame) -> DataFrame:
     """Per fund and month: last trade date, its close, traded value and trading days.
 
-    ``staged_prices`` is the output of ``stage_fund_prices``.
+    ``staged_prices`` is the output of ``stage_fund_prices`` (one row per fund
+    and day, so the last day of a month is unique). ``max_by`` over fixed-width
+    types runs as a hash aggregate.
     """
-    last = F.max(F.struct("trade_date", "close_price")).alias("_last")
-    stats = (
+    return (
         staged_prices.repartition("fund_ticker")
         .groupBy("fund_ticker", month_of("trade_date").alias("report_month"))
-        .agg(last, F.sum("volume_rub").alias("total_monthly_volume_rub"), F.count(F.lit(1)).alias("trading_days"))
-    )
-    return stats.select(
-        "fund_ticker",
-        "report_month",
-        F.col("_last.trade_date").alias("last_trade_date"),
-        F.col("_last.close_price").alias("month_end_price"),
-        "total_monthly_volume_rub",
-        "trading_days",
+        .agg(
+            F.max("trade_date").alias("last_trade_date"),
+            F.max_by("close_price", "trade_date").alias("month_end_price"),
+            F.sum("volume_rub").alias("total_monthly_volume_rub"),
+            F.count(F.lit(1)).alias("trading_days"),
+        )
     )
 
 
@@ -100,16 +98,13 @@ def fund_monthly_return(month_ends: DataFrame, strict: bool = True) -> DataFrame
 
 def month_end_index(staged_index: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Benchmark level on the last observed day of each month, NULL if that close is NULL."""
-    last = F.max(F.struct("trade_date", "close_price")).alias("_last")
-    ends = (
+    return (
         staged_index.where(F.col("index_ticker") == F.lit(benchmark))
         .groupBy(month_of("trade_date").alias("report_month"))
-        .agg(last)
-    )
-    return ends.select(
-        "report_month",
-        F.col("_last.trade_date").alias("last_trade_date"),
-        F.col("_last.close_price").alias("month_end_index"),
+        .agg(
+            F.max("trade_date").alias("last_trade_date"),
+            F.max_by("close_price", "trade_date").alias("month_end_index"),
+        )
     )
 
 

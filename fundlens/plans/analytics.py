@@ -90,7 +90,7 @@ def fund_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.fund_coverage(fact_of(t), registry_of(t))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results stated in DuckDB SQL ---------------------------------
 
 WS_CLASS = r"[ \t\n\x0B\f\r]"
 

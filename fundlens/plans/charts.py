@@ -16,6 +16,7 @@ from fundlens.plans.analytics import (
 )
 from fundlens.plans.mart import FACT_CTES
 from fundlens.plans.sqltext import product_percent2
+from fundlens.session import materialize
 from fundlens.sources.tables import Tables
 
 DASHBOARD_PERIODS = (3, 6, 12, 36)
@@ -24,7 +25,7 @@ DASHBOARD_PERIODS = (3, 6, 12, 36)
 class _Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.t = Tables(spark, tables_dir)
-        self.fact = fact_of(self.t)
+        self.fact = materialize(fact_of(self.t))
         self.inflation = R.monthly_inflation(staging.stage_macro(self.t.raw_macro))
 
     def requests(self) -> DataFrame:
@@ -108,7 +109,7 @@ def dashboard_period_views(spark: SparkSession, tables_dir: str, as_of: dt.date
     return curves.select(F.col("request_id").cast("int").alias("period"), "series", "report_month", "cumulative_pct")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results stated in DuckDB SQL ---------------------------------
 
 _REQ_FROM_TABLE = f"""
 req AS (

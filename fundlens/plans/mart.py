@@ -109,7 +109,7 @@ def fund_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_table(spark, tables_dir)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results stated in DuckDB SQL ---------------------------------
 
 STAGE_FUND_INFO_SQL = """
 SELECT fund_ticker, fund_name_ru, fund_short_name, isin, list_level FROM (

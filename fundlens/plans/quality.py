@@ -112,7 +112,7 @@ def incremental_load_plan(spark: SparkSession, tables_dir: str, as_of: dt.date |
     return I.incremental_load_plan(t.raw_fund_info, t.raw_fund_prices, as_of)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results stated in DuckDB SQL ---------------------------------
 
 STAGED = f"{STAGED_FUND_PRICES_CTE}, {STAGED_MACRO_CTE}, {STG_FUND_INFO_CTE}"
 

@@ -1,4 +1,4 @@
-"""Small SQL-text builders used by the reference queries written for DuckDB.
+"""Small SQL-text builders for the DuckDB statements that restate each job.
 
 DuckDB divides decimals as doubles, so exact half-away-from-zero rounding of a
 ratio is written with scaled integers: for integers n and d > 0,

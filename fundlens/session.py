@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
     "spark.ui.enabled": "false",
@@ -59,3 +59,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame once to the shared checkpoint folder and read it from there.
+
+    Used when a job refers to the same intermediate result several times (the
+    fact table in chart jobs): every later reference reads the stored rows
+    instead of recomputing the whole lineage, and a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

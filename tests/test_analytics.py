@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, name, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), tables, sql)
 
