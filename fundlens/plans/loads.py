@@ -284,3 +284,71 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
     root = warehouse_root or run_dir(spark, "warehouse")
     run_daily_refresh(spark, tables_dir, root, as_of)
     return Warehouse(spark, tables_dir, root).snapshot("fct_fund_monthly_performance")
+
+
+# --- scans and sinks as jobs -----------------------------------------------------
+
+RAW_TABLES = ("raw_fund_info", "raw_fund_prices", "raw_index_prices", "raw_macro")
+
+
+def scan_summary(name: str, df: DataFrame) -> DataFrame:
+    """One row describing a raw table scan: rows, loads and load-time span."""
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("ingested_at").alias("loads"),
+        F.min("ingested_at").alias("first_loaded_at"),
+        F.max("ingested_at").alias("last_loaded_at"),
+    ).select(F.lit(name).alias("table_name"), "rows", "loads", "first_loaded_at", "last_loaded_at")
+
+
+def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the four raw tables with their fixed text schemas and summarise each."""
+    t = Tables(spark, tables_dir)
+    return Q.union_all([scan_summary(n, getattr(t, n)) for n in RAW_TABLES])
+
+
+def sink_append_raw(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Append decoded index and macro loads (and an empty fund batch) to raw tables.
+
+    Returns per table the rows written by this run and the rows stored after
+    it; the empty batch writes nothing.
+    """
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "append-raw"))
+    written = {
+        "raw_index_prices": wh.append("raw_index_prices", index_load_rows(t.history_payloads)),
+        "raw_macro": wh.append("raw_macro", macro_load_rows(t.macro_payloads)),
+        "raw_fund_prices": wh.append("raw_fund_prices", t.raw_fund_prices.limit(0)),
+    }
+    parts = [
+        wh.raw(name).agg(F.count(F.lit(1)).alias("rows_stored")).select(
+            F.lit(name).alias("table_name"), F.lit(n).cast("bigint").alias("rows_written"), "rows_stored")
+        for name, n in written.items()
+    ]
+    return Q.union_all(parts)
+
+
+def sink_replace_snapshot(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace the registry snapshot with the refreshed one in one step; keep it when nothing qualifies."""
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "registry"))
+    snap = new_registry_snapshot(t.listing_payloads)
+    if snap is not None:
+        wh.publish("raw_fund_info", snap)
+    return wh.raw("raw_fund_info")
+
+
+def sink_materialize_mart(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild the fact table from the raw tables and store it as a new version."""
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "mart"))
+    wh.publish("fct_fund_monthly_performance",
+               R.fund_monthly_performance(t.raw_fund_prices, t.raw_index_prices, t.raw_macro))
+    return wh.snapshot("fct_fund_monthly_performance")
+
+
+SCAN_RAW_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows, count(DISTINCT ingested_at) AS loads, "
+    f"min(ingested_at) AS first_loaded_at, max(ingested_at) AS last_loaded_at FROM {n}"
+    for n in RAW_TABLES
+)

@@ -96,3 +96,29 @@ def test_daily_refresh_rerun_is_stable(spark, small_dir, tmp_path):
     assert fact1 == fact2
     base = {r.fund_ticker for r in mart.fund_monthly_performance(spark, small_dir).select("fund_ticker").distinct().collect()}
     assert base <= {r[0] for r in fact2}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_scan_raw(spark, request, folder):
+    from tests.compare import assert_same
+
+    d = request.getfixturevalue(folder)
+    assert_same(loads.scan_raw(spark, d), d, loads.SCAN_RAW_SQL)
+
+
+def test_sinks(spark, small_dir, tmp_path):
+    from tests.compare import assert_same
+
+    out = {r.table_name: r for r in loads.sink_append_raw(spark, small_dir, str(tmp_path / "a")).collect()}
+    base = {n: ref.table(small_dir, n).shape[0] for n in ("raw_index_prices", "raw_macro", "raw_fund_prices")}
+    assert out["raw_fund_prices"].rows_written == 0
+    assert out["raw_fund_prices"].rows_stored == base["raw_fund_prices"]
+    for n in ("raw_index_prices", "raw_macro"):
+        assert out[n].rows_written > 0 and out[n].rows_stored == base[n] + out[n].rows_written
+    assert not (tmp_path / "a" / "raw" / "raw_fund_prices").exists() or not any(
+        (tmp_path / "a" / "raw" / "raw_fund_prices").iterdir())
+    snap = loads.sink_replace_snapshot(spark, small_dir, str(tmp_path / "r"))
+    assert sorted(map(tuple, snap.collect()), key=repr) == sorted(
+        map(tuple, loads.registry_refresh(spark, small_dir).collect()), key=repr)
+    assert_same(loads.sink_materialize_mart(spark, small_dir, str(tmp_path / "m")), small_dir,
+                mart.FUND_MONTHLY_PERFORMANCE_SQL)
