@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.sources.tables import SCHEMAS, table_path
@@ -75,10 +75,10 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> int:
         """Append a batch; returns its row count. An empty batch leaves no trace."""
         batch = f"{self.root}/raw/{table}/load-{uuid.uuid4().hex}"
-        counter = Observation(f"append_{table}")
         cols = [F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields]
-        rows.select(*cols).observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(batch)
-        n = int(counter.get["rows"])
+        rows.select(*cols).write.parquet(batch)
+        # Counted from the committed files (parquet footers), so retried tasks never count twice.
+        n = self.spark.read.schema(SCHEMAS[table]).parquet(batch).count()
         if n == 0:
             self.fs.delete_own(batch)
         return n
