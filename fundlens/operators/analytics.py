@@ -106,15 +106,6 @@ def leaderboard(fact: DataFrame, registry: DataFrame, as_of: dt.date, horizons:
     )
 
 
-def _scenario_aggregates() -> list:
-    """Aggregates of one calculator scenario over its matched fact months."""
-    return [
-        F.count("report_month").alias("months_count"),
-        N.compounded("nominal_return").alias("_pn"),
-        N.compounded("real_return").alias("_pr"),
-    ]
-
-
 def _scenario_measures(amount_col: str = "amount") -> list:
     has = F.col("months_count") > 0
     pr = F.coalesce(F.col("_pr"), F.lit(1.0))
@@ -127,29 +118,49 @@ def _scenario_measures(amount_col: str = "amount") -> list:
     ]
 
 
+def fund_month_history(fact: DataFrame) -> DataFrame:
+    """One row per fund: its months with a nominal return, sorted, as an array.
+
+    The array holds at most one entry per calendar month of history (the fact
+    table has one row per fund and month), so its size is bounded by the
+    calendar whatever the data volume.
+    """
+    rows = fact.where(F.col("nominal_return").isNotNull())
+    return rows.groupBy("fund_ticker").agg(
+        F.array_sort(F.collect_list(F.struct("report_month", "nominal_return", "real_return"))).alias("months")
+    )
+
+
+def _product(months, field: str):
+    """Product of (1 + field) over an array of months, in month order (deterministic)."""
+    return F.aggregate(months, F.lit(1.0), lambda acc, m: acc * (F.lit(1.0) + m[field].cast("double")))
+
+
 def investment_calculator(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Compound each scenario's fund returns between its dates and value the amount.
 
     Scenarios with a non-positive amount are rejected. Months are fact rows of
     the ticker with a nominal return and ``from_date <= report_month <= to_date``.
-    The join is an equi-join on ticker with the date range as a residual
-    condition; scenarios that crowd onto one ticker form a skewed partition
-    that adaptive execution splits.
+    Each scenario joins the single history row of its fund and compounds the
+    months in range there, so the result needs no regrouping by scenario.
+    Scenarios that crowd onto one fund form a skewed join partition, which
+    adaptive execution splits; the fund side of that partition is one row.
     """
     sc = scenarios.where(F.col("amount") > 0).select(
         "scenario_id", clean_ticker("ticker").alias("ticker"), "amount", "from_date", "to_date"
     )
-    months = fact.where(F.col("nominal_return").isNotNull()).select(
-        F.col("fund_ticker").alias("_t"), "report_month", "nominal_return", "real_return"
-    )
-    cond = (
-        (sc["ticker"] == months["_t"])
-        & (months["report_month"] >= sc["from_date"])
-        & (months["report_month"] <= sc["to_date"])
+    history = fund_month_history(fact)
+    joined = sc.join(history, sc["ticker"] == history["fund_ticker"], "left")
+    in_range = F.filter(
+        F.coalesce(F.col("months"), F.array().cast(history.schema["months"].dataType)),
+        lambda m: (m["report_month"] >= F.col("from_date")) & (m["report_month"] <= F.col("to_date")),
     )
-    joined = sc.join(months, cond, "left")
-    per = joined.groupBy("scenario_id", "ticker", "amount", "from_date", "to_date").agg(
-        *_scenario_aggregates()
+    with_real = F.filter(in_range, lambda m: m["real_return"].isNotNull())
+    per = joined.select(
+        "scenario_id", "ticker", "amount", "from_date", "to_date",
+        F.size(in_range).cast("bigint").alias("months_count"),
+        _product(in_range, "nominal_return").alias("_pn"),
+        F.when(F.size(with_real) > 0, _product(with_real, "real_return")).alias("_pr"),
     )
     return per.select("scenario_id", "ticker", "amount", "from_date", "to_date", *_scenario_measures())
 
