@@ -7,11 +7,13 @@ keeps its files untouched. The new content of the touched buckets is first
 written to a staging folder, because a Spark job may not overwrite the files it
 reads. The overwrite itself is one Spark job and commits as one step.
 
-``fact_changes`` is the incremental fact computation: funds with new quotes
-are recomputed from their raw history (a semi join picks their rows), and for
-months whose benchmark or inflation changed, the stored rows of every other
-fund get their benchmark-dependent columns recomputed from the stored
-nominal return. Rows whose values are unchanged are not rewritten.
+``merge_fact`` is the incremental fact computation. Its state is the stored
+staged quotes and the stored fact table, both bucketed by fund: new quotes are
+merged into the staged table, funds with new quotes are recomputed from their
+buckets of it (never from raw history), and for months whose benchmark or
+inflation changed, the stored rows of every other fund get their
+benchmark-dependent columns recomputed from the stored nominal return. Rows
+whose values are unchanged are not rewritten.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.text import fund_ticker
 from fundlens.operators import returns as R
 from fundlens.operators import staging
+from fundlens.operators.dedup import latest_per_key
 
 BUCKETS = 16
 BUCKET = "fund_bucket"
@@ -43,8 +46,11 @@ FACT_DDL = (
     "total_monthly_volume_rub decimal(26,2)"
 )
 CHECKPOINTS_DDL = "ticker string, last_date date, rows bigint"
+LOAD_ORDER = ["ingested_at", "ingest_seq"]
+STAGED_STATE_COLUMNS = [*staging.FUND_PRICE_COLUMNS, *LOAD_ORDER]
 _DDL = {
     tuple(staging.FUND_PRICE_COLUMNS): STAGED_PRICES_DDL,
+    tuple(STAGED_STATE_COLUMNS): f"{STAGED_PRICES_DDL}, ingested_at timestamp, ingest_seq bigint",
     tuple(R.FACT_COLUMNS): FACT_DDL,
     ("ticker", "last_date", "rows"): CHECKPOINTS_DDL,
 }
@@ -103,48 +109,93 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys, columns
 
 # --- staged prices -------------------------------------------------------------
 
+def staged_state(raw_prices: DataFrame) -> DataFrame:
+    """Staged quotes with their load order kept, the state incremental merges compare against."""
+    keys = ["fund_ticker", "trade_date"]
+    return latest_per_key(staging.typed_fund_prices(raw_prices), keys).select(*STAGED_STATE_COLUMNS)
+
+
 def staged_price_changes(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Newest new quote per key (NULL closes ignored) wherever it differs from the stored row."""
-    fresh = staging.stage_fund_prices(new_raw)
-    return changed_rows(stored, fresh, ["fund_ticker", "trade_date"], staging.FUND_PRICE_COLUMNS)
+    """Newest new quote per key (NULL closes ignored) that is newer than the stored row.
+
+    ``stored`` carries the load order of each kept row, so a quote that arrives
+    late but was loaded earlier never replaces a newer one, and applying the
+    same rows twice changes nothing.
+    """
+    keys = ["fund_ticker", "trade_date"]
+    fresh = staged_state(new_raw)
+    old = stored.select(*keys, F.struct(*LOAD_ORDER).alias("_old"))
+    newer = fresh.join(old, keys, "left").where(
+        F.col("_old").isNull() | (F.struct(*LOAD_ORDER) > F.col("_old"))
+    )
+    return newer.select(*STAGED_STATE_COLUMNS)
 
 
 # --- fact table ----------------------------------------------------------------
 
 def _context(raw_index: DataFrame, raw_macro: DataFrame, benchmark: str) -> DataFrame:
+    """Month-grain context: index_return, monthly_inflation, key_rate (full outer by month)."""
     idx = R.benchmark_returns(raw_index, benchmark).select("report_month", "index_return")
     mac = R.macro_context(raw_macro)
     return idx.join(mac, "report_month", "full")
 
 
-def fact_changes(stored_fact: DataFrame, all_prices: DataFrame, all_index: DataFrame, all_macro: DataFrame,
-                 new_prices: DataFrame, old_index: DataFrame, old_macro: DataFrame,
-                 benchmark: str = R.BENCHMARK) -> DataFrame:
-    """Fact rows that differ after new raw rows arrive.
-
-    ``all_*`` hold every raw row; ``new_prices`` the newly loaded fund rows;
-    ``old_index``/``old_macro`` the rows the stored fact was built from.
-    """
-    tickers = new_prices.select(fund_ticker("secid").alias("fund_ticker")).distinct()
-    their_prices = all_prices.withColumn("_t", fund_ticker("secid")).join(
-        tickers.withColumnRenamed("fund_ticker", "_t"), "_t", "left_semi"
-    ).drop("_t")
-    new_ctx = _context(all_index, all_macro, benchmark)
-    old_ctx = _context(old_index, old_macro, benchmark)
-    moved = new_ctx.alias("n").join(old_ctx.alias("o"), "report_month", "full").where(
+def _moved_months(new_ctx: DataFrame, old_ctx: DataFrame) -> DataFrame:
+    both = new_ctx.alias("n").join(old_ctx.alias("o"), "report_month", "full")
+    return both.where(
         ~F.struct("n.index_return", "n.monthly_inflation", "n.key_rate").eqNullSafe(
             F.struct("o.index_return", "o.monthly_inflation", "o.key_rate"))
     ).select("report_month")
 
-    recomputed = R.fund_monthly_performance(their_prices, all_index, all_macro, benchmark)
-    others = stored_fact.join(tickers, "fund_ticker", "left_anti").join(
+
+def merge_fact(spark: SparkSession, fact_path: str, staged_path: str, new_prices: DataFrame,
+               all_index: DataFrame, all_macro: DataFrame, old_index: DataFrame, old_macro: DataFrame,
+               work_dir: str, benchmark: str = R.BENCHMARK) -> int:
+    """Bring the stored staged quotes and fact table up to date with newly loaded rows.
+
+    1. New quotes are merged into the stored staged table (newest wins).
+    2. Funds that received a quote are recomputed from the staged table, read
+       only from their buckets (static partition pruning on at most
+       ``BUCKETS`` bucket ids).
+    3. Where the benchmark or inflation of a month changed, the stored rows of
+       the other funds get their dependent columns recomputed.
+    Only fact rows whose values differ are rewritten. Applying the same rows
+    again recomputes the same values and writes nothing, so a replayed batch
+    is harmless. Returns the number of fact rows changed.
+    """
+    stored_staged = read_bucketed(spark, staged_path, STAGED_STATE_COLUMNS)
+    delta = staged_price_changes(stored_staged, new_prices)
+    merge_into(spark, staged_path, delta, ["fund_ticker", "trade_date"], STAGED_STATE_COLUMNS,
+               f"{work_dir}/staged")
+
+    touched = (new_prices.where(F.col("close").isNotNull()).select(fund_ticker("secid").alias("fund_ticker"))
+               .distinct().withColumn(BUCKET, bucket_of("fund_ticker")))
+    touched.write.mode("overwrite").parquet(f"{work_dir}/touched")
+    touched = spark.read.parquet(f"{work_dir}/touched")
+    buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+
+    new_ctx = _context(all_index, all_macro, benchmark)
+    moved = _moved_months(new_ctx, _context(old_index, old_macro, benchmark))
+    index_returns = new_ctx.select("report_month", "index_return").where(F.col("index_return").isNotNull())
+    macro = new_ctx.select("report_month", "monthly_inflation", "key_rate").where(
+        F.col("monthly_inflation").isNotNull() | F.col("key_rate").isNotNull())
+
+    their_staged = (spark.read.schema(_ddl(STAGED_STATE_COLUMNS)).parquet(staged_path)
+                    .where(F.col(BUCKET).isin(buckets))
+                    .join(touched.select("fund_ticker"), "fund_ticker", "left_semi")
+                    .select(*staging.FUND_PRICE_COLUMNS))
+    recomputed = R.fact_from_staged(their_staged, index_returns, macro)
+
+    stored_fact = read_bucketed(spark, fact_path, R.FACT_COLUMNS)
+    others = stored_fact.join(touched.select("fund_ticker"), "fund_ticker", "left_anti").join(
         R.month_grain(moved), "report_month", "left_semi"
     )
-    ctx = R.month_grain(new_ctx)
     refreshed = R.with_real_and_alpha(
         others.select("fund_ticker", "report_month", "nominal_return", "total_monthly_volume_rub").join(
-            ctx, "report_month", "left"
+            R.month_grain(new_ctx), "report_month", "left"
         )
     ).select(*R.FACT_COLUMNS)
-    candidates = recomputed.unionByName(refreshed)
-    return changed_rows(stored_fact, candidates, ["fund_ticker", "report_month"], R.FACT_COLUMNS)
+    changes = changed_rows(stored_fact, recomputed.unionByName(refreshed), ["fund_ticker", "report_month"],
+                           R.FACT_COLUMNS)
+    return merge_into(spark, fact_path, changes, ["fund_ticker", "report_month"], R.FACT_COLUMNS,
+                      f"{work_dir}/fact")

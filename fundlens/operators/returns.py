@@ -177,6 +177,13 @@ def monthly_context(raw_prices: DataFrame, raw_index: DataFrame, raw_macro: Data
     return with_real_and_alpha(ctx)
 
 
+def fact_from_staged(staged_prices: DataFrame, index_returns: DataFrame, macro: DataFrame,
+                     strict: bool = True) -> DataFrame:
+    """The fact table from staged quotes and the month-grain benchmark and macro context."""
+    funds = with_fund_return(fund_month_stats(staged_prices), strict)
+    return with_real_and_alpha(join_monthly_context(funds, index_returns, macro)).select(*FACT_COLUMNS)
+
+
 def fund_monthly_performance(raw_prices: DataFrame, raw_index: DataFrame, raw_macro: DataFrame,
                              benchmark: str = BENCHMARK, strict: bool = True) -> DataFrame:
     """The fund-by-month fact table.

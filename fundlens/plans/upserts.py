@@ -37,18 +37,9 @@ def _since(df: DataFrame, cutoff) -> DataFrame:
 
 def merge_staged_prices(spark: SparkSession, path: str, new_raw: DataFrame, work_dir: str) -> int:
     """Merge newly loaded raw quotes into the stored staged table at ``path``."""
-    stored = M.read_bucketed(spark, path, staging.FUND_PRICE_COLUMNS)
+    stored = M.read_bucketed(spark, path, M.STAGED_STATE_COLUMNS)
     changes = M.staged_price_changes(stored, new_raw)
-    return M.merge_into(spark, path, changes, PRICE_KEYS, staging.FUND_PRICE_COLUMNS, work_dir)
-
-
-def merge_fact(spark: SparkSession, path: str, all_prices: DataFrame, all_index: DataFrame, all_macro: DataFrame,
-               new_prices: DataFrame, old_index: DataFrame, old_macro: DataFrame, work_dir: str,
-               benchmark: str = R.BENCHMARK) -> int:
-    """Merge the effect of new raw rows into the stored fact table at ``path``."""
-    stored = M.read_bucketed(spark, path, R.FACT_COLUMNS)
-    changes = M.fact_changes(stored, all_prices, all_index, all_macro, new_prices, old_index, old_macro, benchmark)
-    return M.merge_into(spark, path, changes, FACT_KEYS, R.FACT_COLUMNS, work_dir)
+    return M.merge_into(spark, path, changes, PRICE_KEYS, M.STAGED_STATE_COLUMNS, work_dir)
 
 
 def staged_prices_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
@@ -59,20 +50,31 @@ def staged_prices_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.dateti
     cutoff = cutoff or newest_load(raw)
     root = root or run_dir(spark, "staged-prices-upsert")
     path = f"{root}/stg_fund_prices"
-    M.write_bucketed(staging.stage_fund_prices(_before(raw, cutoff)), path)
+    M.write_bucketed(M.staged_state(_before(raw, cutoff)), path)
     merge_staged_prices(spark, path, _since(raw, cutoff), f"{root}/merge-1")
     return M.read_bucketed(spark, path, staging.FUND_PRICE_COLUMNS)
 
 
 def fact_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
                 root: str | None = None) -> DataFrame:
-    """Stored fact table as of the cutoff, then merged with the effect of the rows loaded since."""
+    """Stored fact table as of the cutoff, then merged with the effect of the rows loaded since.
+
+    The stored state is the staged quotes and the fact table as of the cutoff,
+    both bucketed by fund; the merge touches only funds with new quotes and
+    months whose benchmark or inflation changed.
+    """
     t = Tables(spark, tables_dir)
     prices, index, macro = t.raw_fund_prices, t.raw_index_prices, t.raw_macro
     cutoff = cutoff or newest_load(prices)
     root = root or run_dir(spark, "fact-upsert")
-    path = f"{root}/fct_fund_monthly_performance"
-    M.write_bucketed(R.fund_monthly_performance(_before(prices, cutoff), _before(index, cutoff), _before(macro, cutoff)), path)
-    merge_fact(spark, path, prices, index, macro, _since(prices, cutoff), _before(index, cutoff),
-               _before(macro, cutoff), f"{root}/merge-1")
-    return M.read_bucketed(spark, path, R.FACT_COLUMNS)
+    staged_path, fact_path = f"{root}/stg_fund_prices", f"{root}/fct_fund_monthly_performance"
+    M.write_bucketed(M.staged_state(_before(prices, cutoff)), staged_path)
+    old_index, old_macro = _before(index, cutoff), _before(macro, cutoff)
+    stored = R.fact_from_staged(
+        M.read_bucketed(spark, staged_path, staging.FUND_PRICE_COLUMNS),
+        R.benchmark_returns(old_index), R.macro_context(old_macro),
+    )
+    M.write_bucketed(stored, fact_path)
+    M.merge_fact(spark, fact_path, staged_path, _since(prices, cutoff), index, macro, old_index, old_macro,
+                 f"{root}/merge-1")
+    return M.read_bucketed(spark, fact_path, R.FACT_COLUMNS)

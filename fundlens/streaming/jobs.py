@@ -10,8 +10,9 @@ nothing:
 * newest-wins prices and per-ticker checkpoints keep their per-key state in
   Spark's state store (a streaming aggregate, no watermark, so late rows are
   never dropped) and upsert the keys each batch touched into a bucketed table;
-* the fact table keeps a copy of the raw rows per batch and merges the effect
-  of every batch into the stored fact table.
+* the fact table keeps the staged quotes (bucketed by fund) and the small
+  index and macro inputs as its state, and merges the effect of every batch
+  into the stored fact table.
 
 Each job runs with an ``availableNow`` trigger by default: it processes all
 input present at start and stops, which suits a scheduled run; pass another
@@ -107,10 +108,18 @@ _KINDS = {"raw_fund_prices": "fund", "raw_index_prices": "index", "raw_macro": "
 
 def stream_monthly_fact(spark: SparkSession, tables_dir: str, root: str | None = None,
                         trigger: dict | None = None, benchmark: str = R.BENCHMARK) -> DataFrame:
-    """Keep the fact table current as fund, index and macro rows stream in, corrections included."""
+    """Keep the fact table current as fund, index and macro rows stream in, corrections included.
+
+    State between batches: the staged quotes and the fact table, both bucketed
+    by fund, plus the (month-grain, fixed-size) index and macro rows seen so
+    far. Each batch merges its quotes into the staged table, recomputes only
+    the funds that received quotes and the months whose benchmark or inflation
+    moved, and rewrites only the changed fact rows.
+    """
     root = root or run_dir(spark, "stream-fact")
-    fact_path = f"{root}/fct_fund_monthly_performance"
+    fact_path, staged_path = f"{root}/fct_fund_monthly_performance", f"{root}/stg_fund_prices"
     M.create_empty(spark, fact_path, R.FACT_COLUMNS)
+    M.create_empty(spark, staged_path, M.STAGED_STATE_COLUMNS)
     streams = [
         stream_table(spark, tables_dir, t).withColumn("_kind", F.lit(k)) for t, k in _KINDS.items()
     ]
@@ -118,28 +127,31 @@ def stream_monthly_fact(spark: SparkSession, tables_dir: str, root: str | None =
     for s in streams[1:]:
         rows = rows.unionByName(s, allowMissingColumns=True)
 
+    def context_rows(session, table, batch_tag, inclusive):
+        schema = T.StructType([*SCHEMAS[table].fields, T.StructField("batch", T.StringType())])
+        df = session.read.schema(schema).parquet(f"{root}/context/{table}")
+        keep = F.col("batch") <= F.lit(batch_tag) if inclusive else F.col("batch") < F.lit(batch_tag)
+        return df.where(keep).drop("batch")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tag = f"batch={batch_id:010d}"
-        for table, kind in _KINDS.items():
-            cols = [f.name for f in SCHEMAS[table].fields]
-            batch.where(F.col("_kind") == F.lit(kind)).select(*cols).write.mode("overwrite").parquet(
-                f"{root}/raw/{table}/{tag}")
-
-        def upto(table, inclusive):
-            schema = T.StructType([*SCHEMAS[table].fields, T.StructField("batch", T.StringType())])
-            df = session.read.schema(schema).parquet(f"{root}/raw/{table}")
-            cmp = F.col("batch") <= F.lit(tag[6:]) if inclusive else F.col("batch") < F.lit(tag[6:])
-            return df.where(cmp).drop("batch")
-
-        new_prices = session.read.schema(SCHEMAS["raw_fund_prices"]).parquet(f"{root}/raw/raw_fund_prices/{tag}")
-        changes = M.fact_changes(
-            M.read_bucketed(session, fact_path, R.FACT_COLUMNS),
-            upto("raw_fund_prices", True), upto("raw_index_prices", True), upto("raw_macro", True),
-            new_prices, upto("raw_index_prices", False), upto("raw_macro", False), benchmark,
-        )
-        M.merge_into(session, fact_path, changes, ["fund_ticker", "report_month"], R.FACT_COLUMNS,
-                     f"{root}/merge/{batch_id:010d}")
+        tag = f"{batch_id:010d}"
+        batch.persist()
+        try:
+            for table in ("raw_index_prices", "raw_macro"):
+                cols = [f.name for f in SCHEMAS[table].fields]
+                batch.where(F.col("_kind") == F.lit(_KINDS[table])).select(*cols).write.mode("overwrite").parquet(
+                    f"{root}/context/{table}/batch={tag}")
+            new_prices = batch.where(F.col("_kind") == F.lit("fund")).select(
+                *[f.name for f in SCHEMAS["raw_fund_prices"].fields])
+            M.merge_fact(
+                session, fact_path, staged_path, new_prices,
+                context_rows(session, "raw_index_prices", tag, True), context_rows(session, "raw_macro", tag, True),
+                context_rows(session, "raw_index_prices", tag, False), context_rows(session, "raw_macro", tag, False),
+                f"{root}/merge/{tag}", benchmark,
+            )
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(sink)
     _run(writer, trigger)

@@ -34,9 +34,10 @@ def test_fact_upsert_equals_full_rebuild(spark, request, folder, cutoff, tmp_pat
     assert_same(merged, d, mart.FUND_MONTHLY_PERFORMANCE_SQL)
     t = Tables(spark, d)
     cut = cutoff or upserts.newest_load(t.raw_fund_prices)
-    again = upserts.merge_fact(
-        spark, f"{root}/fct_fund_monthly_performance", t.raw_fund_prices, t.raw_index_prices, t.raw_macro,
-        upserts._since(t.raw_fund_prices, cut), t.raw_index_prices, t.raw_macro, f"{root}/m2",
+    again = M.merge_fact(
+        spark, f"{root}/fct_fund_monthly_performance", f"{root}/stg_fund_prices",
+        upserts._since(t.raw_fund_prices, cut), t.raw_index_prices, t.raw_macro,
+        t.raw_index_prices, t.raw_macro, f"{root}/m2",
     )
     assert again == 0
 
