@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import numeric as N
 from fundlens.functions.text import clean_ticker
+from fundlens.operators.skew import salted_join
 
 HORIZONS = (3, 6, 12, 36)
 
@@ -143,14 +144,14 @@ def investment_calculator(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
     the ticker with a nominal return and ``from_date <= report_month <= to_date``.
     Each scenario joins the single history row of its fund and compounds the
     months in range there, so the result needs no regrouping by scenario.
-    Scenarios that crowd onto one fund form a skewed join partition, which
-    adaptive execution splits; the fund side of that partition is one row.
+    Scenarios that crowd onto one fund are spread over several tasks by a
+    salted join; the fund side of a hot key is one row, repeated per salt.
     """
     sc = scenarios.where(F.col("amount") > 0).select(
         "scenario_id", clean_ticker("ticker").alias("ticker"), "amount", "from_date", "to_date"
     )
     history = fund_month_history(fact)
-    joined = sc.join(history, sc["ticker"] == history["fund_ticker"], "left")
+    joined = salted_join(sc, history, "ticker", "fund_ticker", "left")
     in_range = F.filter(
         F.coalesce(F.col("months"), F.array().cast(history.schema["months"].dataType)),
         lambda m: (m["report_month"] >= F.col("from_date")) & (m["report_month"] <= F.col("to_date")),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fundlens.functions import numeric as N
 from fundlens.functions.text import ticker_list
 from fundlens.operators.returns import BENCHMARK, month_grain
+from fundlens.operators.skew import salted_join
 
 INFLATION_SERIES = "Инфляция"
 
@@ -44,10 +45,14 @@ def _in_bounds(month, lower, upper):
 
 
 def performance_series(fact: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Fact rows of each request's funds with a nominal return, within its bounds."""
-    wanted = request_tickers(parsed)
+    """Fact rows of each request's funds with a nominal return, within its bounds.
+
+    Requests that crowd onto one fund are spread over several tasks by a
+    salted join; a fund has at most one fact row per month to repeat.
+    """
+    wanted = request_tickers(parsed).withColumnRenamed("fund_ticker", "_wanted")
     rows = fact.where(F.col("nominal_return").isNotNull())
-    joined = wanted.join(rows, "fund_ticker", "inner").where(
+    joined = salted_join(wanted, rows, "_wanted", "fund_ticker", "inner").where(
         _in_bounds(F.col("report_month"), F.col("from_date"), F.col("to_date"))
     )
     return joined.select(*PERFORMANCE_COLUMNS)

@@ -1,0 +1,57 @@
+"""Joins that stay balanced when one key carries a large share of the rows.
+
+Requests and scenarios can crowd onto one popular fund (a third of all rows is
+possible). A plain shuffle join sends all of them to one task. ``salted_join``
+splits such keys without relying on the session's adaptive settings:
+
+1. the probe side is counted per key with a partial aggregate, and keys with
+   more than ``rows_per_task`` rows are kept as *hot*. There are at most
+   ``probe rows / rows_per_task`` of them, a bound that holds by construction,
+   so the hot list is broadcast;
+2. a hot key's probe rows get a salt in ``[0, fanout)`` from a hash of their
+   own columns, where ``fanout = ceil(count / rows_per_task)``; other rows get 0;
+3. the build side's rows of a hot key are repeated once per salt value, other
+   keys keep one copy, and the join runs on (key, salt).
+
+The build side must have few rows per key (here: one fund history row, or a
+fund's months), so the repetition costs little.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK = 100_000
+SALT = "_salt"
+
+
+def hot_keys(probe: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """(key, fanout) for keys with more than ``rows_per_task`` probe rows."""
+    counts = probe.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > rows_per_task).select(
+        key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_fanout")
+    )
+
+
+def salted_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str, how: str = "inner",
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Equi-join ``probe`` to ``build`` on one key, splitting hot probe keys across tasks.
+
+    Output columns are those of both sides (the helper columns are dropped).
+    ``how`` is 'inner' or 'left' (probe rows without a match are kept).
+    """
+    hot = F.broadcast(hot_keys(probe, probe_key, rows_per_task).withColumnRenamed(probe_key, "_hot_key"))
+    spread = probe.join(hot, probe[probe_key] == F.col("_hot_key"), "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
+    spread = spread.withColumn(
+        SALT, F.when(F.col("_fanout").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_fanout")).cast("int"))
+    ).drop("_hot_key", "_fanout")
+
+    copies = build.join(hot, build[build_key] == F.col("_hot_key"), "left")
+    copies = copies.withColumn(
+        SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fanout"), F.lit(1)) - F.lit(1)))
+    ).drop("_hot_key", "_fanout").withColumnRenamed(SALT, "_build_salt")
+
+    cond = (spread[probe_key] == copies[build_key]) & (spread[SALT] == copies["_build_salt"])
+    return spread.join(copies, cond, how).drop(SALT, "_build_salt")

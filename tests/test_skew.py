@@ -1,0 +1,22 @@
+from pyspark.sql import functions as F
+
+from fundlens.operators.skew import hot_keys, salted_join
+
+
+def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
+    probe = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 50).cast("string")))
+        .alias("k"), F.col("id").alias("pid"))
+    build = spark.range(0, 60).select(
+        F.when(F.col("id") == 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), F.col("id").cast("string"))).alias("bk"),
+        F.col("id").alias("v"))
+    hot = {r.k: r._fanout for r in hot_keys(probe, "k", rows_per_task=500).collect()}
+    assert hot == {"HOT": 7}
+    for how in ("inner", "left"):
+        salted = salted_join(probe, build, "k", "bk", how, rows_per_task=500)
+        plain = probe.join(build, probe.k == build.bk, how)
+        assert sorted(map(tuple, salted.select("pid", "k", "bk", "v").collect()), key=repr) == sorted(
+            map(tuple, plain.select("pid", "k", "bk", "v").collect()), key=repr)
+    per_task = salted_join(probe, build, "k", "bk", "inner", rows_per_task=500).where("k = 'HOT'").groupBy(
+        F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1
