@@ -15,6 +15,11 @@ splits such keys without relying on the session's adaptive settings:
 
 The build side must have few rows per key (here: one fund history row, or a
 fund's months), so the repetition costs little.
+
+When the session runs adaptive execution with skew-join handling (Spark's
+default), Spark measures the shuffle and splits an oversized partition by
+itself, so the join is left plain and the salting stages are skipped; the
+salted plan is used when that handling is off, or when asked for.
 """
 
 from __future__ import annotations
@@ -34,13 +39,26 @@ def hot_keys(probe: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) ->
     )
 
 
+def adaptive_skew_handling(spark) -> bool:
+    """True when adaptive execution will split skewed join partitions at run time."""
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
 def salted_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str, how: str = "inner",
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, salt: bool | None = None) -> DataFrame:
     """Equi-join ``probe`` to ``build`` on one key, splitting hot probe keys across tasks.
 
     Output columns are those of both sides (the helper columns are dropped).
     ``how`` is 'inner' or 'left' (probe rows without a match are kept).
+    ``salt`` forces (True) or skips (False) the salted plan; by default it is
+    used unless adaptive skew-join handling is on.
     """
+    if salt is None:
+        salt = not adaptive_skew_handling(probe.sparkSession)
+    if not salt:
+        return probe.join(build, probe[probe_key] == build[build_key], how)
     hot = F.broadcast(hot_keys(probe, probe_key, rows_per_task).withColumnRenamed(probe_key, "_hot_key"))
     spread = probe.join(hot, probe[probe_key] == F.col("_hot_key"), "left")
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])

@@ -13,10 +13,23 @@ def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
     hot = {r.k: r._fanout for r in hot_keys(probe, "k", rows_per_task=500).collect()}
     assert hot == {"HOT": 7}
     for how in ("inner", "left"):
-        salted = salted_join(probe, build, "k", "bk", how, rows_per_task=500)
+        salted = salted_join(probe, build, "k", "bk", how, rows_per_task=500, salt=True)
         plain = probe.join(build, probe.k == build.bk, how)
         assert sorted(map(tuple, salted.select("pid", "k", "bk", "v").collect()), key=repr) == sorted(
             map(tuple, plain.select("pid", "k", "bk", "v").collect()), key=repr)
-    per_task = salted_join(probe, build, "k", "bk", "inner", rows_per_task=500).where("k = 'HOT'").groupBy(
+    per_task = salted_join(probe, build, "k", "bk", "inner", rows_per_task=500, salt=True).where("k = 'HOT'").groupBy(
         F.spark_partition_id()).count().collect()
     assert len(per_task) > 1
+
+
+def test_salted_plan_used_when_adaptive_skew_handling_is_off(spark):
+    probe = spark.range(0, 2000).select((F.col("id") % 3).alias("k"), F.col("id").alias("pid"))
+    build = spark.range(0, 3).select(F.col("id").alias("bk"))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        plan = salted_join(probe, build, "k", "bk", rows_per_task=100)._jdf.queryExecution().optimizedPlan().toString()
+        assert "_salt" in plan
+        got = salted_join(probe, build, "k", "bk", rows_per_task=100).count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    assert got == 2000
