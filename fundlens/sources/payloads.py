@@ -1,13 +1,13 @@
 """Decoding of the raw source payloads: JSON block lists and SOAP/XML responses.
 
 Payloads are stored as text, one response per row, and decoded with Spark's
-own JSON and XML functions on the executors. A payload that does not parse
+own VARIANT (JSON) and XML functions on the executors. A payload that does not parse
 yields no records instead of failing the job; ``payload_problems`` names them.
 
 JSON responses are a list of named blocks, ``[{meta}, {"history": [records]}]``,
 or a bare object ``{"history": [records]}``. Records become string-valued maps
 with lower-cased keys, so both ``SECID`` and ``secid`` spellings decode alike;
-numbers keep their value but not necessarily their spelling.
+numbers keep their JSON spelling.
 """
 
 from __future__ import annotations
@@ -27,13 +27,19 @@ MACRO_FIELDS = (("key_rate", "KeyRate"), ("inflation_yoy", "infVal"), ("target_i
 def json_block(body: Column, block: str) -> Column:
     """The named block of a JSON payload as array<map<string,string>>, or NULL.
 
-    For a list payload it is the block of the first element carrying it; an
-    object payload parses under the same schema as a one-element list. The
-    block name is matched exactly; malformed JSON gives NULL.
+    The body is parsed once into Spark's VARIANT type. For a list payload the
+    block is the value under ``block`` in the first element that has that key
+    (other elements, objects or not, are skipped); for an object payload it is
+    the object's own member. A key holding JSON null gives no block. The block
+    name is matched exactly; malformed JSON gives NULL. Values become text:
+    strings as they are, numbers in their JSON spelling, JSON null as NULL.
     """
-    parsed = F.from_json(body, f"array<struct<`{block}`: array<map<string,string>>>>")
-    with_block = F.filter(parsed, lambda e: e[block].isNotNull())
-    return F.try_element_at(with_block, F.lit(1))[block]
+    parsed = F.try_parse_json(body)
+    items = F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), F.array(parsed))
+    path = f"$['{block}']"
+    carrying = F.filter(items, lambda e: F.try_variant_get(e, path, "variant").isNotNull())
+    first = F.try_element_at(carrying, F.lit(1))
+    return F.try_variant_get(first, path, "array<map<string,string>>")
 
 
 def decode_json_block(payloads: DataFrame, block: str, keep=("payload_id",)) -> DataFrame:
