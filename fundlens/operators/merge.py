@@ -1,9 +1,11 @@
 """Incremental maintenance of stored tables keyed by fund.
 
-Stored tables are parquet partitioned by a fund bucket, ``pmod(xxhash64(fund_ticker), B)``.
-A merge computes which rows change, then rewrites only the buckets that
-contain a change with Spark's dynamic partition overwrite; every other bucket
-keeps its files untouched. The new content of the touched buckets is first
+Stored tables are parquet partitioned by a fund bucket, ``pmod(xxhash64(fund_ticker), B)``,
+and by the year of the row's date. A merge computes which rows change, then
+rewrites only the (bucket, year) partitions that contain a change with Spark's
+dynamic partition overwrite; every other partition keeps its files untouched.
+A daily load touches every fund but only the current year, so it rewrites a
+year's share of the table, not all of it. The new content of the touched buckets is first
 written to a staging folder, because a Spark job may not overwrite the files it
 reads. The overwrite itself is one Spark job and commits as one step.
 
@@ -28,15 +30,24 @@ from fundlens.operators.dedup import latest_per_key
 
 BUCKETS = 16
 BUCKET = "fund_bucket"
+YEAR = "part_year"
+PARTITIONS = [BUCKET, YEAR]
 
 
 def bucket_of(col: str = "fund_ticker", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _with_partitions(df: DataFrame, key_col: str, buckets: int) -> DataFrame:
+    """Add the bucket of the key and the year of the row's date (0 for tables without one)."""
+    date_col = next((c for c in ("trade_date", "report_month") if c in df.columns), None)
+    year = F.year(date_col) if date_col else F.lit(0)
+    return df.withColumn(BUCKET, bucket_of(key_col, buckets)).withColumn(YEAR, year.cast("int"))
+
+
 def write_bucketed(df: DataFrame, path: str, buckets: int = BUCKETS, key_col: str = "fund_ticker") -> None:
-    """Write a full table partitioned by the bucket of its key column."""
-    df.withColumn(BUCKET, bucket_of(key_col, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Write a full table partitioned by key bucket and year."""
+    _with_partitions(df, key_col, buckets).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
 
 
 STAGED_PRICES_DDL = "fund_ticker string, trade_date date, close_price decimal(12,4), volume_rub decimal(16,2)"
@@ -57,7 +68,7 @@ _DDL = {
 
 
 def _ddl(columns) -> str:
-    return f"{_DDL[tuple(columns)]}, {BUCKET} int"
+    return f"{_DDL[tuple(columns)]}, {BUCKET} int, {YEAR} int"
 
 
 def read_bucketed(spark: SparkSession, path: str, columns, key_col: str = "fund_ticker") -> DataFrame:
@@ -87,23 +98,24 @@ def changed_rows(stored: DataFrame, candidates: DataFrame, keys, columns) -> Dat
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys, columns, staging_dir: str,
                buckets: int = BUCKETS, key_col: str = "fund_ticker") -> int:
-    """Upsert ``changes`` into the bucketed table at ``path``; returns the number of changed rows.
+    """Upsert ``changes`` into the partitioned table at ``path``; returns the number of changed rows.
 
-    Only buckets holding a change are rewritten (dynamic partition overwrite).
+    Only (bucket, year) partitions holding a change are rewritten (dynamic
+    partition overwrite); the rest keep their files.
     """
-    tagged = changes.withColumn(BUCKET, bucket_of(key_col, buckets))
+    tagged = _with_partitions(changes.select(*columns), key_col, buckets)
     tagged.write.mode("overwrite").parquet(f"{staging_dir}/changes")
     staged = spark.read.parquet(f"{staging_dir}/changes")
     n = staged.count()
     if n == 0:
         return 0
-    touched = staged.select(BUCKET).distinct()
-    current = spark.read.schema(_ddl(columns)).parquet(path).join(touched, BUCKET, "left_semi")
+    touched = staged.select(*PARTITIONS).distinct()
+    current = spark.read.schema(_ddl(columns)).parquet(path).join(touched, PARTITIONS, "left_semi")
     kept = current.join(staged.select(*keys), list(keys), "left_anti")
-    rebuilt = kept.select(*columns, BUCKET).unionByName(staged.select(*columns, BUCKET))
-    rebuilt.write.mode("overwrite").parquet(f"{staging_dir}/buckets")
-    (spark.read.parquet(f"{staging_dir}/buckets").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    rebuilt = kept.select(*columns, *PARTITIONS).unionByName(staged.select(*columns, *PARTITIONS))
+    rebuilt.write.mode("overwrite").parquet(f"{staging_dir}/partitions")
+    (spark.read.parquet(f"{staging_dir}/partitions").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
     return n
 
 
@@ -170,6 +182,8 @@ def merge_fact(spark: SparkSession, fact_path: str, staged_path: str, new_prices
 
     touched = (new_prices.where(F.col("close").isNotNull()).select(fund_ticker("secid").alias("fund_ticker"))
                .distinct().withColumn(BUCKET, bucket_of("fund_ticker")))
+    # the fund's whole history is read (a return may look back across years),
+    # from its bucket only
     touched.write.mode("overwrite").parquet(f"{work_dir}/touched")
     touched = spark.read.parquet(f"{work_dir}/touched")
     buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]

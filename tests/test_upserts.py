@@ -42,17 +42,18 @@ def test_fact_upsert_equals_full_rebuild(spark, request, folder, cutoff, tmp_pat
     assert again == 0
 
 
-def test_merge_rewrites_only_touched_buckets(spark, small_dir, tmp_path):
+def test_merge_rewrites_only_touched_partitions(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
     path = str(tmp_path / "stg")
     staged = staging.stage_fund_prices(t.raw_fund_prices)
     M.write_bucketed(staged, path)
     import glob, os
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/fund_bucket=*/*.parquet")}
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/fund_bucket=*/part_year=*/*.parquet")}
     one = staged.orderBy("fund_ticker", "trade_date").limit(1).withColumn("close_price", staged.close_price + 1)
     n = M.merge_into(spark, path, one, ["fund_ticker", "trade_date"], staging.FUND_PRICE_COLUMNS, str(tmp_path / "w"))
     assert n == 1
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/fund_bucket=*/*.parquet")}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/fund_bucket=*/part_year=*/*.parquet")}
     untouched = [p for p in before if p in after and after[p] == before[p]]
     assert len(untouched) >= len(before) - 8
+    assert len(before) > 8
     assert spark.read.parquet(path).count() == staged.count()
