@@ -3,7 +3,6 @@ import datetime as dt
 import pytest
 
 from fundlens.operators import merge as M
-from fundlens.operators import returns as R
 from fundlens.operators import staging
 from fundlens.plans import mart, upserts
 from fundlens.sources.tables import Tables
