@@ -46,8 +46,9 @@ def _with_partitions(df: DataFrame, key_col: str, buckets: int) -> DataFrame:
 
 
 def write_bucketed(df: DataFrame, path: str, buckets: int = BUCKETS, key_col: str = "fund_ticker") -> None:
-    """Write a full table partitioned by key bucket and year."""
-    _with_partitions(df, key_col, buckets).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+    """Write a full table partitioned by key bucket and year, one file set per partition."""
+    tagged = _with_partitions(df, key_col, buckets)
+    tagged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
 
 
 STAGED_PRICES_DDL = "fund_ticker string, trade_date date, close_price decimal(12,4), volume_rub decimal(16,2)"
@@ -114,7 +115,7 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys, columns
     kept = current.join(staged.select(*keys), list(keys), "left_anti")
     rebuilt = kept.select(*columns, *PARTITIONS).unionByName(staged.select(*columns, *PARTITIONS))
     rebuilt.write.mode("overwrite").parquet(f"{staging_dir}/partitions")
-    (spark.read.parquet(f"{staging_dir}/partitions").write.mode("overwrite")
+    (spark.read.parquet(f"{staging_dir}/partitions").repartition(*PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
     return n
 
