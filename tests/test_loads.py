@@ -122,3 +122,29 @@ def test_sinks(spark, small_dir, tmp_path):
         map(tuple, loads.registry_refresh(spark, small_dir).collect()), key=repr)
     assert_same(loads.sink_materialize_mart(spark, small_dir, str(tmp_path / "m")), small_dir,
                 mart.FUND_MONTHLY_PERFORMANCE_SQL)
+
+
+def test_daily_refresh_stops_at_failing_step_and_keeps_committed_ones(spark, small_dir, tmp_path):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from fundlens.sources.warehouse import Warehouse
+
+    tables = tmp_path / "tables"
+    shutil.copytree(small_dir, tables)
+    macro = pq.read_table(tables / "raw_macro.parquet")
+    # a made-up unparsable rate, planted so the fact build fails after the loads
+    bad = macro.slice(0, 1).set_column(macro.schema.get_field_index("key_rate"), "key_rate",
+                                        pa.array(["not a rate"]))
+    (tables / "raw_macro.parquet").unlink()
+    pq.write_table(pa.concat_tables([macro, bad]), tables / "raw_macro.parquet")
+    root = str(tmp_path / "wh")
+    with pytest.raises(Exception):
+        loads.run_daily_refresh(spark, str(tables), root)
+    wh = Warehouse(spark, str(tables), root)
+    assert wh._versions("raw_fund_info"), "the registry refresh committed before the failure"
+    assert wh._batches("raw_fund_prices") and wh._batches("raw_macro"), "appends committed before the failure"
+    assert not wh._versions("fct_fund_monthly_performance"), "no fact table after a failed build"
+    assert not wh._versions("quality_report")
