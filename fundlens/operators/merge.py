@@ -77,14 +77,15 @@ def read_bucketed(spark: SparkSession, path: str, columns, key_col: str = "fund_
     return spark.read.schema(_ddl(columns)).parquet(path).select(*columns)
 
 
-def create_empty(spark: SparkSession, path: str, columns, key_col: str = "fund_ticker") -> None:
+def create_empty(spark: SparkSession, path: str, columns, key_col: str = "fund_ticker",
+                 buckets: int = BUCKETS) -> None:
     """Create an empty bucketed table unless one is already there."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return
     empty = spark.createDataFrame([], _DDL[tuple(columns)])
-    write_bucketed(empty, path, key_col=key_col)
+    write_bucketed(empty, path, buckets=buckets, key_col=key_col)
 
 
 def changed_rows(stored: DataFrame, candidates: DataFrame, keys, columns) -> DataFrame:
@@ -163,13 +164,13 @@ def _moved_months(new_ctx: DataFrame, old_ctx: DataFrame) -> DataFrame:
 
 def merge_fact(spark: SparkSession, fact_path: str, staged_path: str, new_prices: DataFrame,
                all_index: DataFrame, all_macro: DataFrame, old_index: DataFrame, old_macro: DataFrame,
-               work_dir: str, benchmark: str = R.BENCHMARK) -> int:
+               work_dir: str, benchmark: str = R.BENCHMARK, buckets: int = BUCKETS) -> int:
     """Bring the stored staged quotes and fact table up to date with newly loaded rows.
 
     1. New quotes are merged into the stored staged table (newest wins).
     2. Funds that received a quote are recomputed from the staged table, read
        only from their buckets (static partition pruning on at most
-       ``BUCKETS`` bucket ids).
+       ``buckets`` bucket ids).
     3. Where the benchmark or inflation of a month changed, the stored rows of
        the other funds get their dependent columns recomputed.
     Only fact rows whose values differ are rewritten. Applying the same rows
@@ -179,15 +180,15 @@ def merge_fact(spark: SparkSession, fact_path: str, staged_path: str, new_prices
     stored_staged = read_bucketed(spark, staged_path, STAGED_STATE_COLUMNS)
     delta = staged_price_changes(stored_staged, new_prices)
     merge_into(spark, staged_path, delta, ["fund_ticker", "trade_date"], STAGED_STATE_COLUMNS,
-               f"{work_dir}/staged")
+               f"{work_dir}/staged", buckets=buckets)
 
     touched = (new_prices.where(F.col("close").isNotNull()).select(fund_ticker("secid").alias("fund_ticker"))
-               .distinct().withColumn(BUCKET, bucket_of("fund_ticker")))
+               .distinct().withColumn(BUCKET, bucket_of("fund_ticker", buckets)))
     # the fund's whole history is read (a return may look back across years),
     # from its bucket only
     touched.write.mode("overwrite").parquet(f"{work_dir}/touched")
     touched = spark.read.parquet(f"{work_dir}/touched")
-    buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+    touched_buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
 
     new_ctx = _context(all_index, all_macro, benchmark)
     moved = _moved_months(new_ctx, _context(old_index, old_macro, benchmark))
@@ -196,7 +197,7 @@ def merge_fact(spark: SparkSession, fact_path: str, staged_path: str, new_prices
         F.col("monthly_inflation").isNotNull() | F.col("key_rate").isNotNull())
 
     their_staged = (spark.read.schema(_ddl(STAGED_STATE_COLUMNS)).parquet(staged_path)
-                    .where(F.col(BUCKET).isin(buckets))
+                    .where(F.col(BUCKET).isin(touched_buckets))
                     .join(touched.select("fund_ticker"), "fund_ticker", "left_semi")
                     .select(*staging.FUND_PRICE_COLUMNS))
     recomputed = R.fact_from_staged(their_staged, index_returns, macro)
@@ -213,4 +214,4 @@ def merge_fact(spark: SparkSession, fact_path: str, staged_path: str, new_prices
     changes = changed_rows(stored_fact, recomputed.unionByName(refreshed), ["fund_ticker", "report_month"],
                            R.FACT_COLUMNS)
     return merge_into(spark, fact_path, changes, ["fund_ticker", "report_month"], R.FACT_COLUMNS,
-                      f"{work_dir}/fact")
+                      f"{work_dir}/fact", buckets=buckets)
