@@ -120,9 +120,11 @@ def repeated_spans(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", tex
     prints = [F.xxhash64("text").alias("p"), F.xxhash64("text", F.lit(depth)).alias("q"), F.octet_length("text").alias("n")]
     printed = checkpointed(texts.select("id", *prints))
     originals = printed.groupBy("p", "q", "n").agg(F.min("id").alias("original"))
-    known = checkpointed(printed.join(originals, ["p", "q", "n"]).groupBy("id").agg(F.min("original").alias("original")))
+    known = checkpointed(printed.join(originals, ["p", "q", "n"]).groupBy("id")
+                         .agg((F.min("original") < F.col("id")).alias("copy")))
+    # All three uses of this join read the texts from one and the same exchange.
     base = texts.join(known, "id")
-    first = base.where("id = original")
+    first = base.where("not copy")
 
     def grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -150,7 +152,7 @@ def repeated_spans(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", tex
             if count > 1:
                 held = None
 
-    several = (first.mapInPandas(grams, "gram long, id long").repartition("gram").sortWithinPartitions("gram")
+    several = (first.select("id", "text").mapInPandas(grams, "gram long, id long").repartition("gram").sortWithinPartitions("gram")
                .mapInPandas(shared, "id long, gram long")
                .groupBy("id").agg(F.collect_list("gram").alias("grams")))
 
@@ -201,7 +203,7 @@ def repeated_spans(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", tex
              .mapInPandas(order, "id long, start long, end long"))
     spans = found.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     none = F.array().cast("array<long>")
-    whole = (F.col("id") > F.col("original")) & (F.octet_length("text") >= depth)
+    whole = F.col("copy") & (F.octet_length("text") >= depth)
     return base.join(spans, "id", "left").select(
         F.col("id").alias(id_col), "text",
         F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(F.coalesce("starts", none)).alias("starts"),
