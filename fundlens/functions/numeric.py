@@ -102,5 +102,9 @@ def product_percent(product) -> Column:
 
 
 def money(amount, product) -> Column:
-    """Final value of an amount grown by an unrounded product, to 2 places."""
-    return F.round(_col(amount) * _col(product), 2)
+    """Final value of an amount grown by an unrounded product, to 2 places.
+
+    The product of doubles is snapped to 7 places first, so that exact half
+    cents round up as they would in decimal arithmetic.
+    """
+    return F.round((_col(amount) * _col(product)).cast("decimal(38,7)"), 2).cast("double")

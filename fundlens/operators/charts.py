@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fundlens.functions import numeric as N
 from fundlens.functions.text import ticker_list
 from fundlens.operators.returns import BENCHMARK, month_grain
-from fundlens.operators.skew import salted_join
 
 INFLATION_SERIES = "Инфляция"
 
@@ -52,7 +51,7 @@ def performance_series(fact: DataFrame, parsed: DataFrame) -> DataFrame:
     """
     wanted = request_tickers(parsed).withColumnRenamed("fund_ticker", "_wanted")
     rows = fact.where(F.col("nominal_return").isNotNull())
-    joined = salted_join(wanted, rows, "_wanted", "fund_ticker", "inner").where(
+    joined = wanted.join(rows, wanted["_wanted"] == rows["fund_ticker"]).where(
         _in_bounds(F.col("report_month"), F.col("from_date"), F.col("to_date"))
     )
     return joined.select(*PERFORMANCE_COLUMNS)

@@ -50,7 +50,8 @@ def fund_search(terms: DataFrame, catalog: DataFrame, limit: int = LIMIT) -> Dat
     ``catalog`` has fund_ticker and fund_name. The term is stripped of outer
     white space and upper-cased; blank terms give nothing.
     """
-    q = terms.select("term_id", F.upper(strip_ws("term")).alias("q")).where(F.length("q") > 0)
+    asked = terms.select("term_id", F.upper(strip_ws("term")).alias("q")).where(F.length("q") > 0)
+    q = asked.select("q").distinct()  # each term is resolved once, however often it is asked
     index = fund_index(catalog)
 
     by_ticker = Window.partitionBy("gram").orderBy("fund_ticker")
@@ -60,29 +61,29 @@ def fund_search(terms: DataFrame, catalog: DataFrame, limit: int = LIMIT) -> Dat
         .select("gram", "position", "fund_ticker", "fund_name")
     )
     short = q.where(F.length("q") <= 3).join(first_per_gram, F.col("q") == F.col("gram"), "inner").select(
-        "term_id", "position", "fund_ticker", "fund_name"
+        "q", "position", "fund_ticker", "fund_name"
     )
 
     long_terms = q.where(F.length("q") > 3)
-    tri = long_terms.select("term_id", "q", F.explode(F.array_distinct(_ngrams("q", 3))).alias("gram"))
+    tri = long_terms.select("q", F.explode(F.array_distinct(_ngrams("q", 3))).alias("gram"))
     freq = index.where(F.length("gram") == 3).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     rarest = (
         tri.join(freq, "gram", "left")
         .withColumn("n", F.coalesce("n", F.lit(0)))
-        .groupBy("term_id", "q")
+        .groupBy("q")
         .agg(F.min(F.struct("n", "gram")).alias("_r"))
-        .select("term_id", "q", F.col("_r.gram").alias("gram"))
+        .select("q", F.col("_r.gram").alias("gram"))
     )
     candidates = rarest.join(index.where(F.length("gram") == 3), "gram", "inner").where(
         F.col("fund_ticker").contains(F.col("q")) | F.col("uname").contains(F.col("q"))
     )
-    by_term = Window.partitionBy("term_id").orderBy("fund_ticker")
+    by_term = Window.partitionBy("q").orderBy("fund_ticker")
     long_hits = (
-        candidates.select("term_id", "fund_ticker", "fund_name")
+        candidates.select("q", "fund_ticker", "fund_name")
         .withColumn("position", F.row_number().over(by_term))
         .where(F.col("position") <= limit)
-        .select("term_id", "position", "fund_ticker", "fund_name")
+        .select("q", "position", "fund_ticker", "fund_name")
     )
-    return short.unionByName(long_hits).select(
+    return asked.join(short.unionByName(long_hits), "q").select(
         "term_id", F.col("position").cast("int").alias("position"), "fund_ticker", "fund_name"
     )

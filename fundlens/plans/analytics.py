@@ -146,8 +146,8 @@ _SCENARIO_MEASURES = f"""
        months_count,
        CASE WHEN months_count > 0 THEN {product_return4("pn")} END AS cumulative_nominal,
        CASE WHEN months_count > 0 THEN {product_return4("coalesce(pr, 1.0)")} END AS cumulative_real,
-       CASE WHEN months_count > 0 THEN round(amount * pn, 2) END AS nominal_final_value,
-       CASE WHEN months_count > 0 THEN round(amount * coalesce(pr, 1.0), 2) END AS real_final_value
+       CASE WHEN months_count > 0 THEN CAST(round(CAST(amount * pn AS DECIMAL(38,7)), 2) AS DOUBLE) END AS nominal_final_value,
+       CASE WHEN months_count > 0 THEN CAST(round(CAST(amount * coalesce(pr, 1.0) AS DECIMAL(38,7)), 2) AS DOUBLE) END AS real_final_value
 """
 
 INVESTMENT_CALCULATOR_SQL = f"""
@@ -218,7 +218,8 @@ GROUP BY f.fund_ticker
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of fund returns per month: approximate 10th, 50th and 90th percentiles."""
-    return A.return_quantiles(fact_of(Tables(spark, tables_dir)))
+    prices = staging.stage_fund_prices(Tables(spark, tables_dir).raw_fund_prices)
+    return A.return_quantiles(R.fund_monthly_return(R.month_end_price(prices)))
 
 
 def approx_active_funds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ staging's job, so a load can be replayed without harm.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from fundlens.sources import payloads as P
 from fundlens.sources.tables import PRICE_COLUMNS, Tables
 from fundlens.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
 BENCHMARK = R.BENCHMARK
 HISTORY_START = "2018-01-01"
 _SEQ_SHIFT = 24  # a block holds fewer than 2**24 records
@@ -121,10 +123,13 @@ def refreshed_registry(listing_payloads: DataFrame, current: DataFrame,
     return current if snap is None else snap
 
 
-def registry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The registry snapshot the next refresh writes; the stored one when no day yields a fund."""
-    t = Tables(spark, tables_dir)
-    return refreshed_registry(t.listing_payloads, t.raw_fund_info)
+def registry_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace the stored registry in one step and return it; the old one stays when no day yields a fund."""
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "registry"))
+    snap = new_registry_snapshot(Tables(spark, tables_dir).listing_payloads)
+    if snap is not None:
+        wh.publish("raw_fund_info", snap)
+    return wh.raw("raw_fund_info")
 
 
 def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,21 +216,36 @@ def run_date(history_payloads: DataFrame) -> dt.date:
     return history_payloads.agg(F.max(utc_day(F.col("fetched_at")))).first()[0]
 
 
-def fund_price_sync(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Rows the fund price sync appends for the registry's tickers."""
+def append_load(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Append a load to a raw table, log how many rows were written, and return what the run appended."""
+    LOG.info("%s: %d rows written", table, wh.append(table, rows))
+    return wh.appended(table)
+
+
+def fund_price_sync(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Append the new quotes of the registry's tickers to the raw fund prices and return them.
+
+    The plan starts from the stored rows, earlier appends under ``warehouse_root``
+    included, so a repeated run resumes where the last one ended.
+    """
     t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "fund-prices"))
     as_of = as_of or run_date(t.history_payloads)
-    return fund_sync_rows(t.raw_fund_info, t.raw_fund_prices, t.history_payloads, as_of)
+    rows = fund_sync_rows(t.raw_fund_info, wh.raw("raw_fund_prices"), t.history_payloads, as_of)
+    return append_load(wh, "raw_fund_prices", rows)
 
 
-def index_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the benchmark reload appends: its whole history since 2018."""
-    return index_load_rows(Tables(spark, tables_dir).history_payloads)
+def index_price_load(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Append the benchmark's whole history since 2018 to the raw index prices and return it."""
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "index-prices"))
+    return append_load(wh, "raw_index_prices", index_load_rows(Tables(spark, tables_dir).history_payloads))
 
 
-def macro_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the macro load appends, one load per stored response."""
-    return macro_load_rows(Tables(spark, tables_dir).macro_payloads)
+def macro_load(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Append every stored macro response to the raw macro table, one load each, and return the rows."""
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "macro"))
+    return append_load(wh, "raw_macro", macro_load_rows(Tables(spark, tables_dir).macro_payloads))
 
 
 # --- the daily run -----------------------------------------------------------

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.operators import returns as R
 from fundlens.operators import staging
 from fundlens.plans.sqltext import round_ratio4, scaled
+from fundlens.session import run_dir
 from fundlens.sources.tables import Tables
+from fundlens.sources.warehouse import Warehouse
 
 BENCHMARK = R.BENCHMARK
 
@@ -104,9 +106,11 @@ def fact_table(spark: SparkSession, tables_dir: str, benchmark: str = BENCHMARK)
     return R.fund_monthly_performance(t.raw_fund_prices, t.raw_index_prices, t.raw_macro, benchmark)
 
 
-def fund_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship fact table: nominal, benchmark, real and excess returns per fund month."""
-    return fact_table(spark, tables_dir)
+def fund_monthly_performance(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild the fact table, replace the stored one in one step, and return it."""
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "mart"))
+    wh.publish("fct_fund_monthly_performance", fact_table(spark, tables_dir))
+    return wh.snapshot("fct_fund_monthly_performance")
 
 
 # --- the same results stated in DuckDB SQL ---------------------------------

@@ -14,6 +14,7 @@ from fundlens.plans.mart import STAGED_FUND_PRICES_CTE, STAGED_INDEX_PRICES_CTE,
 from fundlens.plans.analytics import STG_FUND_INFO_CTE, WS_CLASS
 from fundlens.session import run_dir
 from fundlens.sources.tables import Tables
+from fundlens.sources.warehouse import Warehouse
 
 
 def staged_tables(t: Tables) -> dict[str, DataFrame]:
@@ -42,9 +43,14 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eight declared checks with failure counts."""
-    return Q.quality_report(staged_tables(Tables(spark, tables_dir)))
+def quality_report(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Run the eight declared checks, publish their report and the run's status, and return the report."""
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "quality"))
+    wh.publish("quality_report", Q.quality_report(staged_tables(Tables(spark, tables_dir))))
+    report = wh.snapshot("quality_report")
+    failed = F.when(F.bool_and("passed"), "succeeded").otherwise("failed")
+    wh.publish("run_status", report.agg(failed.alias("status")))
+    return report
 
 
 def registry_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:

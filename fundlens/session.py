@@ -8,6 +8,7 @@ builds one for local runs and finds the shared folder where jobs that write
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,11 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach. When it
     is unset, as in a local test, a fresh folder is created and registered as
-    the checkpoint directory.
+    the checkpoint directory; a cluster without the setting is an error, as its
+    executors would each write to a disk of their own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="fundlens-")
         spark.sparkContext.setCheckpointDir(configured)

@@ -47,10 +47,18 @@ def decode_json_block(payloads: DataFrame, block: str, keep=("payload_id",)) ->
     exploded = payloads.select(*keep, F.posexplode(json_block(F.col("body"), block)).alias("pos", "_rec"))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),
-        F.transform_keys("_rec", lambda k, v: F.lower(k)).alias("record"),
+        _lower_keys("_rec").alias("record"),
     )
 
 
+def _lower_keys(record: str) -> Column:
+    """The record with lower-case keys; of keys that differ only in case, the last one counts."""
+    keys = F.transform(F.map_keys(record), F.lower)
+    last = F.filter(F.map_entries(record), lambda e, i: ~F.array_contains(
+        F.slice(keys, i + 2, F.size(keys)), F.lower(e["key"])))
+    return F.map_from_entries(F.transform(last, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))))
+
+
 def field(record: str, name: str) -> Column:
     """A record field as text, NULL when null or absent."""
     return F.try_element_at(F.col(record), F.lit(name))

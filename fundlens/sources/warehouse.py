@@ -72,6 +72,12 @@ class Warehouse:
         paths = [table_path(self.base_dir, table), *self._batches(table)]
         return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
+    def appended(self, table: str) -> DataFrame:
+        """The rows of every committed appended batch, without the base table."""
+        batches = self._batches(table)
+        reader = self.spark.read.schema(SCHEMAS[table])
+        return reader.parquet(*batches) if batches else self.spark.createDataFrame([], SCHEMAS[table])
+
     def append(self, table: str, rows: DataFrame) -> int:
         """Append a batch; returns its row count. An empty batch leaves no trace."""
         batch = f"{self.root}/raw/{table}/load-{uuid.uuid4().hex}"

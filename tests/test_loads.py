@@ -126,6 +126,7 @@ def test_sinks(spark, small_dir, tmp_path):
 
 def test_daily_refresh_stops_at_failing_step_and_keeps_committed_ones(spark, small_dir, tmp_path):
     import shutil
+    from pathlib import Path
 
     import pyarrow as pa
     import pyarrow.parquet as pq
@@ -133,7 +134,9 @@ def test_daily_refresh_stops_at_failing_step_and_keeps_committed_ones(spark, sma
     from fundlens.sources.warehouse import Warehouse
 
     tables = tmp_path / "tables"
-    shutil.copytree(small_dir, tables)
+    tables.mkdir()
+    for path in Path(small_dir).glob("*.parquet"):
+        shutil.copyfile(path, tables / path.name)  # without the mode, which may be read-only
     macro = pq.read_table(tables / "raw_macro.parquet")
     # a made-up unparsable rate, planted so the fact build fails after the loads
     bad = macro.slice(0, 1).set_column(macro.schema.get_field_index("key_rate"), "key_rate",

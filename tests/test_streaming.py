@@ -19,7 +19,9 @@ def _split_copy(src: str, dst: str, first_part_only: bool):
     for path in glob.glob(os.path.join(src, "*.parquet")):
         name = os.path.basename(path)[:-8]
         if name not in SPLIT:
-            shutil.copy(path, os.path.join(dst, os.path.basename(path)))
+            target = os.path.join(dst, os.path.basename(path))
+            if not os.path.exists(target):
+                shutil.copyfile(path, target)
             continue
         t = pq.read_table(path)
         n = SPLIT[name]
