@@ -31,6 +31,12 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int, salt: str = "") -> DataFrame:
+    """At most ``most`` keys' rows, those with the smallest hash; only keys are sorted, never whole texts."""
+    chosen = rows.select(key).distinct().orderBy(F.xxhash64(F.lit(salt), key), key).limit(most)
+    return rows.join(F.broadcast(chosen), key, "left_semi")
+
+
 def utf8(texts: Iterable[str | None]) -> list[bytes]:
     """Texts as UTF-8, null as empty."""
     return [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.blocks import block_features, labelled_page, page_blocks
-from fundlens.llm.common import corpus_table
+from fundlens.llm.common import bounded_sample, corpus_table
 
 
 @dataclass
@@ -114,17 +114,18 @@ def extract_main_text(pages: DataFrame, max_sample: int = 300, id_col: str = "pa
         for frame in frames:
             found = [b.text[at: at + 150] for html in frame["html"] for b in page_blocks(html)[:20]
                      for at in range(0, min(len(b.text), 600), 150)]
-            yield pd.DataFrame({"text": found})
+            yield pd.DataFrame({"text": pd.Series(found, dtype=object)})
 
     source = pages.select(F.col(id_col).alias("id"), F.col("url"), F.col(html_col).alias("html"))
-    chosen = source.where("html is not null").orderBy(F.xxhash64("id"), "id").limit(max_sample)
+    chosen = bounded_sample(source.where("html is not null"), "id", max_sample)
     sentences = sorted(r["text"] for r in chosen.select("html").mapInPandas(cut, "text string").collect())
     field = pages.sparkSession.sparkContext.broadcast(train_field(training_chains(sentences or ["Some text."])))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             text = [main_text(html, field.value) for html in frame["html"]]
-            yield pd.DataFrame({"id": frame["id"], "url": frame["url"], "text": text, "n_chars": [len(t) for t in text]})
+            yield pd.DataFrame({"id": frame["id"], "url": frame["url"].astype(object), "text": pd.Series(text, dtype=object),
+                                "n_chars": [len(t) for t in text]})
 
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInPandas(run, f"id {kind}, url string, text string, n_chars long").withColumnRenamed("id", id_col)

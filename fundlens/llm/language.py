@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import corpus_table, fold
+from fundlens.llm.common import bounded_sample, corpus_table, fold
 
 #: Hash buckets of character n-grams.
 BUCKETS = 1 << 15
@@ -167,9 +167,10 @@ def train_language_model(docs: DataFrame, max_documents: int = 3000, scale: floa
                 held.append((used.tolist(), (n / max(1, len(buckets))).tolist()))
             yield pd.DataFrame({"lang": frame["lang"], "at": [h[0] for h in held], "tf": [h[1] for h in held]})
 
-    chosen = labelled.orderBy(F.xxhash64(F.lit("fit"), "key"), "key").limit(max_documents)
+    chosen = bounded_sample(labelled, "key", max_documents, "fit")
     sample = [r for r in chosen.select("text", "lang").mapInPandas(features, "lang string, at array<int>, tf array<double>")
               .collect() if r["at"]]
+    sample.sort(key=lambda r: (r["at"], r["lang"]))  # the same model whatever order the rows come in
     languages = sorted({r["lang"] for r in sample})
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0), 1.0)
