@@ -114,9 +114,10 @@ def boost_trees(rows: np.ndarray, good: np.ndarray, directions: Sequence[int], t
 
     A statistic with direction 1 (-1) only splits where the right side has the
     higher (lower) value, and the midpoint of the two bounds everything below
-    either side, so the whole score is monotonic in it.
+    either side, so the whole score is monotonic in it. Without rows to learn
+    from, every document gets one half.
     """
-    cuts = [np.unique(np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], method="lower")) for x in rows.T]
+    cuts = [np.unique(np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], method="lower")) if len(x) else x for x in rows.T]
     binned = np.stack([np.searchsorted(c, x) for c, x in zip(cuts, rows.T)], axis=1)
     share = float(np.clip(good.mean(), 1e-3, 1 - 1e-3)) if len(good) else 0.5
     base = float(np.log(share / (1 - share)))
