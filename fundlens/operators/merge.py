@@ -1,21 +1,14 @@
-"""Incremental maintenance of stored tables keyed by fund.
+"""Incremental maintenance of the staged quotes and the fact table.
 
-Stored tables are parquet partitioned by a fund bucket, ``pmod(xxhash64(fund_ticker), B)``,
-and by the year of the row's date. A merge computes which rows change, then
-rewrites only the (bucket, year) partitions that contain a change with Spark's
-dynamic partition overwrite; every other partition keeps its files untouched.
-A daily load touches every fund but only the current year, so it rewrites a
-year's share of the table, not all of it. The new content of the touched buckets is first
-written to a staging folder, because a Spark job may not overwrite the files it
-reads. The overwrite itself is one Spark job and commits as one step.
+Both are stored as bucketed tables (``fundlens.sources.bucketed``), whose merges
+read and rewrite only the partitions that change.
 
 ``merge_fact`` is the incremental fact computation. Its state is the stored
 staged quotes and the stored fact table, both bucketed by fund: new quotes are
 merged into the staged table, funds with new quotes are recomputed from their
 buckets of it (never from raw history), and for months whose benchmark or
 inflation changed, the stored rows of every other fund get their
-benchmark-dependent columns recomputed from the stored nominal return. Rows
-whose values are unchanged are not rewritten.
+benchmark-dependent columns recomputed from the stored nominal return.
 """
 
 from __future__ import annotations
@@ -27,29 +20,8 @@ from fundlens.functions.text import fund_ticker
 from fundlens.operators import returns as R
 from fundlens.operators import staging
 from fundlens.operators.dedup import latest_per_key
-
-BUCKETS = 16
-BUCKET = "fund_bucket"
-YEAR = "part_year"
-PARTITIONS = [BUCKET, YEAR]
-
-
-def bucket_of(col: str = "fund_ticker", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _with_partitions(df: DataFrame, key_col: str, buckets: int) -> DataFrame:
-    """Add the bucket of the key and the year of the row's date (0 for tables without one)."""
-    date_col = next((c for c in ("trade_date", "report_month") if c in df.columns), None)
-    year = F.year(date_col) if date_col else F.lit(0)
-    return df.withColumn(BUCKET, bucket_of(key_col, buckets)).withColumn(YEAR, year.cast("int"))
-
-
-def write_bucketed(df: DataFrame, path: str, buckets: int = BUCKETS, key_col: str = "fund_ticker") -> None:
-    """Write a full table partitioned by key bucket and year, one file set per partition."""
-    tagged = _with_partitions(df, key_col, buckets)
-    tagged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
-
+from fundlens.session import materialize
+from fundlens.sources.bucketed import YEAR, BucketedTable
 
 STAGED_PRICES_DDL = "fund_ticker string, trade_date date, close_price decimal(12,4), volume_rub decimal(16,2)"
 FACT_DDL = (
@@ -57,68 +29,19 @@ FACT_DDL = (
     "real_return decimal(18,4), alpha_vs_index decimal(18,4), key_rate decimal(5,2), "
     "total_monthly_volume_rub decimal(26,2)"
 )
-CHECKPOINTS_DDL = "ticker string, last_date date, rows bigint"
+PRICE_KEYS = ["fund_ticker", "trade_date"]
+FACT_KEYS = ["fund_ticker", "report_month"]
 LOAD_ORDER = ["ingested_at", "ingest_seq"]
 STAGED_STATE_COLUMNS = [*staging.FUND_PRICE_COLUMNS, *LOAD_ORDER]
-_DDL = {
-    tuple(staging.FUND_PRICE_COLUMNS): STAGED_PRICES_DDL,
-    tuple(STAGED_STATE_COLUMNS): f"{STAGED_PRICES_DDL}, ingested_at timestamp, ingest_seq bigint",
-    tuple(R.FACT_COLUMNS): FACT_DDL,
-    ("ticker", "last_date", "rows"): CHECKPOINTS_DDL,
-}
-
 
-def _ddl(columns) -> str:
-    return f"{_DDL[tuple(columns)]}, {BUCKET} int, {YEAR} int"
 
+def staged_table(spark: SparkSession, path: str) -> BucketedTable:
+    """Stored staged quotes with the load order that decides between two quotes of a day."""
+    return BucketedTable(spark, path, f"{STAGED_PRICES_DDL}, ingested_at timestamp, ingest_seq bigint", PRICE_KEYS)
 
-def read_bucketed(spark: SparkSession, path: str, columns, key_col: str = "fund_ticker") -> DataFrame:
-    """Read a bucketed table with its fixed schema (an empty table has no files to infer from)."""
-    return spark.read.schema(_ddl(columns)).parquet(path).select(*columns)
 
-
-def create_empty(spark: SparkSession, path: str, columns, key_col: str = "fund_ticker",
-                 buckets: int = BUCKETS) -> None:
-    """Create an empty bucketed table unless one is already there."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return
-    empty = spark.createDataFrame([], _DDL[tuple(columns)])
-    write_bucketed(empty, path, buckets=buckets, key_col=key_col)
-
-
-def changed_rows(stored: DataFrame, candidates: DataFrame, keys, columns) -> DataFrame:
-    """Candidate rows that are new or differ from the stored row of their key (NULL-safe)."""
-    values = [c for c in columns if c not in keys]
-    old = stored.select(*keys, F.struct(*values).alias("_old"))
-    new = candidates.select(*keys, F.struct(*values).alias("_new"))
-    both = new.join(old, list(keys), "left")
-    diff = both.where(F.col("_old").isNull() | ~F.col("_new").eqNullSafe(F.col("_old")))
-    return diff.select(*keys, *[F.col(f"_new.{c}").alias(c) for c in values]).select(*columns)
-
-
-def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys, columns, staging_dir: str,
-               buckets: int = BUCKETS, key_col: str = "fund_ticker") -> int:
-    """Upsert ``changes`` into the partitioned table at ``path``; returns the number of changed rows.
-
-    Only (bucket, year) partitions holding a change are rewritten (dynamic
-    partition overwrite); the rest keep their files.
-    """
-    tagged = _with_partitions(changes.select(*columns), key_col, buckets)
-    tagged.write.mode("overwrite").parquet(f"{staging_dir}/changes")
-    staged = spark.read.parquet(f"{staging_dir}/changes")
-    n = staged.count()
-    if n == 0:
-        return 0
-    touched = staged.select(*PARTITIONS).distinct()
-    current = spark.read.schema(_ddl(columns)).parquet(path).join(touched, PARTITIONS, "left_semi")
-    kept = current.join(staged.select(*keys), list(keys), "left_anti")
-    rebuilt = kept.select(*columns, *PARTITIONS).unionByName(staged.select(*columns, *PARTITIONS))
-    rebuilt.write.mode("overwrite").parquet(f"{staging_dir}/partitions")
-    (spark.read.parquet(f"{staging_dir}/partitions").repartition(*PARTITIONS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
-    return n
+def fact_table(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, path, FACT_DDL, FACT_KEYS)
 
 
 # --- staged prices -------------------------------------------------------------
@@ -129,20 +52,13 @@ def staged_state(raw_prices: DataFrame) -> DataFrame:
     return latest_per_key(staging.typed_fund_prices(raw_prices), keys).select(*STAGED_STATE_COLUMNS)
 
 
-def staged_price_changes(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Newest new quote per key (NULL closes ignored) that is newer than the stored row.
+def merge_staged_prices(table: BucketedTable, new_raw: DataFrame) -> int:
+    """Merge newly loaded raw quotes into the staged table; returns how many rows changed.
 
-    ``stored`` carries the load order of each kept row, so a quote that arrives
-    late but was loaded earlier never replaces a newer one, and applying the
-    same rows twice changes nothing.
+    The table carries the load order of each kept row, so a quote that arrives
+    late but was loaded earlier never replaces a newer one. NULL closes are ignored.
     """
-    keys = ["fund_ticker", "trade_date"]
-    fresh = staged_state(new_raw)
-    old = stored.select(*keys, F.struct(*LOAD_ORDER).alias("_old"))
-    newer = fresh.join(old, keys, "left").where(
-        F.col("_old").isNull() | (F.struct(*LOAD_ORDER) > F.col("_old"))
-    )
-    return newer.select(*STAGED_STATE_COLUMNS)
+    return table.merge(staged_state(new_raw), order=LOAD_ORDER)
 
 
 # --- fact table ----------------------------------------------------------------
@@ -162,56 +78,38 @@ def _moved_months(new_ctx: DataFrame, old_ctx: DataFrame) -> DataFrame:
     ).select("report_month")
 
 
-def merge_fact(spark: SparkSession, fact_path: str, staged_path: str, new_prices: DataFrame,
-               all_index: DataFrame, all_macro: DataFrame, old_index: DataFrame, old_macro: DataFrame,
-               work_dir: str, benchmark: str = R.BENCHMARK, buckets: int = BUCKETS) -> int:
+def merge_fact(fact: BucketedTable, staged: BucketedTable, new_prices: DataFrame, all_index: DataFrame,
+               all_macro: DataFrame, old_index: DataFrame, old_macro: DataFrame, benchmark: str = R.BENCHMARK) -> int:
     """Bring the stored staged quotes and fact table up to date with newly loaded rows.
 
     1. New quotes are merged into the stored staged table (newest wins).
     2. Funds that received a quote are recomputed from the staged table, read
-       only from their buckets (static partition pruning on at most
-       ``buckets`` bucket ids).
+       only from their buckets. Their whole history is read, because a return
+       may look back across years.
     3. Where the benchmark or inflation of a month changed, the stored rows of
-       the other funds get their dependent columns recomputed.
+       the other funds get their dependent columns recomputed, read only from
+       the years of these months.
     Only fact rows whose values differ are rewritten. Applying the same rows
     again recomputes the same values and writes nothing, so a replayed batch
     is harmless. Returns the number of fact rows changed.
     """
-    stored_staged = read_bucketed(spark, staged_path, STAGED_STATE_COLUMNS)
-    delta = staged_price_changes(stored_staged, new_prices)
-    merge_into(spark, staged_path, delta, ["fund_ticker", "trade_date"], STAGED_STATE_COLUMNS,
-               f"{work_dir}/staged", buckets=buckets)
-
-    touched = (new_prices.where(F.col("close").isNotNull()).select(fund_ticker("secid").alias("fund_ticker"))
-               .distinct().withColumn(BUCKET, bucket_of("fund_ticker", buckets)))
-    # the fund's whole history is read (a return may look back across years),
-    # from its bucket only
-    touched.write.mode("overwrite").parquet(f"{work_dir}/touched")
-    touched = spark.read.parquet(f"{work_dir}/touched")
-    touched_buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+    merge_staged_prices(staged, new_prices)
+    touched = materialize(new_prices.where(F.col("close").isNotNull())
+                          .select(fund_ticker("secid").alias("fund_ticker")).distinct())
 
     new_ctx = _context(all_index, all_macro, benchmark)
-    moved = _moved_months(new_ctx, _context(old_index, old_macro, benchmark))
+    moved = materialize(_moved_months(new_ctx, _context(old_index, old_macro, benchmark)))
+    years = [r[0] for r in moved.select(F.year("report_month")).distinct().collect()]
     index_returns = new_ctx.select("report_month", "index_return").where(F.col("index_return").isNotNull())
     macro = new_ctx.select("report_month", "monthly_inflation", "key_rate").where(
         F.col("monthly_inflation").isNotNull() | F.col("key_rate").isNotNull())
+    recomputed = R.fact_from_staged(staged.of_funds(touched).select(*staging.FUND_PRICE_COLUMNS), index_returns, macro)
 
-    their_staged = (spark.read.schema(_ddl(STAGED_STATE_COLUMNS)).parquet(staged_path)
-                    .where(F.col(BUCKET).isin(touched_buckets))
-                    .join(touched.select("fund_ticker"), "fund_ticker", "left_semi")
-                    .select(*staging.FUND_PRICE_COLUMNS))
-    recomputed = R.fact_from_staged(their_staged, index_returns, macro)
-
-    stored_fact = read_bucketed(spark, fact_path, R.FACT_COLUMNS)
-    others = stored_fact.join(touched.select("fund_ticker"), "fund_ticker", "left_anti").join(
-        R.month_grain(moved), "report_month", "left_semi"
-    )
+    others = (fact.partitions().where(F.col(YEAR).isin(years)).join(touched, "fund_ticker", "left_anti")
+              .join(R.month_grain(moved), "report_month", "left_semi"))
     refreshed = R.with_real_and_alpha(
         others.select("fund_ticker", "report_month", "nominal_return", "total_monthly_volume_rub").join(
             R.month_grain(new_ctx), "report_month", "left"
         )
     ).select(*R.FACT_COLUMNS)
-    changes = changed_rows(stored_fact, recomputed.unionByName(refreshed), ["fund_ticker", "report_month"],
-                           R.FACT_COLUMNS)
-    return merge_into(spark, fact_path, changes, ["fund_ticker", "report_month"], R.FACT_COLUMNS,
-                      f"{work_dir}/fact", buckets=buckets)
+    return fact.merge(recomputed.unionByName(refreshed))

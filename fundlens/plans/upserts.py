@@ -17,11 +17,9 @@ from fundlens.operators import merge as M
 from fundlens.operators import returns as R
 from fundlens.operators import staging
 from fundlens.session import run_dir
+from fundlens.sources.bucketed import BUCKETS
 from fundlens.sources.tables import Tables
 
-PRICE_KEYS = ["fund_ticker", "trade_date"]
-FACT_KEYS = ["fund_ticker", "report_month"]
-
 
 def newest_load(raw: DataFrame) -> dt.datetime:
     return raw.agg(F.max("ingested_at")).first()[0]
@@ -35,16 +33,8 @@ def _since(df: DataFrame, cutoff) -> DataFrame:
     return df.where(F.col("ingested_at") >= F.lit(cutoff))
 
 
-def merge_staged_prices(spark: SparkSession, path: str, new_raw: DataFrame, work_dir: str,
-                        buckets: int = M.BUCKETS) -> int:
-    """Merge newly loaded raw quotes into the stored staged table at ``path``."""
-    stored = M.read_bucketed(spark, path, M.STAGED_STATE_COLUMNS)
-    changes = M.staged_price_changes(stored, new_raw)
-    return M.merge_into(spark, path, changes, PRICE_KEYS, M.STAGED_STATE_COLUMNS, work_dir, buckets=buckets)
-
-
 def staged_prices_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
-                         root: str | None = None, buckets: int = M.BUCKETS) -> DataFrame:
+                         root: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Stored staged quotes as of the cutoff, then merged with the rows loaded since.
 
     ``buckets`` sets how many fund buckets the stored table is split into; raise
@@ -54,14 +44,14 @@ def staged_prices_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.dateti
     raw = t.raw_fund_prices
     cutoff = cutoff or newest_load(raw)
     root = root or run_dir(spark, "staged-prices-upsert")
-    path = f"{root}/stg_fund_prices"
-    M.write_bucketed(M.staged_state(_before(raw, cutoff)), path, buckets)
-    merge_staged_prices(spark, path, _since(raw, cutoff), f"{root}/merge-1", buckets)
-    return M.read_bucketed(spark, path, staging.FUND_PRICE_COLUMNS)
+    table = M.staged_table(spark, f"{root}/stg_fund_prices")
+    table.replace(M.staged_state(_before(raw, cutoff)), buckets)
+    M.merge_staged_prices(table, _since(raw, cutoff))
+    return table.read().select(*staging.FUND_PRICE_COLUMNS)
 
 
 def fact_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
-                root: str | None = None, buckets: int = M.BUCKETS) -> DataFrame:
+                root: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Stored fact table as of the cutoff, then merged with the effect of the rows loaded since.
 
     The stored state is the staged quotes and the fact table as of the cutoff,
@@ -72,14 +62,11 @@ def fact_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None
     prices, index, macro = t.raw_fund_prices, t.raw_index_prices, t.raw_macro
     cutoff = cutoff or newest_load(prices)
     root = root or run_dir(spark, "fact-upsert")
-    staged_path, fact_path = f"{root}/stg_fund_prices", f"{root}/fct_fund_monthly_performance"
-    M.write_bucketed(M.staged_state(_before(prices, cutoff)), staged_path, buckets)
+    staged = M.staged_table(spark, f"{root}/stg_fund_prices")
+    fact = M.fact_table(spark, f"{root}/fct_fund_monthly_performance")
+    staged.replace(M.staged_state(_before(prices, cutoff)), buckets)
     old_index, old_macro = _before(index, cutoff), _before(macro, cutoff)
-    stored = R.fact_from_staged(
-        M.read_bucketed(spark, staged_path, staging.FUND_PRICE_COLUMNS),
-        R.benchmark_returns(old_index), R.macro_context(old_macro),
-    )
-    M.write_bucketed(stored, fact_path, buckets)
-    M.merge_fact(spark, fact_path, staged_path, _since(prices, cutoff), index, macro, old_index, old_macro,
-                 f"{root}/merge-1", buckets=buckets)
-    return M.read_bucketed(spark, fact_path, R.FACT_COLUMNS)
+    fact.replace(R.fact_from_staged(staged.read().select(*staging.FUND_PRICE_COLUMNS),
+                                    R.benchmark_returns(old_index), R.macro_context(old_macro)), buckets)
+    M.merge_fact(fact, staged, _since(prices, cutoff), index, macro, old_index, old_macro)
+    return fact.read()

@@ -25,7 +25,9 @@ from fundlens.sources.tables import SCHEMAS, table_path
 COMMITTED = "_SUCCESS"
 
 
-class _FS:
+class HadoopFiles:
+    """Names and small files of a folder that Spark can reach, local or not."""
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.jvm = spark.sparkContext._jvm
@@ -45,6 +47,31 @@ class _FS:
             return []
         return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isDirectory())
 
+    def names(self, p: str) -> list[str]:
+        """Names in a folder, sorted; none if it does not exist."""
+        return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))) if self.exists(p) else []
+
+    def matching(self, pattern: str) -> list[str]:
+        return [s.getPath().toString() for s in self._fs(pattern).globStatus(self._path(pattern)) or []]
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs(p).open(self._path(p))
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def publish_text(self, p: str, text: str) -> None:
+        """Write a small file that appears whole or not at all; it must be new."""
+        folder, _, name = p.rpartition("/")
+        draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+        stream = self._fs(p).create(self._path(draft), False)
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()
+        if self.exists(p) or not self._fs(p).rename(self._path(draft), self._path(p)):
+            self.delete_own(draft)
+            raise FileExistsError(f"{p} was written by another job")
+
     def delete_own(self, p: str) -> None:
         """Remove a directory this process created in the same run."""
         self._fs(p).delete(self._path(p), True)
@@ -57,7 +84,7 @@ class Warehouse:
         self.spark = spark
         self.base_dir = base_dir
         self.root = root.rstrip("/")
-        self.fs = _FS(spark)
+        self.fs = HadoopFiles(spark)
 
     # raw tables -------------------------------------------------------------
 

@@ -16,7 +16,7 @@ nothing:
 
 Each job runs with an ``availableNow`` trigger by default: it processes all
 input present at start and stops, which suits a scheduled run; pass another
-trigger to run continuously.
+trigger to run continuously. ``files_per_batch`` bounds one micro-batch's input.
 """
 
 from __future__ import annotations
@@ -30,9 +30,13 @@ from fundlens.operators import returns as R
 from fundlens.operators import staging
 from fundlens.session import run_dir
 from fundlens.sources import payloads as P
+from fundlens.sources.bucketed import BUCKETS, BucketedTable
 from fundlens.sources.tables import SCHEMAS
 from fundlens.streaming.sources import stream_table
 
+#: Input files that one micro-batch of a table takes at most.
+FILES_PER_BATCH = 1000
+
 HISTORY_COLUMNS = ["payload_id", "pos", "market", "secid", "tradedate", "open", "high", "low", "close",
                    "volume", "value"]
 
@@ -45,10 +49,11 @@ def _run(writer, trigger: dict | None):
 
 
 def stream_history_decode(spark: SparkSession, tables_dir: str, root: str | None = None,
-                          trigger: dict | None = None, benchmark: str = R.BENCHMARK) -> DataFrame:
+                          trigger: dict | None = None, benchmark: str = R.BENCHMARK,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Decode history pages as they arrive into raw fund and index rows (exactly once)."""
     root = root or run_dir(spark, "stream-history")
-    pages = stream_table(spark, tables_dir, "history_payloads")
+    pages = stream_table(spark, tables_dir, "history_payloads", files_per_batch)
     funds = P.load_fund_prices(pages).withColumn("market", F.lit("shares"))
     index = P.load_index_prices(pages, benchmark).withColumn("market", F.lit("index"))
     rows = funds.unionByName(index).select(*HISTORY_COLUMNS)
@@ -58,56 +63,52 @@ def stream_history_decode(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(f"{root}/rows").select(*HISTORY_COLUMNS)
 
 
-def _upsert_sink(path: str, keys, columns, key_col: str):
+def _upsert_sink(table: BucketedTable):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        stored = M.read_bucketed(session, path, columns, key_col)
-        changes = M.changed_rows(stored, batch.select(*columns), keys, columns)
-        M.merge_into(session, path, changes, keys, columns, f"{path}_merge/{batch_id:010d}", key_col=key_col)
+        BucketedTable(batch.sparkSession, table.path, table.ddl, table.keys).merge(batch)
     return sink
 
 
 def stream_latest_prices(spark: SparkSession, tables_dir: str, root: str | None = None,
-                         trigger: dict | None = None) -> DataFrame:
+                         trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH,
+                         buckets: int = BUCKETS) -> DataFrame:
     """Keep the staged newest-wins quote table current as raw quotes stream in."""
     root = root or run_dir(spark, "stream-latest-prices")
-    path = f"{root}/stg_fund_prices"
-    cols = staging.FUND_PRICE_COLUMNS
-    M.create_empty(spark, path, cols)
-    typed = staging.typed_fund_prices(stream_table(spark, tables_dir, "raw_fund_prices"))
+    table = BucketedTable(spark, f"{root}/stg_fund_prices", M.STAGED_PRICES_DDL, M.PRICE_KEYS)
+    table.create(buckets)
+    typed = staging.typed_fund_prices(stream_table(spark, tables_dir, "raw_fund_prices", files_per_batch))
     newest = typed.groupBy("fund_ticker", "trade_date").agg(
         F.max(F.struct("ingested_at", "ingest_seq", "close_price", "volume_rub")).alias("_w")
     ).select("fund_ticker", "trade_date", "_w.close_price", "_w.volume_rub")
     writer = (newest.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(_upsert_sink(path, ["fund_ticker", "trade_date"], cols, "fund_ticker")))
+              .foreachBatch(_upsert_sink(table)))
     _run(writer, trigger)
-    return M.read_bucketed(spark, path, cols)
-
-
-CHECKPOINT_COLUMNS = ["ticker", "last_date", "rows"]
+    return table.read()
 
 
 def stream_checkpoints(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH,
+                       buckets: int = BUCKETS) -> DataFrame:
     """Keep each raw ticker's latest stored trade date and row count current."""
     root = root or run_dir(spark, "stream-checkpoints")
-    path = f"{root}/checkpoints"
-    M.create_empty(spark, path, CHECKPOINT_COLUMNS, "ticker")
-    raw = stream_table(spark, tables_dir, "raw_fund_prices")
+    table = BucketedTable(spark, f"{root}/checkpoints", "ticker string, last_date date, rows bigint", ["ticker"])
+    table.create(buckets)
+    raw = stream_table(spark, tables_dir, "raw_fund_prices", files_per_batch)
     per = raw.groupBy(F.upper("secid").alias("ticker")).agg(
         F.max(F.col("tradedate").cast("date")).alias("last_date"), F.count(F.lit(1)).alias("rows")
     )
     writer = (per.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(_upsert_sink(path, ["ticker"], CHECKPOINT_COLUMNS, "ticker")))
+              .foreachBatch(_upsert_sink(table)))
     _run(writer, trigger)
-    return M.read_bucketed(spark, path, CHECKPOINT_COLUMNS, "ticker")
+    return table.read()
 
 
 _KINDS = {"raw_fund_prices": "fund", "raw_index_prices": "index", "raw_macro": "macro"}
 
 
 def stream_monthly_fact(spark: SparkSession, tables_dir: str, root: str | None = None,
-                        trigger: dict | None = None, benchmark: str = R.BENCHMARK) -> DataFrame:
+                        trigger: dict | None = None, benchmark: str = R.BENCHMARK,
+                        files_per_batch: int = FILES_PER_BATCH, buckets: int = BUCKETS) -> DataFrame:
     """Keep the fact table current as fund, index and macro rows stream in, corrections included.
 
     State between batches: the staged quotes and the fact table, both bucketed
@@ -118,10 +119,10 @@ def stream_monthly_fact(spark: SparkSession, tables_dir: str, root: str | None =
     """
     root = root or run_dir(spark, "stream-fact")
     fact_path, staged_path = f"{root}/fct_fund_monthly_performance", f"{root}/stg_fund_prices"
-    M.create_empty(spark, fact_path, R.FACT_COLUMNS)
-    M.create_empty(spark, staged_path, M.STAGED_STATE_COLUMNS)
+    M.fact_table(spark, fact_path).create(buckets)
+    M.staged_table(spark, staged_path).create(buckets)
     streams = [
-        stream_table(spark, tables_dir, t).withColumn("_kind", F.lit(k)) for t, k in _KINDS.items()
+        stream_table(spark, tables_dir, t, files_per_batch).withColumn("_kind", F.lit(k)) for t, k in _KINDS.items()
     ]
     rows = streams[0]
     for s in streams[1:]:
@@ -145,14 +146,14 @@ def stream_monthly_fact(spark: SparkSession, tables_dir: str, root: str | None =
             new_prices = batch.where(F.col("_kind") == F.lit("fund")).select(
                 *[f.name for f in SCHEMAS["raw_fund_prices"].fields])
             M.merge_fact(
-                session, fact_path, staged_path, new_prices,
+                M.fact_table(session, fact_path), M.staged_table(session, staged_path), new_prices,
                 context_rows(session, "raw_index_prices", tag, True), context_rows(session, "raw_macro", tag, True),
                 context_rows(session, "raw_index_prices", tag, False), context_rows(session, "raw_macro", tag, False),
-                f"{root}/merge/{tag}", benchmark,
+                benchmark,
             )
         finally:
             batch.unpersist()
 
     writer = rows.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(sink)
     _run(writer, trigger)
-    return M.read_bucketed(spark, fact_path, R.FACT_COLUMNS)
+    return M.fact_table(spark, fact_path).read()

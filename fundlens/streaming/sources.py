@@ -14,7 +14,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int) -> DataFrame:
     """A stored table read as a stream of its files, with the table's fixed schema.
 
     A table stored as a folder streams file by file (new files are picked up as

@@ -46,9 +46,9 @@ def split_tables(request, tmp_path):
 
 def _run_twice(spark, job, src, dst, root):
     _split_copy(src, dst, first_part_only=True)
-    job(spark, dst, root=root)
+    job(spark, dst, root=root, files_per_batch=1)
     _split_copy(src, dst, first_part_only=False)
-    return job(spark, dst, root=root)
+    return job(spark, dst, root=root, files_per_batch=2)
 
 
 def test_stream_latest_prices(spark, split_tables, tmp_path):
