@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlens.sources.payloads import json_block
+from fundlens.sources.payloads import json_block, with_parsed_body
 
 PAGE_SIZE = 100
 FETCH_KEY = ["requested_secid", "market", "from_date", "till_date"]
@@ -34,11 +34,10 @@ def page_reads(history_payloads: DataFrame) -> DataFrame:
     records, reached (all earlier pages were read and full) and stops (reached
     and not full, so reading ends here).
     """
-    body = F.col("body")
-    block = json_block(body, "history")
-    pages = history_payloads.select(
+    block = json_block(F.col("parsed"), "history")
+    pages = with_parsed_body(history_payloads).select(
         *FETCH_KEY, "page_start", "fetched_at", "payload_id",
-        F.try_parse_json(body).isNotNull().alias("parsed"),
+        F.col("parsed").isNotNull().alias("parsed"),
         F.when(block.isNull(), F.lit(0)).otherwise(F.size(block)).alias("records"),
     )
     latest = pages.groupBy(*FETCH_KEY, "page_start").agg(

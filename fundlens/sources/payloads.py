@@ -1,8 +1,9 @@
 """Decoding of the raw source payloads: JSON block lists and SOAP/XML responses.
 
-Payloads are stored as text, one response per row, and decoded with Spark's
-own VARIANT (JSON) and XML functions on the executors. A payload that does not parse
-yields no records instead of failing the job; ``payload_problems`` names them.
+Payloads are stored as text, one response per row, and decoded on the executors:
+JSON with Spark's own VARIANT functions, the few and small XML responses with an
+XML parser in a Pandas UDF. A payload that does not parse yields no records
+instead of failing the job; ``payload_problems`` names them.
 
 JSON responses are a list of named blocks, ``[{meta}, {"history": [records]}]``,
 or a bare object ``{"history": [records]}``. Records become string-valued maps
@@ -12,8 +13,12 @@ numbers keep their JSON spelling.
 
 from __future__ import annotations
 
+import xml.etree.ElementTree as ET
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Fund keywords: a security is a fund when its lower-cased full or short name
 # contains any of these (substring match, Cyrillic included).
@@ -24,17 +29,38 @@ LISTING_FIELDS = ("secid", "secname", "shortname", "isin", "listlevel")
 MACRO_FIELDS = (("key_rate", "KeyRate"), ("inflation_yoy", "infVal"), ("target_inflation", "AimVal"))
 
 
-def json_block(body: Column, block: str) -> Column:
-    """The named block of a JSON payload as array<map<string,string>>, or NULL.
+#: Whether Spark takes JSON objects that repeat a key, keeping the last value.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_parsed_body(payloads: DataFrame) -> DataFrame:
+    """Adds ``parsed``: the JSON body as VARIANT, NULL if it is not JSON; the last of repeated keys counts.
 
-    The body is parsed once into Spark's VARIANT type. For a list payload the
-    block is the value under ``block`` in the first element that has that key
-    (other elements, objects or not, are skipped); for an object payload it is
-    the object's own member. A key holding JSON null gives no block. The block
-    name is matched exactly; malformed JSON gives NULL. Values become text:
-    strings as they are, numbers in their JSON spelling, JSON null as NULL.
+    Spark's parser ignores what follows the first value, so the body is read as
+    the only item of a list. It looks at the setting for repeated keys when the
+    column is added, so the session gets its own value back at once.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    items = F.try_variant_get(listed, "$", "array<variant>")
+    conf = payloads.sparkSession.conf
+    before = conf.get(REPEATED_KEYS)
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        return payloads.withColumn("parsed", F.when(F.size(items) == 1, F.get(items, F.lit(0))))
+    finally:
+        conf.set(REPEATED_KEYS, before)
+
+
+def json_block(parsed: Column, block: str) -> Column:
+    """The named block of a parsed JSON payload as array<map<string,string>>, or NULL.
+
+    For a list payload the block is the value under ``block`` in the first
+    element that has that key (other elements, objects or not, are skipped);
+    for an object payload it is the object's own member. A key holding JSON null
+    gives no block. The block name is matched exactly; malformed JSON gives NULL.
+    Values become text: strings as they are, numbers in their JSON spelling,
+    JSON null as NULL.
     """
-    parsed = F.try_parse_json(body)
     items = F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), F.array(parsed))
     path = f"$['{block}']"
     carrying = F.filter(items, lambda e: F.try_variant_get(e, path, "variant").isNotNull())
@@ -44,7 +70,8 @@ def json_block(body: Column, block: str) -> Column:
 
 def decode_json_block(payloads: DataFrame, block: str, keep=("payload_id",)) -> DataFrame:
     """One row per record of the block: ``keep`` columns, pos (0-based) and a lower-cased map."""
-    exploded = payloads.select(*keep, F.posexplode(json_block(F.col("body"), block)).alias("pos", "_rec"))
+    exploded = with_parsed_body(payloads).select(
+        *keep, F.posexplode(json_block(F.col("parsed"), block)).alias("pos", "_rec"))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),
         _lower_keys("_rec").alias("record"),
@@ -122,36 +149,36 @@ def load_index_prices(history_payloads: DataFrame, ticker: str, keep=("payload_i
 
 # --- XML ---------------------------------------------------------------------
 
-_NAME = r"(?:[A-Za-z_][\w.-]*:)?"
-
+_RI = T.StructType([T.StructField(name, T.StringType()) for name in ("DTS", *[tag for _, tag in MACRO_FIELDS])])
 
-def _element_texts(xml: Column, tag: str) -> Column:
-    """Texts of the ``tag`` elements (any namespace prefix) in document order.
-
-    Self-closing elements have no text and are not listed.
-    """
-    pattern = rf"(?s)<{_NAME}{tag}(?:\s[^>]*)?>(.*?)</{_NAME}{tag}\s*>"
-    return F.regexp_extract_all(xml, F.lit(pattern), 1)
 
+def _named(element: ET.Element, name: str) -> bool:
+    """Whether the element has this name in any namespace."""
+    return element.tag.rpartition("}")[2] == name
 
-def xml_well_formed(body: Column) -> Column:
-    """True when the text parses as an XML document (Spark's XML reader, permissive mode)."""
-    parsed = F.from_xml(
-        body, "_probe string, _corrupt_record string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    return parsed["_corrupt_record"].isNull()
 
+def _ri_fields(record: ET.Element) -> dict[str, str | None]:
+    """Texts of a record's fields, outer white space stripped; None when absent or empty."""
+    found = {}
+    for name in _RI.names:
+        text = next((child.text for child in record if _named(child, name)), None)
+        found[name] = text.strip() if text else None
+    return found
 
-def has_element(body: Column, tag: str) -> Column:
-    return body.rlike(rf"<{_NAME}{tag}[\s/>]")
 
-
-def _child_text(ri: Column, tag: str) -> Column:
-    """Child text, outer white space stripped; NULL when absent or empty, '' when blank."""
-    raw = F.try_element_at(_element_texts(ri, tag), F.lit(1))
-    stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    return F.when(raw.isNull() | (raw == F.lit("")), F.lit(None).cast("string")).otherwise(stripped)
+@F.pandas_udf(T.StructType().add("parsed", T.BooleanType()).add("records", T.ArrayType(_RI)))
+def macro_response(bodies: pd.Series) -> pd.DataFrame:
+    """Whether each body is XML, and the RI records of its InflationXMLResult (NULL without one)."""
+    rows = []
+    for body in bodies:
+        try:
+            root = ET.fromstring(body or "")
+        except (ET.ParseError, ValueError):
+            rows.append((False, None))
+            continue
+        result = next((e for e in root.iter() if _named(e, "InflationXMLResult")), None)
+        rows.append((True, None if result is None else [_ri_fields(e) for e in result.iter() if _named(e, "RI")]))
+    return pd.DataFrame(rows, columns=["parsed", "records"])
 
 
 def macro_records(macro_payloads: DataFrame, keep=("payload_id",)) -> DataFrame:
@@ -160,23 +187,17 @@ def macro_records(macro_payloads: DataFrame, keep=("payload_id",)) -> DataFrame:
     pos is the record's 0-based index among the response's RI elements;
     records without a DTS text are skipped; 'MM.YYYY' becomes 'YYYY-MM-01'.
     """
-    body = F.col("body")
-    usable = macro_payloads.where(has_element(body, "InflationXMLResult") & xml_well_formed(body))
-    result = F.regexp_extract(
-        body, rf"(?s)<{_NAME}InflationXMLResult(?:\s[^>]*)?>(.*)</{_NAME}InflationXMLResult\s*>", 1
-    )
-    ri = F.regexp_extract_all(result, F.lit(rf"(?s)<{_NAME}RI(?:\s[^>]*)?(?:/>|>.*?</{_NAME}RI\s*>)"), 0)
-    rows = usable.select(*keep, F.posexplode(ri).alias("pos", "_ri"))
-    dts = _child_text(F.col("_ri"), "DTS")
+    rows = (macro_payloads.select(*keep, macro_response("body").alias("_response"))
+            .select(*keep, F.posexplode("_response.records").alias("pos", "_ri")))
+    dts = F.col("_ri.DTS")
     period = F.when(
         dts.rlike(r"^\d{2}\.\d{4}$"),
         F.concat(F.substring(dts, 4, 4), F.lit("-"), F.substring(dts, 1, 2), F.lit("-01")),
     ).otherwise(dts)
-    out = rows.select(
-        *keep, F.col("pos").cast("int").alias("pos"), dts.alias("_dts"), period.alias("period"),
-        *[_child_text(F.col("_ri"), tag).alias(name) for name, tag in MACRO_FIELDS],
+    return rows.where(dts.isNotNull()).select(
+        *keep, F.col("pos").cast("int").alias("pos"), period.alias("period"),
+        *[F.col(f"_ri.{tag}").alias(name) for name, tag in MACRO_FIELDS],
     )
-    return out.where(F.col("_dts").isNotNull()).drop("_dts")
 
 
 def payload_problems(source: str, payloads: DataFrame, kind: str, block: str | None = None) -> DataFrame:
@@ -186,13 +207,14 @@ def payload_problems(source: str, payloads: DataFrame, kind: str, block: str | N
     no such block. XML: 'unparsable' when not well-formed, 'no_block' without an
     InflationXMLResult element. An empty block is not a problem.
     """
-    body = F.col("body")
     if kind == "json":
-        bad = F.try_parse_json(body).isNull()
-        missing = json_block(body, block).isNull()
+        payloads = with_parsed_body(payloads)
+        bad = F.col("parsed").isNull()
+        missing = json_block(F.col("parsed"), block).isNull()
     else:
-        bad = ~xml_well_formed(body)
-        missing = ~has_element(body, "InflationXMLResult")
+        payloads = payloads.withColumn("_response", macro_response("body"))
+        bad = ~F.col("_response.parsed")
+        missing = F.col("_response.records").isNull()
     reason = F.when(bad, F.lit("unparsable")).when(missing, F.lit("no_block"))
     return payloads.select(
         F.lit(source).alias("source"), "payload_id", "fetched_at", reason.alias("reason")

@@ -99,6 +99,25 @@ def test_macro_xml_fields(spark):
     assert got == [(1, 0, "2024-01-01", "16.00", "", None), (1, 2, "2024-02-01", None, None, "4.00")]
 
 
+def test_macro_xml_markup(spark):
+    # Made-up response: a commented-out record, CDATA, attributes, an empty record and character references.
+    body = ('<E><InflationXMLResult a="1"><!-- <RI><DTS>09.2023</DTS></RI> --><RI z="1"/>'
+            '<RI n="2"><DTS><![CDATA[01.2024]]></DTS><KeyRate u="%">1<!-- x -->6</KeyRate><infVal>&#55;.4</infVal></RI>'
+            '</InflationXMLResult></E>')
+    df = spark.createDataFrame([(1, body), (2, None), (3, "<!-- <InflationXMLResult/> --><a/>")], "payload_id bigint, body string")
+    assert [tuple(r) for r in P.macro_records(df).collect()] == [(1, 1, "2024-01-01", "16", "7.4", None)]
+    problems = P.payload_problems("macro_payloads", df.withColumn("fetched_at", F.lit(T1)), "xml").collect()
+    assert {r.payload_id: r.reason for r in problems} == {2: "unparsable", 3: "no_block"}
+
+
+def test_json_repeated_keys_keep_the_last_value(spark):
+    # Made-up response.
+    body = '[{"history": [{"SECID": "A", "CLOSE": 1, "CLOSE": 2}]}]'
+    df = spark.createDataFrame([(1, body), (2, body + " x")], "payload_id bigint, body string")
+    assert [tuple(r) for r in P.decode_json_block(df, "history").collect()] == [(1, 0, {"secid": "A", "close": "2"})]
+    assert spark.conf.get(P.REPEATED_KEYS) == "false"
+
+
 def test_empty_registry_batch_keeps_old_snapshot(spark):
     listing = spark.createDataFrame(
         [(1, T1, '[{}, {"securities": [{"SECID": "ZZZ", "SECNAME": "Завод", "SHORTNAME": "Завод"}]}]'),
