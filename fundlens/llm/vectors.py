@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by iterative quantisation.
 
-A learned rotation turns vectors into balanced binary codes. Several hash
+Learned rotations turn vectors into balanced binary codes. Several hash
 tables, each on its own choice of code bits, bring codes that agree there
 together; the original vectors then decide. Their number follows from the
-number of vectors and the wanted recall at the threshold.
+number of vectors, the wanted recall at the threshold and the bits in which
+vectors of this table differ there.
 """
 
 from __future__ import annotations
@@ -24,29 +25,75 @@ from fundlens.llm.common import (
 BUCKET_MEMBERS = 400
 
 
-def learn_codes(sample: np.ndarray, bits: int = 64, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and projection (dimensions, bits): principal directions, rotated to fit their own signs best."""
+def learn_codes(sample: np.ndarray, bits: int = 512, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and projection (dimensions, at least ``bits``): principal directions under several learned rotations.
+
+    Each rotation starts at random and is then fitted to its own signs.
+    """
     centre = sample.mean(axis=0)
     directions = np.linalg.svd(sample - centre, full_matrices=False)[2][:bits].T
     projected = (sample - centre) @ directions
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(directions.shape[1],) * 2))[0]
-    for _ in range(rounds):
-        u, _, v = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
-        rotation = (u @ v).T
-    return centre, directions @ rotation
+    random, found = np.random.default_rng(0), []
+    for _ in range(math.ceil(bits / directions.shape[1])):
+        rotation = np.linalg.qr(random.normal(size=(directions.shape[1],) * 2))[0]
+        for _ in range(rounds):
+            u, _, v = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
+            rotation = (u @ v).T
+        found.append(directions @ rotation)
+    return centre, np.hstack(found)
+
+
+def differing_bits(sample: np.ndarray, centre: np.ndarray, projection: np.ndarray, cosine: float,
+                   pairs: int = 2000) -> np.ndarray:
+    """Code bits that tell sampled vectors from neighbours made up at exactly ``cosine``."""
+    random = np.random.default_rng(2)
+    own = sample[random.integers(0, len(sample), pairs)]
+    aside = random.normal(size=(pairs, projection.shape[1])) @ projection.T
+    aside -= (aside * own).sum(axis=1, keepdims=True) * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    near = cosine * own + math.sqrt(1 - cosine**2) * aside
+    return (((own - centre) @ projection >= 0) != ((near - centre) @ projection >= 0)).sum(axis=1)
+
+
+def hash_tables(differing: np.ndarray, vectors: int, bits: int, recall: float) -> np.ndarray:
+    """Code bits of each hash table (tables, bits a table), enough tables for the mean recall.
+
+    Tables draw from the same code, so a pair with d differing bits agrees in a
+    table of k bits with chance C(bits - d, k) / C(bits, k). Of all k, the one
+    with the least work counts: rows in the tables and chance companions.
+    Without bits there is one table, which compares all vectors.
+    """
+    agree, least, best = np.ones(len(differing)), math.inf, (1, 0)
+    for chosen in range(min(bits, math.ceil(math.log2(max(2, vectors))) + 2) + 1):
+        tables, row = 1, 1 + vectors / 2**chosen
+        while tables * row < least and ((1 - agree) ** tables).mean() > 1 - recall:
+            tables += 1 + tables // 50
+        if tables * row < least:
+            least, best = tables * row, (tables, chosen)
+        agree = agree * np.maximum(0, bits - differing - chosen) / max(1, bits - chosen)
+    random = np.random.default_rng(1)
+    return np.array([random.choice(bits, best[1], replace=False) for _ in range(best[0])], int)
 
 
-def table_masks(vectors: int, bits: int, cosine: float, recall: float) -> np.ndarray:
-    """Bit choices of the hash tables: enough bits to tell the vectors apart, enough tables for the recall.
+def learn_tables(sample: np.ndarray, vectors: int, cosine: float,
+                 recall: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centre, projection and hash tables for so many vectors, from a sample in random order.
 
-    A bit of two vectors at the threshold differs with chance angle / pi.
+    Vectors that a rotation was fitted to lie farther from its borders than
+    others, so a fifth of the sample is kept for counting differing bits.
     """
-    chosen = min(bits, math.ceil(math.log2(max(2, vectors))) + 2)
-    agree = (1 - math.acos(cosine) / math.pi) ** chosen
-    tables = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
-    random = np.random.default_rng(1)
-    return np.array([sum(1 << int(b) for b in random.choice(bits, chosen, replace=False)) for _ in range(tables)],
-                    np.uint64)
+    kept = len(sample) // 5
+    centre, projection = learn_codes(sample[kept:])
+    differing = differing_bits(sample[:max(1, kept)], centre, projection, cosine)
+    return centre, projection, hash_tables(differing, vectors, projection.shape[1], recall)
+
+
+def table_keys(codes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Bucket of each packed code in each table."""
+    bits, keys = np.unpackbits(codes, axis=1), np.zeros((len(codes), len(tables)), np.int64)
+    for place in tables.T:
+        keys = 2 * keys + bits[:, place]
+    return keys
 
 
 def link_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.995, max_sample: int = 10_000,
@@ -56,7 +103,7 @@ def link_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.995, m
     ``n_links`` counts the other vectors with at least ``cosine``, copies
     included; the component is the smallest id reachable over links. Vectors
     that are null, empty or zero, or hold null or non-finite components, link
-    with nothing, nor do vectors of different lengths. The rotation is learned
+    with nothing, nor do vectors of different lengths. The rotations are learned
     on at most ``max_sample`` vectors, those with the smallest hash of their id;
     all vectors are indexed.
     """
@@ -83,27 +130,28 @@ def link_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.995, m
         return result / np.linalg.norm(result, axis=1, keepdims=True)
 
     sample = distinct.orderBy(F.xxhash64("first")).limit(max_sample).select("vector").toPandas()["vector"]
-    centre, projection = learn_codes(unit(sample))
-    masks = table_masks(distinct.count(), projection.shape[1], cosine, recall)
+    centre, projection, tables = learn_tables(unit(sample), distinct.count(), cosine, recall)
 
-    @F.pandas_udf("long")
+    def unpacked(codes: pd.Series) -> np.ndarray:
+        return np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+
+    @F.pandas_udf("binary")
     def code(vectors: pd.Series) -> pd.Series:
-        bits = (unit(vectors) - centre) @ projection >= 0
-        packed = np.zeros((len(bits), 64), bool)
-        packed[:, 64 - bits.shape[1]:] = bits
-        return pd.Series(np.packbits(packed, axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64))
+        return pd.Series([row.tobytes() for row in np.packbits((unit(vectors) - centre) @ projection >= 0, axis=1)])
+
+    @F.pandas_udf("array<long>")
+    def buckets(codes: pd.Series) -> pd.Series:
+        return pd.Series(list(table_keys(unpacked(codes), tables)))
 
     coded = checkpointed(distinct.withColumn("code", code("vector")))
-    signed = masks.view(np.int64).tolist()
-    buckets = F.posexplode(F.array(*[F.col("code").bitwiseAND(F.lit(m)) for m in signed]))
-    members = split_cells(coded.select("first", buckets.alias("table", "bucket")), ["table", "bucket"], "first",
-                          BUCKET_MEMBERS)
+    members = split_cells(checkpointed(coded.select("first", F.posexplode(buckets("code")).alias("table", "bucket"))),
+                          ["table", "bucket"], "first", BUCKET_MEMBERS)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "task"):
             vectors, sizes = unit(frame["vector"]), frame["vector"].map(len).to_numpy()
             first, copies = frame["first"].to_numpy(), frame["copies"].to_numpy()
-            codes, table = frame["code"].to_numpy().view(np.uint64), frame["table"].to_numpy()
+            keys, table = table_keys(unpacked(frame["code"]), tables), frame["table"].to_numpy()
             part, alone = frame["part"].to_numpy(), frame["alone"].to_numpy()
             links, found_a, found_b = np.zeros(len(frame), np.int64), [first[:0]], [first[:0]]
             for i, j in pairs_within(frame["task"].to_numpy()):
@@ -112,8 +160,7 @@ def link_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.995, m
                 near = np.einsum("ij,ij->i", vectors[i], vectors[j]) >= cosine
                 i, j = i[near], j[near]
                 # A pair that an earlier table holds too has been counted there.
-                agreed = ((codes[i] ^ codes[j])[:, None] & masks) == 0
-                new = agreed.argmax(axis=1) == table[i]
+                new = (keys[i] == keys[j]).argmax(axis=1) == table[i]
                 i, j = i[new], j[new]
                 np.add.at(links, i, copies[j])
                 np.add.at(links, j, copies[i])

@@ -36,3 +36,30 @@ def test_tables_without_usable_vectors(spark):
     kind = "vec_id long, embedding array<float>"
     assert vectors.link_vectors(spark.createDataFrame([], kind)).count() == 0
     assert vectors.link_vectors(spark.createDataFrame([(7, None)], kind)).first()[:] == (7, 0, 7, True)
+
+
+def test_pairs_at_the_threshold_are_found_in_large_tables_off_centre(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(12_000, 32)) + 1.0 * (np.arange(32) < 16)
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=(2_000, 32))
+    aside -= (aside * base[:2_000]).sum(axis=1, keepdims=True) * base[:2_000]
+    near = 0.951 * base[:2_000] + (1 - 0.951**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.vstack([base, near])
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
+    links = (rows @ rows.T >= 0.95).sum() - len(rows)
+    found = vectors.link_vectors(frame).agg({"n_links": "sum"}).first()[0]
+    assert 0.985 * links <= found <= links
+
+
+@pytest.mark.parametrize("count", [10**4, 10**6, 10**7])
+def test_recall_holds_at_every_table_size(count):
+    rng = np.random.default_rng(6)
+    sample = rng.normal(size=(4_000, 48)) + 0.5
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    centre, projection, tables = vectors.learn_tables(sample[:3_000], count, 0.95, 0.995)
+    own, aside = sample[3_000:], rng.normal(size=(1_000, 48))
+    aside -= (aside * own).sum(axis=1, keepdims=True) * own
+    near = 0.95 * own + (1 - 0.95**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    a, b = (vectors.table_keys(np.packbits((v - centre) @ projection >= 0, axis=1), tables) for v in (own, near))
+    assert (a == b).any(axis=1).mean() >= 0.985
