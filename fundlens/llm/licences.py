@@ -1,9 +1,12 @@
 """Find licence texts and notices by the sentences they are made of.
 
-Sentences are normalised and looked up among known licence sentences; the
+Sentences are normalised and looked up among known licence sentences, or
+matched with patterns that leave room for holders, works and versions; the
 identifiers found in a text are then matched against licence rules, each an
 ordered sequence of identifiers. Sentences that are not known may stand
-between two parts of a rule, up to ``MAX_GAP`` of them.
+between two parts of a rule, up to ``MAX_GAP`` of them. A long licence is known
+by its dated title and reaches to the end of its terms where that is marked.
+SPDX lines are read as expressions and may name any licence.
 """
 
 from __future__ import annotations
@@ -78,7 +81,68 @@ RULES = [
     ("CC-BY-NC-4.0", "notice", ["cc-by-nc"]),
 ]
 
-_CLUE = re.compile(r"licen[sc]e|permission|redistribut|copyright notice|cc by", re.I)
+_VERSION = r"(?: version| v)? ?(?P<major>\d)(?: (?P<minor>\d))?"
+_LATER = r"(?P<later> or (?:at your option )?(?:any )?(?:later|newer|greater)(?: versions?)?)?"
+_GNU = r"(?:gnu )?(?P<gnu>affero |lesser |library )?general public licen[sc]e"
+#: Names of licences in normalised words, and their identifiers; {v} stands for the version.
+NAMES = [
+    (rf"{_GNU}(?: (?:gpl|lgpl|agpl))?{_VERSION}(?: of the licen[sc]e)?(?: only)?{_LATER}", "GNU"),
+    (rf"(?:gnu )?(?P<short>[al]?gpl){_VERSION}(?: only)?{_LATER}(?: licen[sc]e)?", "GNU"),
+    (r"(?:creative commons attribution|(?:creative commons )?cc by)(?P<parts>(?: (?:share ?alike|sa|non ?commercial|nc|"
+     r"no ?deriv(?:ative)?s|nd))*)(?: licen[sc]e)?(?: version| v)? ?(?P<major>\d) (?P<minor>\d)"
+     r"(?: (?:international|unported|generic))?(?: public)?(?: licen[sc]e)?", "CC"),
+    (r"(?:creative commons )?(?:cc0|zero)(?: v?1 0)?(?: universal)?(?: public domain dedication)?(?: licen[sc]e)?", "CC0-1.0"),
+    (rf"(?:mozilla public licen[sc]e|mpl)(?: mpl)?{_VERSION}", "MPL-{v}"),
+    (rf"(?:eclipse public licen[sc]e|epl)(?: epl)?{_VERSION}", "EPL-{v}"),
+    (rf"apache(?: software)?(?: licen[sc]e)?{_VERSION}(?: licen[sc]e)?", "Apache-{v}"),
+    (rf"boost software licen[sc]e{_VERSION}", "BSL-{v}"), (rf"artistic licen[sc]e{_VERSION}", "Artistic-{v}"),
+    (rf"(?:common development and distribution licen[sc]e|cddl)(?: cddl)?{_VERSION}", "CDDL-{v}"),
+    (rf"(?:european union public licen[sc]e|eupl)(?: eupl)?{_VERSION}", "EUPL-{v}"),
+    (r"(?:(?:2|two) clause bsd|(?:simplified|freebsd) bsd|bsd (?:2|two) clause)(?: licen[sc]e)?", "BSD-2-Clause"),
+    (r"(?:(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd (?:3|three) clause)(?: licen[sc]e)?", "BSD-3-Clause"),
+    (r"(?:mit|expat) licen[sc]e(?: mit)?", "MIT"), (r"isc licen[sc]e(?: isc)?", "ISC"), (r"zlib licen[sc]e", "Zlib"),
+    (r"unlicen[sc]e", "Unlicense"),
+]
+_LEAD = (r"(?:(?:this|these|the|all|our|it)(?: \w+){0,7}? (?:is|are) |you may (?:use|copy|redistribute)(?: \w+){0,5}? )?"
+         r"(?:also |dual |hereby |made )*(?:licen[sc]ed|released|distributed|available|published|provided|covered)"
+         r"(?: \w+ly)? (?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?")
+_DATE = r"(?: \d{1,2})? (?:january|february|march|april|may|june|july|august|september|october|november|december) \d{4}"
+_GNU_HEADER = (r"(?:\w+ ){1,8}free software you can redistribute it and or modify it under the terms of (?:version "
+               r"(?P<major>\d)(?: (?P<minor>\d))? of )?the ")
+#: Whole sentences by pattern: form, pattern, identifier as in ``NAMES``.
+_FORMS = [
+    *[("notice", f"(?:{_LEAD}|the )?{name}(?: the licen[sc]e)?", licence) for name, licence in NAMES],
+    *[("text", f"{name}{_DATE}", licence) for name, licence in NAMES if "<major>" in name],
+    ("header", rf"{_GNU_HEADER}{_GNU} as published by the free software foundation", "GNU"),
+    ("header", _GNU_HEADER.replace("<major>", "<early>").replace("<minor>", "<early_minor>")
+     + rf"{_GNU}(?: as published by the free software foundation)?(?: either)?{_VERSION}(?: of the licen[sc]e)?{_LATER}"
+     r"(?: as published by the free software foundation)?", "GNU"),
+    ("header", rf"this source code form is subject to the terms of the mozilla public licen[sc]e{_VERSION}", "MPL-{v}"),
+    ("header", rf"this program and the accompanying materials are made available under the terms of the eclipse public "
+     rf"licen[sc]e{_VERSION}(?: which (?:accompanies this distribution|is available at(?: \w+){{1,9}}))?", "EPL-{v}"),
+    ("text", r"this is free and unencumbered software released into the public domain", "Unlicense"),
+    ("notice", r"to the extent possible under law (?:\w+ ){1,20}waived all copyright and related or neighbou?ring rights to"
+     r"(?: \w+){1,20}", "CC0-1.0"),
+]
+PATTERNS = [(form, re.compile(pattern), licence) for form, pattern, licence in _FORMS]
+#: Sentences with a slot that are parts of rules.
+SLOTS = [
+    ("bsd-names", re.compile(r"(?:neither the names? of (?:\w+ ){1,20}nor the names of (?:\w+ ){1,4}may|"
+                             r"the names? of (?:\w+ ){1,20}may not) be used to endorse or promote products derived from "
+                             r"this software without (?:specific )?prior (?:written )?permission(?: \w+){0,6}")),
+    ("isc-grant", re.compile(r"permission to use copy modify and (?:or )?distribute this software for any purpose with or "
+                             r"without fee is hereby granted provided that the above copyright notice and this permission "
+                             r"notice appear in all copies")),
+    ("gpl-copy", re.compile(r"you should have received a copy of the gnu (?:\w+ )?general public licen[sc]e along with "
+                            r"(?:\w+ ?){1,4}")),
+    ("end", re.compile(r"end of terms and conditions")),
+]
+
+_CLUE = re.compile(r"licen[sc]e|permission|redistribut|copyright notice|cc[ -]by|cc0|gpl|\b[me]pl\b|public domain|bsd|"
+                   r"apache|all copyright and related|terms and conditions", re.I)
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(?P<terms>[^\r\n]*)", re.I)
+_TERM = re.compile(r"[\s(]*(?P<name>[A-Za-z0-9](?:[\w.:-]*\w)?\+?)(?:\s+WITH\s+[\w.-]*\w)?"
+                   r"(?P<more>[\s)]*\s(?:AND|OR)\s)?", re.I)
 _NOISE = re.compile(r"[\W_]+")
 
 
@@ -90,6 +154,32 @@ def normalise(sentence: str) -> str:
 KNOWN = {normalise(sentence): name for name, forms in SENTENCES.items() for sentence in forms}
 
 
+def licence_name(licence: str, parts: dict[str, str | None]) -> str:
+    """Identifier of a licence from the version and variant that its name states."""
+    version = f"{parts.get('major')}.{parts.get('minor') or 0}"
+    if licence == "GNU":
+        kind = parts.get("short") or {"affero ": "agpl", "lesser ": "lgpl", "library ": "lgpl"}.get(parts.get("gnu"), "gpl")
+        return f"{kind.upper()}-{version}-{'or-later' if parts.get('later') else 'only'}"
+    if licence == "CC":
+        own = parts["parts"].replace(" ", "")
+        own = re.sub("noncommercial", "nc", re.sub("sharealike", "sa", re.sub("noderiv(ative)?s", "nd", own)))
+        return "-".join(["CC-BY", *(part.upper() for part in ("nc", "nd", "sa") if part in own), version])
+    return licence.replace("{v}", version)
+
+
+def identify(words: str) -> str | tuple[str, str] | None:
+    """Part of a rule that a normalised sentence is, or the licence and form that it states by itself."""
+    if words in KNOWN:
+        return KNOWN[words]
+    for name, pattern in SLOTS:
+        if pattern.fullmatch(words):
+            return name
+    for form, pattern, licence in PATTERNS:
+        if match := pattern.fullmatch(words):
+            return licence_name(licence, match.groupdict()), form
+    return None
+
+
 @dataclass
 class Match:
     licence: str
@@ -107,28 +197,52 @@ def sentences(text: str) -> Iterator[tuple[int, int]]:
             at += len(part)
 
 
+def spdx_matches(text: str) -> Iterator[Match]:
+    """Every licence that an SPDX line names; exceptions belong to their licence."""
+    for line in _SPDX.finditer(text):
+        at, found = line.start("terms"), []
+        while term := _TERM.match(text, at, line.end()):
+            found.append(term["name"])
+            at = term.end() if term["more"] else term.end("name")
+            if not term["more"]:
+                break
+        yield from (Match(name, "spdx", line.start(), at) for name in dict.fromkeys(found))
+
+
 def licence_matches(text: str) -> list[Match]:
     """Licences stated in a whole text, in order, each with the characters it covers."""
     if not _CLUE.search(text):
         return []
     spans = [(a, b, words) for a, b in sentences(text) if (words := normalise(text[a:b]))]
-    found: list[tuple[int, int, str]] = []  # first and last span, identifier
+    clues = [bool(_CLUE.search(words)) for _, _, words in spans]
+    found: list[tuple[int, int, str | tuple[str, str]]] = []  # first and last span, identifier
     i = 0
     while i < len(spans):
-        joined, hit = "", None
+        joined, hit, name, clue = "", None, None, False
         for j in range(i, min(i + 12, len(spans))):  # a wrapped sentence covers several lines
             joined = f"{joined} {spans[j][2]}".strip()
-            if joined in KNOWN:
-                hit = j
+            clue = clue or clues[j]
+            if clue and (known := identify(joined)):
+                hit, name = j, known
             if len(joined) > 700:
                 break
         if hit is not None:
-            found.append((i, hit, KNOWN[" ".join(s[2] for s in spans[i: hit + 1])]))
+            found.append((i, hit, name))
             i = hit
         i += 1
     result, k = [], 0
     while k < len(found):
         best = None
+        if isinstance(found[k][2], tuple):
+            licence, form = found[k][2]
+            best = (licence, form, 1)
+            if form == "text":  # a long licence quotes notices of its own before its end
+                later = (n for n in range(k + 1, len(found)) if found[n][2] == "end" or found[n][2][1:] == ("text",))
+                end = next(later, k)
+                best = (licence, form, end - k + 1 if found[end][2] == "end" else 1)
+            elif form == "header" and k + 1 < len(found) and found[k + 1][2] == "gpl-copy" \
+                    and found[k + 1][0] - found[k][1] <= MAX_GAP + 1:
+                best = (licence, form, 2)
         for licence, form, rule in RULES:
             own = found[k: k + len(rule)]
             near = all(b[0] - a[1] <= MAX_GAP + 1 for a, b in zip(own, own[1:]))
@@ -139,7 +253,7 @@ def licence_matches(text: str) -> list[Match]:
             lead = len(text[first[0]:first[1]]) - len(text[first[0]:first[1]].lstrip())
             result.append(Match(best[0], best[1], first[0] + lead, last[1]))
         k += best[2] if best else 1
-    return result
+    return sorted([*result, *spdx_matches(text)], key=lambda m: m.start)
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
