@@ -42,9 +42,28 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
+def whole_copies(mixed: DataFrame) -> DataFrame:
+    """Adds ``copies``: how often to take each document whole, so that every source keeps to its words.
+
+    A document taken in part gets the further copy with a chance equal to that
+    part. The parts of a source are added up from short to long documents, and
+    each whole number that the sum passes gives a copy, so rounding errors even
+    out whatever the lengths. There is at most one such document in a shard.
+    """
+    source = ["source_size", "target"]
+    mixed = checkpointed(mixed.where("taken > 0").withColumn("part", F.col("taken") % F.col("size") / F.col("size"))
+                         .withColumn("copies", F.floor(F.col("taken") / F.col("size")).cast("int")))
+    start = F.pmod(F.xxhash64(*source), F.lit(1_000_003)) / 1_000_003
+    line = Window.partitionBy(*source).orderBy("size", F.xxhash64("doc_id"), "doc_id")
+    after, before = (start + F.coalesce(F.sum("part").over(line.rowsBetween(Window.unboundedPreceding, last)), F.lit(0.0))
+                     for last in (0, -1))
+    cut = mixed.where("part > 0").withColumn("copies", (F.col("copies") + F.floor(after) - F.floor(before)).cast("int"))
+    return mixed.where("part = 0").unionByName(cut).drop("part")
+
+
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix does, to whole documents."""
-    copies = mixing.mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    copies = whole_copies(mixing.mix_sources(docs)).select("doc_id", "copies")
     return (docs.join(copies.where("copies > 0"), "doc_id")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS))
 

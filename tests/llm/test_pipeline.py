@@ -1,6 +1,9 @@
 """The whole pipeline on tables with nulls, repeats and near copies."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from fundlens.llm import mixing
 
 
 def test_sequences_are_full_and_gapless(spark, odd_dir):
@@ -17,3 +20,20 @@ def test_sequences_are_full_and_gapless(spark, odd_dir):
         assert end <= 4096
     assert len(sequences) <= 1.05 * sum(r.length for r in rows) / 4096 + 2
     assert len({(r.doc_id, r.copy, r.piece) for r in rows}) == len(rows)
+
+
+def test_long_documents_of_a_shrinking_source_keep_to_its_target(spark):
+    # Source 02 has the least weight and a fifth of all words, in documents longer than a shard.
+    number = F.when(F.col("id") < 60, 2).otherwise(F.col("id") % 6 * 3)
+    docs = spark.range(300).select(
+        F.col("id").alias("doc_id"), F.expr("repeat('w ', 60000 + cast(id as int))").alias("text"), F.lit("en").alias("lang"),
+        F.format_string("%02d", number).alias("source"), F.lit(120_000).cast("long").alias("n_chars"))
+    small = spark.range(1000, 1018).select(
+        F.col("id").alias("doc_id"), F.lit("w").alias("text"), F.lit("en").alias("lang"),
+        F.format_string("%02d", F.col("id") - 1000).alias("source"), F.lit(1).cast("long").alias("n_chars"))
+    docs = docs.unionByName(small)
+    target = mixing.mix_sources(docs).join(docs.where("source = '02'"), "doc_id").agg(F.max("target")).first()[0]
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "").where("source = '02'")
+    words = mixed.agg(F.sum(F.length("text") / 2)).first()[0] or 0
+    assert target < 0.3 * 60 * 60_000
+    assert abs(words - target) < 1.5 * 60_060
