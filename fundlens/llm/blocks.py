@@ -12,10 +12,12 @@ from html.parser import HTMLParser
 BLOCK = frozenset("""address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset
 figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe legend li main menu nav
 noscript object ol optgroup option p pre search section select summary table tbody td template textarea tfoot th thead
-title tr ul video audio canvas svg math""".split())
+title tr ul video audio canvas svg""".split())
 #: Elements whose text a reader never sees as part of the page.
-HIDDEN = frozenset("script style head title noscript template iframe object svg math canvas video audio select "
-                   "textarea".split())
+HIDDEN = frozenset("script style head title noscript template iframe object svg canvas video audio select textarea "
+                   "annotation annotation-xml".split())
+#: Elements that may stand in a head; anything else ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag closes an open element of its own kind first, as browsers do.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "td": {"td", "th", "p"},
@@ -50,7 +52,16 @@ class BlockParser(HTMLParser):
                 self.blocks.append(Block(text, path, self.link_chars, main))
             self.held, self.link_chars = [], 0
 
+    def end_head(self) -> None:
+        """Close the head if it is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self.leave(next((i for i, (name, _, _) in enumerate(self.open) if name == "head"), len(self.open)))
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCK:
             self.end_block()
             for i in range(len(self.open) - 1, max(-1, len(self.open) - 8), -1):
@@ -92,6 +103,8 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.held.append(data)
             if self.links:

@@ -39,3 +39,14 @@ def test_pages_of_every_kind(spark):
 def test_unfinished_markup_loses_no_text():
     assert [b.text for b in page_blocks("<div>a<p>b<li>c</div>d <i>e</i> f<br>g <!-- x --> &copy")] == \
         ["a", "b", "c", "d e f g ©"]
+
+
+def test_a_head_left_open_hides_no_text():
+    head = "<html><head><meta charset=utf-8><title>T</title><script>var a = 1;</script>\n"
+    for rest in ("<body><p>Some text.</p></body></html>", "<p>Some text.", "Some text.", "<b>Some</b> text."):
+        assert [b.text for b in page_blocks(head + rest)] == ["Some text."]
+
+
+def test_formulas_are_part_of_their_sentence():
+    page = "<p>Let <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a=1 in TeX</annotation></math> hold.</p>"
+    assert [b.text for b in page_blocks(page)] == ["Let a=1 hold."]
