@@ -57,6 +57,7 @@ def ranked(nodes: DataFrame, *order: str) -> DataFrame:
     many tasks; a family's rank in a task follows from the counts of the tasks before.
     """
     line = ["family", *order]
+    nodes = checkpointed(nodes)  # choosing the ranges would otherwise hash all texts once more
     dealt = nodes.repartitionByRange(*[F.col(c).asc_nulls_first() for c in line]) \
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in line])
     placed = checkpointed(dealt.withColumn("place", F.monotonically_increasing_id())) \

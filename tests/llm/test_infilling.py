@@ -38,7 +38,7 @@ def test_words_keep_the_space_behind_them():
 
     assert parts(" one  twö\nthree ") == [" one  ", "twö\n", "three "]
     long = "é" * 32_767 + " x yz " + " " * 70_000 + "end"
-    assert parts(long) == ["é" * 32_767 + " ", "x ", "yz " + " " * 70_001, "end"]
+    assert parts(long) == ["é" * 32_767 + " ", "x ", "yz " + " " * 70_000, "end"]
     assert parts("  ") == ["  "] and parts("one") == ["one"] and parts("") == []
 
 
