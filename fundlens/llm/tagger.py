@@ -32,41 +32,43 @@ def shares(scores: np.ndarray, axis: int) -> np.ndarray:
 
 @dataclass
 class Tagger:
-    """Weights: per direction the input table and recurrence, then label scores and transitions.
+    """Weights: a vector per character, the gates of each direction, label scores and transitions.
 
     All arrays have the windows on their last axis, so that every step runs over long rows.
     """
 
-    inputs: np.ndarray       # (2, 4 * width, CODES); gates in the order in, forget, out, new
-    recurrent: np.ndarray    # (2, 4 * width, width)
+    characters: np.ndarray   # (size, CODES)
+    gates: np.ndarray        # (2, 4 * width, width + size + 1): in, forget, out, new from state, character and 1
     output: np.ndarray       # (labels, 2 * width)
     bias: np.ndarray         # (labels, 1)
     transitions: np.ndarray  # (labels, labels), from row to column
 
     @classmethod
-    def fresh(cls, labels: int, width: int, seed: int = 0) -> Tagger:
+    def fresh(cls, labels: int, width: int, size: int = 8, seed: int = 0) -> Tagger:
         random = np.random.default_rng(seed)
-        inputs = random.normal(0, 0.3, (2, 4 * width, CODES))
-        inputs[:, width: 2 * width] += 1  # remember at first
-        parts = (inputs, random.normal(0, 0.5 / np.sqrt(width), (2, 4 * width, width)),
+        gates = random.normal(0, 0.7 / np.sqrt(width), (2, 4 * width, width + size + 1))
+        gates[:, width: 2 * width, -1] += 1  # remember at first
+        parts = (random.normal(0, 1, (size, CODES)), gates,
                  random.normal(0, 0.3, (labels, 2 * width)), np.zeros((labels, 1)), np.eye(labels))
         return cls(*[p.astype(np.float32) for p in parts])
 
     def parts(self) -> list[np.ndarray]:
-        return [self.inputs, self.recurrent, self.output, self.bias, self.transitions]
+        return [self.characters, self.gates, self.output, self.bias, self.transitions]
 
     def _run(self, codes: np.ndarray, direction: int, trace: list | None = None) -> np.ndarray:
         """States (time, width, windows) of one direction over codes (time, windows)."""
-        width = self.recurrent.shape[2]
+        width = self.output.shape[1] // 2
         half = np.full((4 * width, 1), 0.5, np.float32)
         half[3 * width:] = 1  # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all gates
-        inputs, recurrent = self.inputs[direction] * half, self.recurrent[direction] * half
-        codes = codes.astype(np.intp)
-        state = cell = np.zeros((width, codes.shape[1]), np.float32)
-        states = np.empty((len(codes), *state.shape), np.float32)
+        weights = self.gates[direction] * half
+        read = np.ones((weights.shape[1], codes.shape[1]), np.float32)
+        read[:width] = 0
+        cell = read[:width].copy()
+        states = np.empty((len(codes), *cell.shape), np.float32)
+        seen = self.characters.T[codes]
         for t in range(len(codes)):
-            gates = inputs.take(codes[t], axis=1, mode="clip")
-            gates += recurrent @ state
+            read[width:-1] = seen[t].T
+            gates = weights @ read
             np.tanh(gates, out=gates)
             gates[: 3 * width] *= 0.5
             gates[: 3 * width] += 0.5
@@ -75,13 +77,13 @@ class Tagger:
             cell += gates[:width] * gates[3 * width:]
             squashed = np.tanh(cell)
             if trace is not None:
-                trace.append((gates, before, squashed, state))
-            state = np.multiply(gates[2 * width: 3 * width], squashed, out=states[t])
+                trace.append((gates, before, squashed, read.copy()))
+            states[t] = np.multiply(gates[2 * width: 3 * width], squashed, out=read[:width])
         return states
 
     def scores(self, codes: np.ndarray) -> np.ndarray:
         """Label scores (time, labels, windows) of windows given as (time, windows)."""
-        width = self.recurrent.shape[2]
+        width = self.output.shape[1] // 2
         scores = self.output[:, :width] @ self._run(codes, 0)
         scores += (self.output[:, width:] @ self._run(codes[::-1], 1))[::-1]
         return scores + self.bias
@@ -129,7 +131,7 @@ class Tagger:
 
     def gradients(self, codes: np.ndarray, truth: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """Loss per character of labelled windows, and its gradient for each of ``parts``."""
-        width, (steps, windows), moves_in = self.recurrent.shape[2], codes.shape, self.transitions[:, :, None]
+        width, (steps, windows), moves_in = self.output.shape[1] // 2, codes.shape, self.transitions[:, :, None]
         traces: tuple[list, list] = ([], [])
         sides = [self._run(codes, 0, traces[0]), self._run(codes[::-1], 1, traces[1])]
         both = np.concatenate([sides[0], sides[1][::-1]], axis=1)
@@ -153,29 +155,29 @@ class Tagger:
         for side, (order, trace) in enumerate(((codes, traces[0]), (codes[::-1], traces[1]))):
             due = wanted[:: -1 if side else 1, side * width: (side + 1) * width]
             state_due = cell_due = np.zeros((width, windows), np.float32)
-            raws = np.empty((steps, 4 * width, windows), np.float32)
-            back = np.ascontiguousarray(self.recurrent[side].T)
+            raw, back = np.empty((4 * width, windows), np.float32), np.ascontiguousarray(self.gates[side].T)
+            seen_due = np.empty((steps, len(self.characters), windows), np.float32)
             for t in range(steps - 1, -1, -1):
-                gates, before, squashed, state = trace[t]
+                gates, before, squashed, read = trace[t]
                 in_, forget, out, new = gates.reshape(4, width, windows)
                 state_due = state_due + due[t]
                 cell_due = cell_due + state_due * out * (1 - squashed ** 2)
-                raw = raws[t]
                 raw[:width], raw[width: 2 * width] = cell_due * new, cell_due * before
                 raw[2 * width: 3 * width], raw[3 * width:] = state_due * squashed, cell_due * in_ * (1 - new ** 2)
                 raw[: 3 * width] *= gates[: 3 * width] * (1 - gates[: 3 * width])
-                grads[1][side] += raw @ state.T
-                state_due, cell_due = back @ raw, cell_due * forget
-            seen = (order.ravel()[:, None] == np.arange(CODES)).astype(np.float32)
-            grads[0][side] = raws.transpose(1, 0, 2).reshape(4 * width, -1) @ seen
+                grads[1][side] += raw @ read.T
+                read_due = back @ raw
+                state_due, seen_due[t], cell_due = read_due[:width], read_due[width:-1], cell_due * forget
+            each = (order.ravel()[:, None] == np.arange(CODES)).astype(np.float32)
+            grads[0] += seen_due.transpose(1, 0, 2).reshape(len(self.characters), -1) @ each
         count = steps * windows
         return float(total.sum() - path) / count, [(g / count).astype(np.float32) for g in grads]
 
 
 def train_tagger(codes: np.ndarray, truth: np.ndarray, labels: int, width: int = 12, epochs: int = 7,
-                 batch: int = 192, rate: float = 0.06, seed: int = 0) -> Tagger:
+                 batch: int = 192, rate: float = 0.04, seed: int = 0) -> Tagger:
     """Fit a tagger to labelled windows, both given as (windows, time), by Adam with a falling rate."""
-    tagger, random = Tagger.fresh(labels, width, seed), np.random.default_rng(seed)
+    tagger, random = Tagger.fresh(labels, width, seed=seed), np.random.default_rng(seed)
     means, squares = ([np.zeros_like(p) for p in tagger.parts()] for _ in range(2))
     steps, done = epochs * max(1, len(codes) // batch), 0
     while done < steps:
