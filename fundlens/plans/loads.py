@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from fundlens.operators import incremental as I
 from fundlens.operators import quality as Q
 from fundlens.operators import returns as R
 from fundlens.operators import staging
-from fundlens.session import run_dir
+from fundlens.session import materialize, run_dir
+from fundlens.sources import fetching
 from fundlens.sources import history as H
 from fundlens.sources import payloads as P
 from fundlens.sources.tables import PRICE_COLUMNS, Tables
@@ -176,36 +178,47 @@ def _stamp(fetches: DataFrame, loaded_at):
     return fetches.agg(F.max("fetched_at")).first()[0]
 
 
+def planned_fetches(plan: DataFrame, history_payloads: DataFrame) -> DataFrame:
+    """Per planned ticker, its matching fetch when that is complete."""
+    shares = history_payloads.where(F.col("market") == F.lit("shares"))
+    outcomes = H.fetch_outcomes(H.page_reads(shares)).withColumn("ticker", clean_ticker("requested_secid"))
+    wanted = plan.where(F.col("mode") != F.lit("skip")).select("ticker", F.date_format("from_date", "yyyy-MM-dd").alias("from_date"))
+    return _latest_complete(outcomes.join(wanted, ["ticker", "from_date"], "inner"), "ticker")
+
+
 def fund_sync_rows(registry: DataFrame, raw_prices: DataFrame, history_payloads: DataFrame, as_of: dt.date,
                    loaded_at: dt.datetime | None = None) -> DataFrame:
     """New raw fund rows: per planned ticker, the matching complete fetch's records.
 
     A ticker with no matching fetch, or whose fetch failed, contributes nothing.
     """
-    plan = I.incremental_load_plan(registry, raw_prices, as_of).where(F.col("mode") != F.lit("skip"))
-    shares = history_payloads.where(F.col("market") == F.lit("shares"))
-    outcomes = H.fetch_outcomes(H.page_reads(shares)).withColumn("ticker", clean_ticker("requested_secid"))
-    wanted = plan.select("ticker", F.date_format("from_date", "yyyy-MM-dd").alias("from_date"))
-    matched = outcomes.join(wanted, ["ticker", "from_date"], "inner")
-    chosen = _latest_complete(matched, "ticker")
+    chosen = planned_fetches(I.incremental_load_plan(registry, raw_prices, as_of), history_payloads)
     return _history_rows(history_payloads, chosen, "shares", _stamp(chosen, loaded_at), None)
 
 
-def index_load_rows(history_payloads: DataFrame, benchmark: str = BENCHMARK, start: str = HISTORY_START,
-                    loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The benchmark's full history from the latest complete fetch from ``start``."""
+def benchmark_fetch(history_payloads: DataFrame, benchmark: str = BENCHMARK, start: str = HISTORY_START) -> DataFrame:
+    """The benchmark's latest fetch from ``start`` when that is complete, else no row."""
     index_pages = history_payloads.where(F.col("market") == F.lit("index"))
     outcomes = H.fetch_outcomes(H.page_reads(index_pages)).where(
         (F.col("requested_secid") == F.lit(benchmark)) & (F.col("from_date") == F.lit(start))
     ).withColumn("_k", F.lit(1))
-    chosen = _latest_complete(outcomes, "_k")
+    return _latest_complete(outcomes, "_k")
+
+
+def index_load_rows(history_payloads: DataFrame, benchmark: str = BENCHMARK, start: str = HISTORY_START,
+                    loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The benchmark's full history from the latest complete fetch from ``start``."""
+    chosen = benchmark_fetch(history_payloads, benchmark, start)
     return _history_rows(history_payloads, chosen, "index", _stamp(chosen, loaded_at), benchmark)
 
 
 def macro_load_rows(macro_payloads: DataFrame) -> DataFrame:
     """Macro rows of every response: one load per response, stamped with its fetch time."""
-    recs = P.macro_records(macro_payloads, keep=("payload_id", "fetched_at"))
-    return recs.select(
+    return _macro_rows(P.macro_records(macro_payloads, keep=("payload_id", "fetched_at")))
+
+
+def _macro_rows(records: DataFrame) -> DataFrame:
+    return records.select(
         "period", "key_rate", "inflation_yoy", "target_inflation",
         F.col("fetched_at").alias("ingested_at"), F.col("pos").cast("bigint").alias("ingest_seq"),
     )
@@ -216,36 +229,132 @@ def run_date(history_payloads: DataFrame) -> dt.date:
     return history_payloads.agg(F.max(utc_day(F.col("fetched_at")))).first()[0]
 
 
-def append_load(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Append a load to a raw table, log how many rows were written, and return what the run appended."""
-    LOG.info("%s: %d rows written", table, wh.append(table, rows))
-    return wh.appended(table)
+@dataclass
+class Load:
+    """What one run appended: the stored rows and their number."""
 
+    rows: DataFrame
+    count: int
+
+
+def append_load(wh: Warehouse, table: str, rows: DataFrame) -> Load:
+    """Append a load to a raw table and log how many rows were written."""
+    stored = wh.store(table, rows)
+    load = Load(stored, stored.count())
+    LOG.info("%s: %d rows written", table, load.count)
+    return load
 
-def fund_price_sync(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-                    warehouse_root: str | None = None) -> DataFrame:
-    """Append the new quotes of the registry's tickers to the raw fund prices and return them.
 
-    The plan starts from the stored rows, earlier appends under ``warehouse_root``
-    included, so a repeated run resumes where the last one ended.
+def sync_fund_prices(wh: Warehouse, as_of: dt.date | None = None) -> Load:
+    """Append the new quotes of the registry's tickers to the raw fund prices.
+
+    The plan starts from the stored rows, earlier appends included, so a repeated
+    run resumes where the last one ended.
     """
-    t = Tables(spark, tables_dir)
-    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "fund-prices"))
+    t = Tables(wh.spark, wh.base_dir)
     as_of = as_of or run_date(t.history_payloads)
     rows = fund_sync_rows(t.raw_fund_info, wh.raw("raw_fund_prices"), t.history_payloads, as_of)
     return append_load(wh, "raw_fund_prices", rows)
 
 
+def load_benchmark(wh: Warehouse) -> Load:
+    """Append the benchmark's whole history since 2018 to the raw index prices."""
+    return append_load(wh, "raw_index_prices", index_load_rows(Tables(wh.spark, wh.base_dir).history_payloads))
+
+
+def load_macro(wh: Warehouse) -> Load:
+    """Append every stored macro response to the raw macro table, one load each."""
+    return append_load(wh, "raw_macro", macro_load_rows(Tables(wh.spark, wh.base_dir).macro_payloads))
+
+
+def fund_price_sync(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Append the new fund quotes and return the rows of this run."""
+    return sync_fund_prices(Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "fund-prices")), as_of).rows
+
+
 def index_price_load(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Append the benchmark's whole history since 2018 to the raw index prices and return it."""
-    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "index-prices"))
-    return append_load(wh, "raw_index_prices", index_load_rows(Tables(spark, tables_dir).history_payloads))
+    """Append the benchmark's history and return the rows of this run."""
+    return load_benchmark(Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "index-prices"))).rows
 
 
 def macro_load(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Append every stored macro response to the raw macro table, one load each, and return the rows."""
-    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "macro"))
-    return append_load(wh, "raw_macro", macro_load_rows(Tables(spark, tables_dir).macro_payloads))
+    """Append the macro responses and return the rows of this run."""
+    return load_macro(Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "macro"))).rows
+
+
+# --- fetching ------------------------------------------------------------------
+
+def live_source_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every response that a client with three attempts a page gets for the logged requests."""
+    t = Tables(spark, tables_dir)
+    return fetching.replayed_responses(t.source_requests, t.source_answers)
+
+
+def failed_fetch_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every failed history fetch, the later one that made good its date range."""
+    t = Tables(spark, tables_dir)
+    return fetching.with_recovery(fetching.fetch_outcomes(t.source_requests, t.source_answers))
+
+
+# --- the report of a run ---------------------------------------------------------
+
+def _registry_outcome(wh: Warehouse, listing_payloads: DataFrame) -> DataFrame:
+    snap = new_registry_snapshot(listing_payloads)
+    written = wh.spark.read.parquet(wh.publish("raw_fund_info", snap)).count() if snap is not None else 0
+    return wh.spark.range(1).select(F.lit("registry").alias("target"), F.lit("loaded").alias("status"),
+                                    F.lit(written).alias("rows_written"))
+
+
+def _fund_outcomes(wh: Warehouse, history_payloads: DataFrame, as_of: dt.date) -> DataFrame:
+    plan = materialize(I.incremental_load_plan(wh.raw("raw_fund_info"), wh.raw("raw_fund_prices"), as_of))
+    chosen = materialize(planned_fetches(plan, history_payloads))
+    load = append_load(wh, "raw_fund_prices", _history_rows(history_payloads, chosen, "shares", _stamp(chosen, None), None))
+    # A stored row's position names the payload it came from, and this its ticker.
+    pages = history_payloads.select(F.col("payload_id").alias("page"), clean_ticker("requested_secid").alias("ticker"))
+    written = (load.rows.groupBy(F.shiftright("ingest_seq", _SEQ_SHIFT).alias("page")).agg(F.count(F.lit(1)).alias("n"))
+               .join(pages, "page").groupBy("ticker").agg(F.sum("n").alias("n")))
+    status = F.when(F.col("mode") == "skip", "current").when(F.col("complete"), "loaded").otherwise("failed")
+    return (plan.join(chosen.select("ticker", "complete"), "ticker", "left").join(written, "ticker", "left")
+            .select(F.col("ticker").alias("target"), status.alias("status"), F.coalesce("n", F.lit(0)).alias("rows_written")))
+
+
+def _benchmark_outcome(wh: Warehouse, history_payloads: DataFrame) -> DataFrame:
+    status = "failed" if benchmark_fetch(history_payloads).isEmpty() else "loaded"
+    return wh.spark.range(1).select(F.lit(BENCHMARK).alias("target"), F.lit(status).alias("status"),
+                                    F.lit(load_benchmark(wh).count).alias("rows_written"))
+
+
+def _macro_outcomes(wh: Warehouse, macro_payloads: DataFrame) -> DataFrame:
+    rows = materialize(P.macro_records(macro_payloads, keep=("payload_id", "fetched_at")))
+    load = append_load(wh, "raw_macro", _macro_rows(rows))
+    written = rows.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
+    if load.count != rows.count():
+        raise RuntimeError(f"raw_macro: {load.count} rows stored of {rows.count()}")
+    parsed = macro_payloads.select("payload_id", P.macro_response("body")["parsed"].alias("parsed"))
+    return parsed.join(written, "payload_id", "left").select(
+        F.col("payload_id").cast("string").alias("target"), F.when(F.col("parsed"), "loaded").otherwise("failed").alias("status"),
+        F.coalesce("n", F.lit(0)).alias("rows_written"))
+
+
+def load_run_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Run the day's four loads and tell for every target whether it was loaded and how many rows it got.
+
+    A target is the registry, a ticker, the benchmark or a macro response. One that
+    fails writes nothing and stops no other. ``current`` tickers had nothing to fetch.
+    """
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, tables_dir, warehouse_root or run_dir(spark, "load-run"))
+    as_of = as_of or run_date(t.history_payloads)
+    outcomes = {  # in this order: the plan of the quotes starts from the new registry
+        "raw_fund_info": _registry_outcome(wh, t.listing_payloads),
+        "raw_fund_prices": _fund_outcomes(wh, t.history_payloads, as_of),
+        "raw_index_prices": _benchmark_outcome(wh, t.history_payloads),
+        "raw_macro": _macro_outcomes(wh, t.macro_payloads),
+    }
+    return Q.union_all([rows.select(F.lit(table).alias("table_name"), "target", "status", F.col("rows_written").cast("bigint"))
+                        for table, rows in outcomes.items()])
 
 
 # --- the daily run -----------------------------------------------------------

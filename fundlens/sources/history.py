@@ -1,4 +1,4 @@
-"""The paged daily-history source: replaying stored pages and fetching live ones.
+"""The paged daily-history source: replaying stored pages.
 
 A fetch asks for one ticker's history between two dates and receives pages of
 up to 100 records at offsets 0, 100, 200, ... Reading stops after the first
@@ -12,14 +12,8 @@ dozen pages at most), so any number of fetches are checked in one job.
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fundlens.sources.payloads import json_block, with_parsed_body
 
@@ -84,74 +78,3 @@ def pages_of_complete_fetches(history_payloads: DataFrame, fetches: DataFrame) -
     pages = page_reads(history_payloads).where("reached")
     read = pages.join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi").select("payload_id")
     return history_payloads.join(read, "payload_id", "left_semi")
-
-
-# --- live fetching -------------------------------------------------------------
-
-Transport = Callable[[str, dict], str]
-
-FETCH_SCHEMA = T.StructType([
-    T.StructField("requested_secid", T.StringType()),
-    T.StructField("market", T.StringType()),
-    T.StructField("from_date", T.StringType()),
-    T.StructField("till_date", T.StringType()),
-    T.StructField("page_start", T.IntegerType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("status", T.StringType()),
-])
-
-
-def fetch_pages(plan: DataFrame, transport: Transport, attempts: int = 3, pause_s: float = 0.2,
-                retry_wait_s: float = 5.0, partitions: int | None = None) -> DataFrame:
-    """Fetch each planned ticker's pages on the executors.
-
-    ``plan`` holds requested_secid, market, from_date and till_date. Tickers
-    are spread over ``partitions`` tasks (a cap on concurrent requests to the
-    remote service); inside a task pages are requested in order with a pause
-    between them and up to ``attempts`` tries per page. A ticker whose page
-    keeps failing yields a single 'failed' status row and none of its pages,
-    so its checkpoint does not move. ``transport(url_key, params) -> text`` is
-    injected, which keeps the job testable without a network.
-    """
-    spread = plan.repartition(partitions, "requested_secid") if partitions else plan
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                yield _fetch_one(row, transport, attempts, pause_s, retry_wait_s)
-
-    return spread.select("requested_secid", "market", "from_date", "till_date").mapInPandas(run, FETCH_SCHEMA)
-
-
-def _count_history(text: str) -> int:
-    data = json.loads(text)
-    items = data if isinstance(data, list) else [data]
-    for item in items:
-        if isinstance(item, dict) and "history" in item:
-            return len(item["history"] or [])
-    return 0
-
-
-def _fetch_one(row, transport: Transport, attempts: int, pause_s: float, retry_wait_s: float) -> pd.DataFrame:
-    key = dict(requested_secid=row.requested_secid, market=row.market, from_date=row.from_date,
-               till_date=row.till_date)
-    pages, start = [], 0
-    while True:
-        params = {**key, "start": start}
-        text = None
-        for attempt in range(attempts):
-            try:
-                text = transport("history", params)
-                n = _count_history(text)
-                break
-            except Exception:
-                text = None
-                if attempt + 1 < attempts:
-                    time.sleep(retry_wait_s)
-        if text is None:
-            return pd.DataFrame([{**key, "page_start": start, "body": None, "status": "failed"}])
-        pages.append({**key, "page_start": start, "body": text, "status": "ok"})
-        if n < PAGE_SIZE:
-            return pd.DataFrame(pages)
-        start += PAGE_SIZE
-        time.sleep(pause_s)

@@ -37,6 +37,12 @@ HISTORY_PAYLOADS = _fields(
 MACRO_PAYLOADS = _fields(
     ("payload_id", _L), ("fetched_at", _TS), ("date_from", _S), ("date_to", _S), ("body", _S),
 )
+SOURCE_REQUESTS = _fields(
+    ("request_id", _L), ("source", _S), ("ticker", _S), ("from_date", _S), ("till_date", _S), ("requested_at", _TS),
+)
+SOURCE_ANSWERS = _fields(
+    ("request_id", _L), ("page_start", T.IntegerType()), ("attempt", T.IntegerType()), ("status", T.IntegerType()), ("body", _S),
+)
 SCENARIOS = _fields(
     ("scenario_id", _L), ("ticker", _S), ("amount", T.DoubleType()),
     ("from_date", T.DateType()), ("to_date", T.DateType()),
@@ -54,6 +60,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "listing_payloads": LISTING_PAYLOADS,
     "history_payloads": HISTORY_PAYLOADS,
     "macro_payloads": MACRO_PAYLOADS,
+    "source_requests": SOURCE_REQUESTS,
+    "source_answers": SOURCE_ANSWERS,
     "scenarios": SCENARIOS,
     "chart_requests": CHART_REQUESTS,
     "search_terms": SEARCH_TERMS,

@@ -4,6 +4,8 @@
   one directory written by one Spark job; it becomes visible when the job
   commits (Spark's ``_SUCCESS`` marker), so a failed load leaves nothing behind
   for readers.
+* A raw table can be rewritten: the new base is written beside the old files, and
+  one small file switches over. Batches that arrive meanwhile are kept.
 * Snapshots (registry, fact table, quality report) are written as a new
   version directory; readers take the newest committed version. Replacing a
   snapshot is therefore one step, and the previous version stays readable
@@ -15,7 +17,9 @@ folder or on cluster storage.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,31 +94,54 @@ class Warehouse:
 
     def _batches(self, table: str) -> list[str]:
         folder = f"{self.root}/raw/{table}"
-        return [f"{folder}/{b}" for b in self.fs.children(folder) if self.fs.exists(f"{folder}/{b}/{COMMITTED}")]
+        return [f"{folder}/{b}" for b in self.fs.children(folder)
+                if b.startswith("load-") and self.fs.exists(f"{folder}/{b}/{COMMITTED}")]
+
+    def _rewrites(self, table: str) -> list[str]:
+        return self.fs.names(f"{self.root}/raw/{table}/rewrites")
+
+    def _files(self, table: str) -> list[str]:
+        """Folders that make up a raw table: its base and the batches that came after it."""
+        rewrites = self._rewrites(table)
+        if not rewrites:
+            return [table_path(self.base_dir, table), *self._batches(table)]
+        folder = f"{self.root}/raw/{table}"
+        newest = json.loads(self.fs.read_text(f"{folder}/rewrites/{rewrites[-1]}"))
+        return [f"{folder}/{newest['base']}", *[b for b in self._batches(table) if b.rpartition("/")[2] not in newest["holds"]]]
 
     def raw(self, table: str) -> DataFrame:
         """Base rows plus every committed appended batch."""
         if table == "raw_fund_info":
             return self.snapshot("raw_fund_info")
-        paths = [table_path(self.base_dir, table), *self._batches(table)]
-        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
-
-    def appended(self, table: str) -> DataFrame:
-        """The rows of every committed appended batch, without the base table."""
-        batches = self._batches(table)
-        reader = self.spark.read.schema(SCHEMAS[table])
-        return reader.parquet(*batches) if batches else self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*self._files(table))
 
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Append a batch; returns its row count. An empty batch leaves no trace."""
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Append a batch and return its stored rows. An empty batch leaves no trace."""
         batch = f"{self.root}/raw/{table}/load-{uuid.uuid4().hex}"
         cols = [F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields]
         rows.select(*cols).write.parquet(batch)
-        # Counted from the committed files (parquet footers), so retried tasks never count twice.
-        n = self.spark.read.schema(SCHEMAS[table]).parquet(batch).count()
-        if n == 0:
+        # Read from the committed files, so retried tasks never count twice.
+        stored = self.spark.read.schema(SCHEMAS[table]).parquet(batch)
+        if stored.isEmpty():
             self.fs.delete_own(batch)
-        return n
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return stored
+
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Append a batch; returns its row count."""
+        return self.store(table, rows).count()
+
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace a raw table, base and batches together, by ``change`` of it, and return it.
+
+        Readers see the old rows until the switch. Of two rewrites at a time, the later one fails.
+        """
+        folder, base, number = f"{self.root}/raw/{table}", f"base-{uuid.uuid4().hex}", len(self._rewrites(table)) + 1
+        files, batches = self._files(table), self._batches(table)
+        change(self.spark.read.schema(SCHEMAS[table]).parquet(*files)).write.parquet(f"{folder}/{base}")
+        held = [b.rpartition("/")[2] for b in batches]
+        self.fs.publish_text(f"{folder}/rewrites/{number:08d}", json.dumps({"base": base, "holds": held}))
+        return self.raw(table)
 
     # snapshots --------------------------------------------------------------
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.numeric import money
 from fundlens.operators.search import fund_search
 from fundlens.plans import loads, quality
+from fundlens.sources import history as H
 from fundlens.sources.payloads import decode_json_block
 from fundlens.sources.tables import Tables
 from fundlens.sources.warehouse import Warehouse
@@ -26,6 +27,36 @@ def test_loads_store_their_rows_and_log_the_count(spark, small_dir, tmp_path, ca
     assert Warehouse(spark, small_dir, str(tmp_path)).raw(table).count() == before + len(found)
 
 
+@pytest.mark.parametrize("load", [loads.index_price_load, loads.macro_load])
+def test_a_second_run_returns_only_its_own_rows(spark, small_dir, tmp_path, load):
+    first, second = (sorted(map(repr, load(spark, small_dir, warehouse_root=str(tmp_path)).collect())) for _ in range(2))
+    assert first == second and first
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_run_report_counts_what_the_loads_store(spark, request, tmp_path, folder):
+    tables_dir = request.getfixturevalue(folder)
+    rows = {(r.table_name, r.target): (r.status, r.rows_written) for r in
+            loads.load_run_report(spark, tables_dir, warehouse_root=str(tmp_path / "run")).collect()}
+    t, wh = Tables(spark, tables_dir), Warehouse(spark, tables_dir, str(tmp_path / "run"))
+    registry, as_of = wh.raw("raw_fund_info"), loads.run_date(t.history_payloads)
+    plan = loads.I.incremental_load_plan(registry, t.raw_fund_prices, as_of).collect()
+    assert {target for table, target in rows if table == "raw_fund_prices"} == {p.ticker for p in plan}
+    outcomes = {}  # per ticker and start, the fetch made last
+    for r in H.fetch_outcomes(H.page_reads(t.history_payloads.where("market = 'shares'"))).orderBy("fetched_at").collect():
+        outcomes[r.requested_secid.strip().upper(), r.from_date] = r.complete
+    for p in plan:
+        status, written = rows["raw_fund_prices", p.ticker]
+        done = outcomes.get((p.ticker, str(p.from_date)), False)
+        assert status == ("current" if p.mode == "skip" else "loaded" if done else "failed")
+        assert status == "loaded" or written == 0
+    for table in ("raw_fund_prices", "raw_index_prices", "raw_macro"):
+        added = wh.raw(table).count() - getattr(t, table).count()
+        assert added == sum(n for (name, _), (_, n) in rows.items() if name == table)
+    assert rows["raw_fund_info", "registry"] == ("loaded", registry.count())
+    assert {s for (name, _), (s, _) in rows.items() if name == "raw_macro"} == {"loaded", "failed"}
+
+
 def test_quality_report_marks_the_run(spark, small_dir, tmp_path):
     rows = quality.quality_report(spark, small_dir, str(tmp_path)).collect()
     status = Warehouse(spark, small_dir, str(tmp_path)).snapshot("run_status").first()["status"]
