@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.text import clean_ticker
@@ -20,6 +20,7 @@ from fundlens.operators import incremental as I
 from fundlens.operators import quality as Q
 from fundlens.operators import returns as R
 from fundlens.operators import staging
+from fundlens.operators.dedup import latest_per_key
 from fundlens.session import materialize, run_dir
 from fundlens.sources import fetching
 from fundlens.sources import history as H
@@ -89,6 +90,13 @@ def payload_problems(t: Tables) -> DataFrame:
     ])
 
 
+def source_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the listing and history records carry on each fetch day, and in what form."""
+    t, day = Tables(spark, tables_dir), utc_day(F.col("fetched_at"))
+    return Q.union_all([P.field_profile("listing_payloads", t.listing_payloads, "securities", day),
+                        P.field_profile("history_payloads", t.history_payloads, "history", day)])
+
+
 def payload_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write payloads that cannot yield records to a quarantine table and return it."""
     out = out_dir or run_dir(spark, "payload-quarantine")
@@ -151,6 +159,26 @@ def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("fund_ticker", change.alias("change")).where(F.col("change").isNotNull())
 
 
+def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each fund's registry entry, with the first and last listing day that shows it.
+
+    Days on which a fund is missing don't end a version. The window over a fund's
+    days has one row per day at most.
+    """
+    records = P.load_fund_list(Tables(spark, tables_dir).listing_payloads, keep=("payload_id", "fetched_at"))
+    typed = staging.typed_fund_info(records.select("*", F.col("fetched_at").alias("ingested_at"), _seq().alias("ingest_seq")))
+    # typed_fund_info drops the day; a day's listing is one load, so the day takes the place of the load time.
+    days = typed.withColumn("ingested_at", utc_day(F.col("ingested_at"))).withColumnRenamed("ingested_at", "day")
+    entries = latest_per_key(days, ["fund_ticker", "day"], ["ingest_seq"])
+    values = [c for c in staging.FUND_INFO_COLUMNS if c != "fund_ticker"]
+    line = Window.partitionBy("fund_ticker").orderBy("day")
+    entry = F.struct(*values)
+    changed = ~entry.eqNullSafe(F.lag(entry).over(line))
+    versions = entries.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(line))
+    return versions.groupBy("fund_ticker", "version", *values).agg(
+        F.min("day").alias("first_seen"), F.max("day").alias("last_seen")).select("fund_ticker", "first_seen", "last_seen", *values)
+
+
 # --- price loads -------------------------------------------------------------
 
 def _latest_complete(outcomes: DataFrame, key: str) -> DataFrame:

@@ -51,21 +51,21 @@ def with_parsed_body(payloads: DataFrame) -> DataFrame:
         conf.set(REPEATED_KEYS, before)
 
 
-def json_block(parsed: Column, block: str) -> Column:
-    """The named block of a parsed JSON payload as array<map<string,string>>, or NULL.
+def json_block(parsed: Column, block: str, values: str = "string") -> Column:
+    """The named block of a parsed JSON payload as an array of maps, or NULL.
 
     For a list payload the block is the value under ``block`` in the first
     element that has that key (other elements, objects or not, are skipped);
     for an object payload it is the object's own member. A key holding JSON null
     gives no block. The block name is matched exactly; malformed JSON gives NULL.
-    Values become text: strings as they are, numbers in their JSON spelling,
-    JSON null as NULL.
+    Values become text unless ``values`` names another type: strings as they are,
+    numbers in their JSON spelling, JSON null as NULL.
     """
     items = F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), F.array(parsed))
     path = f"$['{block}']"
     carrying = F.filter(items, lambda e: F.try_variant_get(e, path, "variant").isNotNull())
     first = F.try_element_at(carrying, F.lit(1))
-    return F.try_variant_get(first, path, "array<map<string,string>>")
+    return F.try_variant_get(first, path, f"array<map<string,{values}>>")
 
 
 def decode_json_block(payloads: DataFrame, block: str, keep=("payload_id",)) -> DataFrame:
@@ -91,6 +91,31 @@ def field(record: str, name: str) -> Column:
     return F.try_element_at(F.col(record), F.lit(name))
 
 
+def field_profile(source: str, payloads: DataFrame, block: str, day: Column) -> DataFrame:
+    """Per day and field, in how many records of the block it is a text, a number, null, another value or absent.
+
+    Every field that occurs on any day has a row for every day with records. Each body
+    is parsed once: a record counts under its fields and once more under no field.
+    """
+    record = F.explode(json_block(F.col("parsed"), block, "variant"))
+    kind = F.schema_of_variant("value")
+    number = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+    fields = (with_parsed_body(payloads).select(day.alias("fetch_date"), record.alias("record")).where(F.col("record").isNotNull())
+              .select("fetch_date", _lower_keys("record").alias("record"))
+              .select("fetch_date", F.explode(F.concat(
+                  F.map_entries("record"), F.array(F.struct(F.lit(None).cast("string").alias("key"), F.parse_json(F.lit("0")).alias("value"))))).alias("f"))
+              .select("fetch_date", F.col("f.key").alias("field"), F.col("f.value").alias("value")))
+    counts = fields.groupBy("fetch_date", "field").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(kind == "STRING").alias("texts"), F.count_if(number).alias("numbers"),
+        F.count_if(F.col("value").isNull() | (kind == "VOID")).alias("nulls"))
+    days = counts.where("field is null").select(F.lit(source).alias("source"), "fetch_date", F.col("n").alias("records"))
+    names = counts.where("field is not null").select(F.lit(source).alias("source"), "field").distinct()
+    found = {c: F.coalesce(c, F.lit(0)) for c in ("n", "texts", "numbers", "nulls")}
+    return days.join(names, "source").join(counts, ["fetch_date", "field"], "left").select(
+        "source", "fetch_date", "field", "records", *[found[c].alias(c) for c in ("texts", "numbers", "nulls")],
+        (found["n"] - found["texts"] - found["numbers"] - found["nulls"]).alias("others"), (F.col("records") - found["n"]).alias("absent"))
+
+
 def is_fund(secname: Column, shortname: Column, keywords=FUND_KEYWORDS) -> Column:
     """True when the lower-cased full or short name contains a fund keyword."""
     hits = [F.lower(c).contains(k) for c in (secname, shortname) for k in keywords]
