@@ -7,16 +7,16 @@ leaves most weights at zero, and its scores are calibrated with a temperature.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import bounded_sample, corpus_table, fold
+from fundlens.llm.common import corpus_table, fold
 
 #: Hash buckets of character n-grams.
 BUCKETS = 1 << 15
@@ -53,17 +53,33 @@ def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return buckets[order], np.bincount(owners, minlength=len(lowered))
 
 
-def split_texts(texts: pd.Series, most_chars: int = 2_000_000) -> Iterator[list[str | None]]:
-    """Runs of texts of about ``most_chars`` characters, to bound the arrays of a step."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text) if isinstance(text, str) else 0
-        if size > most_chars:
-            yield run
-            run, size = [], 0
+def split_texts(texts: Iterable[str | None], most_chars: int = 250_000) -> Iterator[tuple[list[int], list[str | None]]]:
+    """Runs of (text numbers, parts) of about ``most_chars`` characters, to bound the arrays of a step.
+
+    Longer texts are cut at white space where there is any, so only the few grams
+    across a cut are lost.
+    """
+    numbers: list[int] = []
+    run: list[str | None] = []
+    size = 0
+    for number, text in enumerate(texts):
+        rest = text if isinstance(text, str) else None
+        while True:
+            part = rest
+            if rest is not None and len(rest) > most_chars:
+                cut = rest.rfind(" ", most_chars // 2, most_chars)
+                part = rest[: cut if cut > 0 else most_chars]
+            numbers.append(number)
+            run.append(part)
+            size += len(part or "")
+            if size >= most_chars:
+                yield numbers, run
+                numbers, run, size = [], [], 0
+            if part is rest or len(part) == len(rest):
+                break
+            rest = rest[len(part):]
     if run:
-        yield run
+        yield numbers, run
 
 
 def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -72,13 +88,18 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, texts, seen = np.zeros(BUCKETS, np.int64), 0, np.zeros(BUCKETS, bool)
         for frame in frames:
-            for run in split_texts(frame["text"]):
+            last = 0
+            for numbers, run in split_texts(frame["text"]):
                 buckets, counts = gram_buckets(run)
-                for own in np.split(buckets, np.cumsum(counts)[:-1]):
+                for number, own in zip(numbers, np.split(buckets, np.cumsum(counts)[:-1])):
+                    if number != last:
+                        total += seen
+                        seen[:] = False
+                        last = number
                     seen[own] = True
-                    total += seen
-                    seen[own] = False
-                texts += len(run)
+            total += seen
+            seen[:] = False
+            texts += len(frame)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": np.append(used, -1), "n": np.append(total[used], texts)})
 
@@ -98,15 +119,19 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and calibrated probability of each whole text; no letters: ``und``, 0."""
-        buckets, counts = gram_buckets(texts)
-        filled = np.flatnonzero(counts)
-        label, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        if len(filled) and self.languages:
-            starts = (np.cumsum(counts) - counts)[filled]
-            sums = np.stack([np.add.reduceat(w[buckets], starts) for w in self.weights], axis=1)
-            chance = softmax((sums / counts[filled, None] + self.bias) / self.temperature)
+        sums, grams = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for numbers, run in split_texts(texts) if self.languages else ():
+            buckets, counts = gram_buckets(run)
+            filled = np.flatnonzero(counts)
+            if len(filled):
+                starts, owners = (np.cumsum(counts) - counts)[filled], np.array(numbers)[filled]
+                np.add.at(sums, owners, np.stack([np.add.reduceat(w[buckets], starts) for w in self.weights], axis=1))
+                np.add.at(grams, owners, counts[filled])
+        label, score, filled = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.flatnonzero(grams)
+        if len(filled):
+            chance = softmax((sums[filled] / grams[filled, None] + self.bias) / self.temperature)
             for i, best in zip(filled.tolist(), chance.argmax(axis=1).tolist()):
                 label[i] = self.languages[best]
             score[filled] = chance.max(axis=1)
@@ -152,7 +177,8 @@ def train_language_model(docs: DataFrame, max_documents: int = 3000, scale: floa
 
     Document frequencies count every given row. The weights are fitted on at
     most ``max_documents`` whole rows, those with the smallest hash of ``key``,
-    and the temperature on every fifth of them, which the weights never see.
+    and the temperature on every fifth of them, which the weights never see. Each
+    language has an equal share of these rows, at least 20, so rare ones are learned too.
     """
     labelled = docs.where("text is not null and lang is not null")
     frequency, total = document_frequencies(labelled)
@@ -162,12 +188,17 @@ def train_language_model(docs: DataFrame, max_documents: int = 3000, scale: floa
         for frame in frames:
             held = []
             for text in frame["text"]:
-                buckets, _ = gram_buckets([text])
-                used, n = np.unique(buckets, return_counts=True)
-                held.append((used.tolist(), (n / max(1, len(buckets))).tolist()))
+                total = sum(np.bincount(gram_buckets(run)[0], minlength=BUCKETS) for _, run in split_texts([text]))
+                used = np.flatnonzero(total)
+                held.append((used.tolist(), (total[used] / max(1, total.sum())).tolist()))
             yield pd.DataFrame({"lang": frame["lang"], "at": [h[0] for h in held], "tf": [h[1] for h in held]})
 
-    chosen = bounded_sample(labelled, "key", max_documents, "fit")
+    share = max(20, max_documents // max(1, labelled.select("lang").distinct().count()))
+    keys = labelled.select("key", "lang", F.xxhash64(F.lit("fit"), "key").alias("draw"))
+    for group in (["lang", F.pmod("draw", F.lit(256))], ["lang"]):  # a common language is thinned out in parts first
+        order = Window.partitionBy(*group).orderBy("draw", "key")
+        keys = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share)
+    chosen = labelled.join(F.broadcast(keys.select("key", "lang").distinct()), ["key", "lang"], "left_semi")
     sample = [r for r in chosen.select("text", "lang").mapInPandas(features, "lang string, at array<int>, tf array<double>")
               .collect() if r["at"]]
     sample.sort(key=lambda r: (r["at"], r["lang"]))  # the same model whatever order the rows come in
@@ -200,12 +231,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            label, score = [], []
-            for texts in split_texts(frame[text_col]):
-                own = shared.value.predict(texts)
-                label += own[0]
-                score += own[1].tolist()
-            yield frame.assign(lang_pred=label, score=np.array(score, float))
+            label, score = shared.value.predict(frame[text_col])
+            yield frame.assign(lang_pred=label, score=score)
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     return kept.mapInPandas(run, f"{columns}, lang_pred string, score double")

@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words held in memory by one encoder; when more turn up, it starts afresh.
-MAX_WORDS = 600_000
+#: Bytes that the words held by one encoder may take, about; when more turn up, it starts afresh.
+MAX_BYTES = 48_000_000
+MAX_PIECES = 100_000
+#: What a held word takes beside its own bytes.
+WORD_BYTES = 160
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,16 +32,20 @@ class WordIds:
 
     def __init__(self, encode: Callable[[bytes], Iterable[int]]):
         self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
         self.place: dict[bytes, int] = {}
-        self.ids, self.starts = array("i"), array("q", [0])
+        self.ids, self.starts, self.size = array("i"), array("q", [0]), 0
 
     def learn(self, words: Iterable[bytes]) -> None:
         new = {word for word in words if word not in self.place}
-        if len(self.place) > MAX_WORDS:
-            self.place, self.ids, self.starts = {}, array("i"), array("q", [0])
+        if self.size > MAX_BYTES:
+            self.forget()
             new = set(words)
         for word in new:
             self.place[word] = len(self.place)
+            self.size += len(word) + WORD_BYTES
             self.ids.extend(self.encode(word))
             self.starts.append(len(self.ids))
 
@@ -64,25 +72,29 @@ def _visible_bytes() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
 def lower_case_word_encoder(specification: str) -> WordIds:
     """Encoder for the lower-casing BPE with word ends; ``specification`` is its JSON text.
 
     Plain Latin words are cut into letters, digits and signs here, and each
-    distinct piece is merged once; any other word takes the tokenizer's full path.
+    distinct piece is merged once; any other word, and one that holds a special
+    token, takes the tokenizer's full path. A worker process keeps its encoder, so
+    later tasks know the common words already.
     """
     tokenizer = Tokenizer.from_str(specification)
-    tokenizer.encode_special_tokens = True
+    special = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
     shown = _visible_bytes()
     pieces: dict[str, list[int]] = {}
 
     def encode(word: bytes) -> list[int]:
         text = word.decode("utf-8", "replace")
-        if not _SIMPLE.fullmatch(text):
+        lowered = text.lower()
+        if not _SIMPLE.fullmatch(text) or any(s in lowered for s in special):
             return tokenizer.encode(text, add_special_tokens=False).ids
         found: list[int] = []
-        for piece in _PIECES.findall(text.lower()):
+        for piece in _PIECES.findall(lowered):
             if piece not in pieces:
-                if len(pieces) > MAX_WORDS:
+                if len(pieces) > MAX_PIECES:
                     pieces.clear()
                 stand_in = piece.encode().decode("latin-1").translate(shown)
                 pieces[piece] = [token.id for token in tokenizer.model.tokenize(stand_in)]

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fundlens.llm.language import identify_languages, train_language_model
+from fundlens.llm.language import gram_buckets, identify_languages, split_texts, train_language_model
 from tests.llm.rows import documents
 
 SYLLABLES = {"aa": "ka lo mi ten sur", "bb": "sch ung ver ein ach", "cc": "éau oux ien tre ça"}
@@ -24,6 +24,27 @@ def test_languages_that_training_never_saw_by_text(spark):
     assert found[303].lang_pred == langs[0] and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_long_texts_are_read_in_parts_and_rare_languages_learned(spark):
+    rng = random.Random(6)
+
+    def text(lang: str, words: int) -> str:
+        return " ".join("".join(rng.choices(SYLLABLES[lang].split(), k=3)) for _ in range(words))
+
+    langs = ["aa"] * 400 + ["cc"] * 12
+    docs = documents(spark, [text(lang, 30) for lang in langs], langs=langs)
+    model = train_language_model(docs.select(F.col("doc_id").alias("key"), "text", "lang"), max_documents=60)
+    assert model.predict([text("cc", 40), text("aa", 40)])[0] == ["cc", "aa"]
+    long = [text("aa", 80_000) + text("cc", 20_000), None, "x" * 700_000, text("cc", 5)]
+    parts = [(n, p) for numbers, run in split_texts(long) for n, p in zip(numbers, run)]
+    assert ["".join(p or "" for n, p in parts if n == i) for i in range(4)] == [t or "" for t in long]
+    assert max(len(p or "") for _, p in parts) <= 250_000
+    label, score = model.predict(long)
+    assert (label[0], label[1], label[3]) == ("aa", "und", "cc")
+    whole, _ = gram_buckets(long[:1])
+    halves = sum(len(gram_buckets(run)[0]) for _, run in split_texts(long[:1]))
+    assert abs(len(whole) - halves) < 20
+
+
 def test_nothing_to_learn_from(spark):
     empty = documents(spark, [])
     model = train_language_model(empty.select(F.col("doc_id").alias("key"), "text", "lang"))

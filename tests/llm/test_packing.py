@@ -14,13 +14,12 @@ from tests.llm.rows import documents, prose
 def test_pieces_join_to_the_tokenizers_ids_and_fill_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 200)
     rng = random.Random(2)
-    odd = [None, "", " \n ", "It's  3,000 <|endoftext|> Ünïcode ß ΑΣ ΑΣ. don't İstanbul é ́x \x1cy 日本語 ½",
+    odd = [None, "", " \n ", "It's  3,000 <|endoftext|> a<|endoftext|>b <|ENDoftext|> Ünïcode ß ΑΣ ΑΣ. don't İstanbul é ́x \x1cy 日本語 ½",
            "x" * 9000, "same", "same"]
     texts = [*odd, *(prose(rng, int(rng.lognormvariate(4, 1.4)) + 1, 9999) for _ in range(500)), prose(rng, 9000)]
     pieces = packing.token_pieces(documents(spark, texts, extra="ids"))
     rows = packing.pack_pieces(pieces, ["doc_id", "piece"]).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     own, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         ids = np.frombuffer(r.ids, "<u4").tolist()

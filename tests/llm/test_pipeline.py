@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fundlens.llm import mixing
+from tests.llm.rows import documents
 
 
 def test_sequences_are_full_and_gapless(spark, odd_dir):
@@ -22,6 +23,14 @@ def test_sequences_are_full_and_gapless(spark, odd_dir):
     assert len({(r.doc_id, r.copy, r.piece) for r in rows}) == len(rows)
 
 
+def test_tables_without_languages_and_without_rows(spark, tmp_path):
+    for name, texts in (("none", []), ("unlabelled", ["some words", "other words here", None])):
+        documents(spark, texts, langs=[None] * len(texts)).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+    docs = spark.read.parquet(f"{tmp_path}/unlabelled/documents.parquet")
+    assert corpus_pipeline.keep_identified(spark, docs, "").count() == 3
+
+
 def test_long_documents_of_a_shrinking_source_keep_to_its_target(spark):
     # Source 02 has the least weight and a fifth of all words, in documents longer than a shard.
     number = F.when(F.col("id") < 60, 2).otherwise(F.col("id") % 6 * 3)
