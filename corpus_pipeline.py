@@ -4,6 +4,10 @@ Each stage is a function of (spark, docs, sf_dir) that returns a DataFrame.
 ``run`` writes every stage's rows as Parquet in the shared checkpoint folder
 and reads them again as the next stage's documents, so a lost executor never
 costs more than the current stage.
+
+Null texts count as empty and leave in the first stage, as do texts without
+letters. An empty table gives no sequences. Of repeated texts one stays. Ids are
+expected to be unique.
 """
 
 from __future__ import annotations
@@ -23,8 +27,10 @@ LEAST_SCORE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language; none where no language could be learned."""
     model = language.train_language_model(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
+    if not model.languages:
+        return docs.select(*COLUMNS)
     found = language.identify_languages(docs.select(*COLUMNS), model)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*COLUMNS)
 
