@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import checkpointed, corpus_table, utf8
-from fundlens.llm.tokens import lower_case_word_encoder, tokenizer_file
+from fundlens.llm.common import checkpointed, corpus_table
+from fundlens.llm.tokens import lower_case_encoder, tokenizer_file
 
 END_ID = 1
 #: Pieces that one task packs; only their lengths are held.
@@ -34,11 +34,11 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         specification = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = lower_case_word_encoder(specification.value)
+        encoder = lower_case_encoder(specification.value)
         for frame in frames:
             rows = []
-            for key, text in zip(frame["id"], utf8(frame["text"])):
-                ids = np.append(encoder(text.split())[0], end_id).astype("<u4")
+            for key, text in zip(frame["id"], frame["text"]):
+                ids = np.append(encoder(text or ""), end_id).astype("<u4")
                 rows += [(key, i, at, len(part := ids[at: at + capacity]), part.tobytes())
                          for i, at in enumerate(range(0, len(ids), capacity))]
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])

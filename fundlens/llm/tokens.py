@@ -1,19 +1,19 @@
-"""Token ids of whole texts from public tokenizer files, one encoding per distinct word."""
+"""Token ids of whole texts from public tokenizer files, one encoding per distinct word or piece."""
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
+#: A word or a part of one.
+Word = bytes | str
 #: Bytes that the words held by one encoder may take, about; when more turn up, it starts afresh.
-MAX_BYTES = 48_000_000
-MAX_PIECES = 100_000
+MAX_BYTES = 64_000_000
 #: What a held word takes beside its own bytes.
 WORD_BYTES = 160
 
@@ -30,15 +30,15 @@ class WordIds:
     the ids of one word.
     """
 
-    def __init__(self, encode: Callable[[bytes], Iterable[int]]):
+    def __init__(self, encode: Callable[[Word], Iterable[int]]):
         self.encode = encode
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[bytes, int] = {}
+        self.place: dict[Word, int] = {}
         self.ids, self.starts, self.size = array("i"), array("q", [0]), 0
 
-    def learn(self, words: Iterable[bytes]) -> None:
+    def learn(self, words: Iterable[Word]) -> None:
         new = {word for word in words if word not in self.place}
         if self.size > MAX_BYTES:
             self.forget()
@@ -49,7 +49,7 @@ class WordIds:
             self.ids.extend(self.encode(word))
             self.starts.append(len(self.ids))
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: list[Word]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in order, and the number of ids of each word."""
         self.learn(words)
         at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
@@ -61,8 +61,12 @@ class WordIds:
 
 
 #: Characters that lower-casing and normalising treat one by one, without context.
-_SIMPLE = regex.compile("[!-~À-ÿ]+")
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_SIMPLE = re.compile("[ \t-\r!-~À-ÿ]*")
+#: Letters, single digits and signs of lower-cased simple text.
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t-\ra-zß-öø-ÿ0-9]+")
+_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+#: Marks words that take the tokenizer's full path.
+_FULL = "\0"
 
 
 def _visible_bytes() -> dict[int, str]:
@@ -72,33 +76,31 @@ def _visible_bytes() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-@lru_cache(maxsize=1)
-def lower_case_word_encoder(specification: str) -> WordIds:
-    """Encoder for the lower-casing BPE with word ends; ``specification`` is its JSON text.
+def lower_case_encoder(specification: str) -> Callable[[str], np.ndarray]:
+    """Encoder of whole texts for the lower-casing BPE with word ends; ``specification`` is its JSON text.
 
-    Plain Latin words are cut into letters, digits and signs here, and each
-    distinct piece is merged once; any other word, and one that holds a special
-    token, takes the tokenizer's full path. A worker process keeps its encoder, so
-    later tasks know the common words already.
+    Texts in plain Latin letters are cut into runs of letters, digits and signs here,
+    and each distinct piece is merged once. Words with other characters, and those
+    that hold a special token, take the tokenizer's full path.
     """
     tokenizer = Tokenizer.from_str(specification)
     special = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
     shown = _visible_bytes()
-    pieces: dict[str, list[int]] = {}
 
-    def encode(word: bytes) -> list[int]:
-        text = word.decode("utf-8", "replace")
+    def encode(piece: str) -> list[int]:
+        if piece.startswith(_FULL):
+            return tokenizer.encode(piece[1:], add_special_tokens=False).ids
+        return [token.id for token in tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(shown))]
+
+    def simple(text: str) -> list[str] | None:
         lowered = text.lower()
-        if not _SIMPLE.fullmatch(text) or any(s in lowered for s in special):
-            return tokenizer.encode(text, add_special_tokens=False).ids
-        found: list[int] = []
-        for piece in _PIECES.findall(lowered):
-            if piece not in pieces:
-                if len(pieces) > MAX_PIECES:
-                    pieces.clear()
-                stand_in = piece.encode().decode("latin-1").translate(shown)
-                pieces[piece] = [token.id for token in tokenizer.model.tokenize(stand_in)]
-            found += pieces[piece]
+        return _PIECES.findall(lowered) if _SIMPLE.fullmatch(text) and not any(s in lowered for s in special) else None
+
+    def pieces(text: str) -> list[str]:
+        found = simple(text)
+        if found is None:
+            found = [p for word in _WORDS.findall(text) for p in (simple(word) or [_FULL + word])]
         return found
 
-    return WordIds(encode)
+    known = WordIds(encode)
+    return lambda text: known(pieces(text))[0]

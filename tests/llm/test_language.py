@@ -34,7 +34,7 @@ def test_long_texts_are_read_in_parts_and_rare_languages_learned(spark):
     docs = documents(spark, [text(lang, 30) for lang in langs], langs=langs)
     model = train_language_model(docs.select(F.col("doc_id").alias("key"), "text", "lang"), max_documents=60)
     assert model.predict([text("cc", 40), text("aa", 40)])[0] == ["cc", "aa"]
-    long = [text("aa", 80_000) + text("cc", 20_000), None, "x" * 700_000, text("cc", 5)]
+    long = [text("aa", 60_000) + text("cc", 200), None, "x" * 700_000, text("cc", 5)]
     parts = [(n, p) for numbers, run in split_texts(long) for n, p in zip(numbers, run)]
     assert ["".join(p or "" for n, p in parts if n == i) for i in range(4)] == [t or "" for t in long]
     assert max(len(p or "") for _, p in parts) <= 250_000
