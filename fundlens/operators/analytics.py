@@ -143,8 +143,8 @@ def investment_calculator(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
     the ticker with a nominal return and ``from_date <= report_month <= to_date``.
     Each scenario joins the single history row of its fund and compounds the
     months in range there, so the result needs no regrouping by scenario.
-    Scenarios that crowd onto one fund are spread over several tasks by a
-    salted join; the fund side of a hot key is one row, repeated per salt.
+    Scenarios that crowd onto one fund are spread by adaptive execution; the
+    fund side of the join is one row.
     """
     sc = scenarios.where(F.col("amount") > 0).select(
         "scenario_id", clean_ticker("ticker").alias("ticker"), "amount", "from_date", "to_date"

@@ -46,8 +46,8 @@ def _in_bounds(month, lower, upper):
 def performance_series(fact: DataFrame, parsed: DataFrame) -> DataFrame:
     """Fact rows of each request's funds with a nominal return, within its bounds.
 
-    Requests that crowd onto one fund are spread over several tasks by a
-    salted join; a fund has at most one fact row per month to repeat.
+    Requests that crowd onto one fund are spread by adaptive execution; a fund
+    has at most one fact row per month.
     """
     wanted = request_tickers(parsed).withColumnRenamed("fund_ticker", "_wanted")
     rows = fact.where(F.col("nominal_return").isNotNull())
