@@ -174,7 +174,7 @@ class Tagger:
         return float(total.sum() - path) / count, [(g / count).astype(np.float32) for g in grads]
 
 
-def train_tagger(codes: np.ndarray, truth: np.ndarray, labels: int, width: int = 12, epochs: int = 7,
+def train_tagger(codes: np.ndarray, truth: np.ndarray, labels: int, width: int = 10, epochs: int = 7,
                  batch: int = 192, rate: float = 0.04, seed: int = 0) -> Tagger:
     """Fit a tagger to labelled windows, both given as (windows, time), by Adam with a falling rate."""
     tagger, random = Tagger.fresh(labels, width, seed=seed), np.random.default_rng(seed)
