@@ -68,12 +68,13 @@ class Tagger:
         seen = self.characters.T[codes]
         for t in range(len(codes)):
             read[width:-1] = seen[t].T
-            gates = weights @ read
+            # Training keeps every step's arrays; otherwise one set is used over and over.
+            gates = np.matmul(weights, read, out=None if t == 0 or trace is not None else gates)
             np.tanh(gates, out=gates)
             gates[: 3 * width] *= 0.5
             gates[: 3 * width] += 0.5
             before = cell
-            cell = gates[width: 2 * width] * before
+            cell = np.multiply(gates[width: 2 * width], before, out=cell if trace is None else None)
             cell += gates[:width] * gates[3 * width:]
             squashed = np.tanh(cell)
             if trace is not None:
@@ -174,7 +175,7 @@ class Tagger:
         return float(total.sum() - path) / count, [(g / count).astype(np.float32) for g in grads]
 
 
-def train_tagger(codes: np.ndarray, truth: np.ndarray, labels: int, width: int = 10, epochs: int = 7,
+def train_tagger(codes: np.ndarray, truth: np.ndarray, labels: int, width: int = 12, epochs: int = 7,
                  batch: int = 192, rate: float = 0.04, seed: int = 0) -> Tagger:
     """Fit a tagger to labelled windows, both given as (windows, time), by Adam with a falling rate."""
     tagger, random = Tagger.fresh(labels, width, seed=seed), np.random.default_rng(seed)
