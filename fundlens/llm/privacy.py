@@ -173,7 +173,7 @@ def windows_of(sizes: list[int]) -> list[tuple[int, int, int]]:
             for start in range(0, max(1, size - 2 * MARGIN), step) if size]
 
 
-def tagged(texts: list[str], tagger: Tagger, at_once: int = 384) -> list[list[Span]]:
+def tagged(texts: list[str], tagger: Tagger, at_once: int = 768) -> list[list[Span]]:
     """Spans that the tagger finds, per text.
 
     A span is taken from the window in whose inner part its middle lies, so it is
@@ -273,7 +273,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found: list[tuple[list[Span], list[Span]]] = []
-            sizes = frame["text"].str.len().cumsum() // 400_000
+            sizes = frame["text"].str.len().cumsum() // 700_000
             for _, texts in frame["text"].groupby(sizes, sort=True):
                 found += personal_spans(texts.tolist(), shared.value)
             yield pd.DataFrame({"id": frame["id"], "patterned": [named(b) for b, _ in found], "spans": [named(s) for _, s in found]})

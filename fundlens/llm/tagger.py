@@ -6,6 +6,7 @@ score per label, and learned transitions between labels make whole spans of them
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,21 +56,19 @@ class Tagger:
     def parts(self) -> list[np.ndarray]:
         return [self.characters, self.gates, self.output, self.bias, self.transitions]
 
-    def _run(self, codes: np.ndarray, direction: int, trace: list | None = None) -> np.ndarray:
-        """States (time, width, windows) of one direction over codes (time, windows)."""
+    def _steps(self, codes: np.ndarray, direction: int, trace: list | None = None) -> Iterator[np.ndarray]:
+        """The state (width, windows) after each of the codes (time, windows); overwritten by the next one."""
         width = self.output.shape[1] // 2
         half = np.full((4 * width, 1), 0.5, np.float32)
         half[3 * width:] = 1  # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all gates
         weights = self.gates[direction] * half
         read = np.ones((weights.shape[1], codes.shape[1]), np.float32)
         read[:width] = 0
-        cell = read[:width].copy()
-        states = np.empty((len(codes), *cell.shape), np.float32)
-        seen = self.characters.T[codes]
-        for t in range(len(codes)):
-            read[width:-1] = seen[t].T
+        cell, gates = read[:width].copy(), None
+        for row in codes:
+            np.take(self.characters, row, axis=1, out=read[width:-1], mode="clip")
             # Training keeps every step's arrays; otherwise one set is used over and over.
-            gates = np.matmul(weights, read, out=None if t == 0 or trace is not None else gates)
+            gates = np.matmul(weights, read, out=gates if trace is None else None)
             np.tanh(gates, out=gates)
             gates[: 3 * width] *= 0.5
             gates[: 3 * width] += 0.5
@@ -79,15 +78,19 @@ class Tagger:
             squashed = np.tanh(cell)
             if trace is not None:
                 trace.append((gates, before, squashed, read.copy()))
-            states[t] = np.multiply(gates[2 * width: 3 * width], squashed, out=read[:width])
-        return states
+            yield np.multiply(gates[2 * width: 3 * width], squashed, out=read[:width])
 
     def scores(self, codes: np.ndarray) -> np.ndarray:
         """Label scores (time, labels, windows) of windows given as (time, windows)."""
         width = self.output.shape[1] // 2
-        scores = self.output[:, :width] @ self._run(codes, 0)
-        scores += (self.output[:, width:] @ self._run(codes[::-1], 1))[::-1]
-        return scores + self.bias
+        scores = np.empty((len(codes), len(self.output), codes.shape[1]), np.float32)
+        ahead, back = self.output[:, :width].copy(), self.output[:, width:].copy()
+        for score, state in zip(scores, self._steps(codes, 0)):
+            np.matmul(ahead, state, out=score)
+            score += self.bias
+        for score, state in zip(scores[::-1], self._steps(codes[::-1], 1)):
+            score += back @ state
+        return scores
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The likeliest label sequence (time, windows) of every window; label 0 is "nothing"."""
@@ -134,7 +137,8 @@ class Tagger:
         """Loss per character of labelled windows, and its gradient for each of ``parts``."""
         width, (steps, windows), moves_in = self.output.shape[1] // 2, codes.shape, self.transitions[:, :, None]
         traces: tuple[list, list] = ([], [])
-        sides = [self._run(codes, 0, traces[0]), self._run(codes[::-1], 1, traces[1])]
+        sides = [np.stack([state.copy() for state in self._steps(order, side, traces[side])])
+                 for side, order in enumerate((codes, codes[::-1]))]
         both = np.concatenate([sides[0], sides[1][::-1]], axis=1)
         scores = self.output @ both + self.bias
         left, right = np.empty_like(scores), np.zeros_like(scores)
