@@ -6,15 +6,17 @@ that differ in few bits are linked, and linked documents form components.
 The search embeds a fingerprint as the bit counts of its 32 two-bit segments.
 The Manhattan distance between two such embeddings never exceeds the number of
 differing bits, so only embeddings within the distance need an exact look.
-The range join runs on a grid: with the segments in ``distance + 3`` blocks, two
-embeddings within the distance agree in at least three blocks, and every
-choice of three blocks gives one family of grid cells.
+The range join runs on a grid: with the segments in ``distance + k`` blocks, two
+embeddings within the distance agree in at least k blocks, and every choice of
+k blocks gives one family of grid cells. A larger k makes smaller cells but more
+families, so k grows with the number of fingerprints; the links stay the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,10 @@ from fundlens.llm.common import (
 )
 
 SEED = 42
-AGREEING_BLOCKS = 3
+#: Fewest and most blocks in which two close embeddings are made to agree.
+AGREEING_BLOCKS = (3, 12)
+#: Comparisons that cost about as much as dealing a fingerprint to one more cell.
+COMPARISONS_PER_CELL = 50
 #: Most members of a grid cell that one task compares; larger cells are split.
 CELL_MEMBERS = 500
 
@@ -90,6 +95,19 @@ def _block_masks(blocks: int) -> list[int]:
     return [((1 << 2 * (hi - lo)) - 1) << 2 * lo for lo, hi in zip(edges, edges[1:])]
 
 
+def agreeing_blocks(fingerprints: int, distance: int) -> int:
+    """The number of agreeing blocks with the least work for so many fingerprints.
+
+    Two random segments have the same bit count with a chance of 3/8.
+    """
+    def work(k: int) -> float:
+        met = fingerprints / 2 * 0.375 ** (32 * k / (distance + k))
+        return comb(distance + k, k) * (1 + met / COMPARISONS_PER_CELL)
+
+    low, high = AGREEING_BLOCKS
+    return min(range(low, high + 1), key=work)
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
@@ -101,8 +119,8 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     stands for it. Returns (a, b) of those ids: not every close pair, but
     enough to join the same components.
     """
-    masks = _block_masks(distance + AGREEING_BLOCKS)
-    chosen = [sum(c) for c in combinations(masks, AGREEING_BLOCKS)]
+    agreeing = agreeing_blocks(prints.count(), distance)
+    chosen = [sum(c) for c in combinations(_block_masks(distance + agreeing), agreeing)]
     pairs = F.lit(0x5555555555555555)
     print_ = F.col("fingerprint")
     odd, even = print_.bitwiseAND(pairs), F.shiftrightunsigned(print_, 1).bitwiseAND(pairs)

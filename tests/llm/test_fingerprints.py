@@ -23,9 +23,10 @@ def odd_texts() -> list[str | None]:
     return [None, "", " \t\n", "One", "one TWO", "É one two", *base, *base, *near, "a " * 3000]
 
 
-@pytest.mark.parametrize("most", [500, 3])
-def test_groups_match_a_full_comparison(spark, monkeypatch, most):
+@pytest.mark.parametrize(("most", "blocks"), [(500, 3), (3, 3), (500, 6)])
+def test_groups_match_a_full_comparison(spark, monkeypatch, most, blocks):
     monkeypatch.setattr(fingerprints, "CELL_MEMBERS", most)
+    monkeypatch.setattr(fingerprints, "AGREEING_BLOCKS", (blocks, blocks))
     texts = odd_texts()
     found = {r.doc_id: r for r in fingerprints.near_duplicates(documents(spark, texts, extra="fingerprint")).collect()}
     plain = {i: plain_fingerprint(t) for i, t in enumerate(texts)}
@@ -34,6 +35,11 @@ def test_groups_match_a_full_comparison(spark, monkeypatch, most):
     assert {i: r.component_id for i, r in found.items()} == expected
 
 
+def test_cells_get_finer_with_the_table():
+    blocks = [fingerprints.agreeing_blocks(10 ** n, 3) for n in range(13)]
+    assert blocks == sorted(blocks) and blocks[0] == 3 and blocks[-1] > 6
+
+
 def test_empty_table(spark):
     assert fingerprints.near_duplicates(documents(spark, [])).count() == 0
 
