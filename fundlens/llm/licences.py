@@ -12,10 +12,13 @@ SPDX lines are read as expressions and may name any licence.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,17 +141,33 @@ SLOTS = [
     ("end", re.compile(r"end of terms and conditions")),
 ]
 
-_CLUE = re.compile(r"licen[sc]e|permission|redistribut|copyright notice|cc[ -]by|cc0|gpl|\b[me]pl\b|public domain|bsd|"
-                   r"apache|all copyright and related|terms and conditions", re.I)
+#: Every known sentence holds one of these; finding plain words is much faster than a pattern of them all.
+CLUES = ["license", "licence", "permission", "redistribut", "copyright notice", "cc by", "cc-by", "cc0", "gpl", "public domain",
+         "bsd", "apache", "all copyright and related", "terms and conditions"]
+_SHORT_CLUE = re.compile(r"\b[me]pl\b")
 _SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(?P<terms>[^\r\n]*)", re.I)
 _TERM = re.compile(r"[\s(]*(?P<name>[A-Za-z0-9](?:[\w.:-]*\w)?\+?)(?:\s+WITH\s+[\w.-]*\w)?"
                    r"(?P<more>[\s)]*\s(?:AND|OR)\s)?", re.I)
 _NOISE = re.compile(r"[\W_]+")
 
 
+_FULL_STOP = re.compile(r"\w{2}[.!?]\s*\Z")
+_BULLET = re.compile(r"^(?:\d|[a-z])\s(?=\w{3})")
+
+
+def plain_words(line: str) -> str:
+    """Lower-case words and numbers only."""
+    return _NOISE.sub(" ", line.lower()).strip()
+
+
 def normalise(sentence: str) -> str:
-    """Lower-case words and numbers only, without the bullet that may open a clause."""
-    return re.sub(r"^(?:\d|[a-z])\s(?=\w{3})", "", _NOISE.sub(" ", sentence.lower()).strip())
+    """The plain words of a sentence, without the bullet that may open a clause."""
+    return _BULLET.sub("", plain_words(sentence))
+
+
+def has_clue(text: str) -> bool:
+    lower = text.lower()
+    return any(clue in lower for clue in CLUES) or _SHORT_CLUE.search(lower) is not None
 
 
 KNOWN = {normalise(sentence): name for name, forms in SENTENCES.items() for sentence in forms}
@@ -180,6 +199,20 @@ def identify(words: str) -> str | tuple[str, str] | None:
     return None
 
 
+_SORTED = sorted(KNOWN)
+_OPEN = regex.compile("|".join(f"(?:{pattern.pattern})" for pattern in [*(p for _, p in SLOTS), *(p for _, p, _ in PATTERNS)]))
+
+
+def may_go_on(words: str) -> bool:
+    """Whether a known sentence begins with these normalised words."""
+    at = bisect_left(_SORTED, words)
+    return (at < len(_SORTED) and _SORTED[at].startswith(words)) or _OPEN.fullmatch(words, partial=True) is not None
+
+
+#: The same for the first letters of a sentence; most sentences end here.
+may_begin = lru_cache(1 << 16)(may_go_on)
+
+
 @dataclass
 class Match:
     licence: str
@@ -211,20 +244,21 @@ def spdx_matches(text: str) -> Iterator[Match]:
 
 def licence_matches(text: str) -> list[Match]:
     """Licences stated in a whole text, in order, each with the characters it covers."""
-    if not _CLUE.search(text):
+    if not has_clue(text):
         return []
-    spans = [(a, b, words) for a, b in sentences(text) if (words := normalise(text[a:b]))]
-    clues = [bool(_CLUE.search(words)) for _, _, words in spans]
+    spans = [(a, b, words) for a, b in sentences(text) if (words := plain_words(text[a:b]))]
+    clues = [has_clue(words) for _, _, words in spans]
     found: list[tuple[int, int, str | tuple[str, str]]] = []  # first and last span, identifier
     i = 0
     while i < len(spans):
         joined, hit, name, clue = "", None, None, False
-        for j in range(i, min(i + 12, len(spans))):  # a wrapped sentence covers several lines
-            joined = f"{joined} {spans[j][2]}".strip()
+        hopeful = may_begin(_BULLET.sub("", spans[i][2][:12]))
+        for j in range(i, len(spans) if hopeful else i):  # a wrapped sentence covers several lines
+            joined = f"{joined} {spans[j][2]}" if joined else _BULLET.sub("", spans[j][2])
             clue = clue or clues[j]
             if clue and (known := identify(joined)):
                 hit, name = j, known
-            if len(joined) > 700:
+            if not may_go_on(joined) or (hit == j and _FULL_STOP.search(text, *spans[j][:2])):
                 break
         if hit is not None:
             found.append((i, hit, name))

@@ -1,5 +1,7 @@
 """Licence statements in whole texts."""
 
+import textwrap
+
 import pytest
 
 from fundlens.llm.licences import SENTENCES, licence_matches, scan_licences
@@ -64,6 +66,16 @@ def test_common_licences_in_their_own_words(text, licences):
     assert [m.licence for m in licence_matches(text)] == licences
 
 
+@pytest.mark.parametrize("width", range(20, 121, 4))
+@pytest.mark.parametrize("licence, keys", [
+    ("MIT", ["mit-grant", "mit-notice"]), ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-copy"]),
+])
+def test_any_line_width(licence, keys, width):
+    text = "\n\n".join(" * " + "\n * ".join(textwrap.wrap(SENTENCES[k][0] + ".", width)) for k in keys)
+    assert found(f"/*\n{text}\n */\nint x;") == [(licence, "header" if "GPL" in licence else "text", text[1:])]
+
+
 def test_free_texts_and_odd_rows(spark):
     long = "word " * 100_000 + "\nLicensed under the Apache License, Version 2.0."
     texts = [None, "", "The license fee is due.", long, long]
