@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.functions import numeric as N
 from fundlens.functions.text import fund_ticker
 from fundlens.operators import returns as R
 from fundlens.operators import staging
@@ -63,6 +64,15 @@ def merge_staged_prices(table: BucketedTable, new_raw: DataFrame) -> int:
 
 # --- fact table ----------------------------------------------------------------
 
+def newest_context(table: str, raw: DataFrame) -> DataFrame:
+    """Raw index or macro rows that no newer load supersedes: one per index and day, or per month."""
+    if table == "raw_macro":
+        keys = {"_month": N.typed("period", "date", True)}
+    else:
+        keys = {"_ticker": fund_ticker("secid"), "_day": N.typed("tradedate", "date", True)}
+    return latest_per_key(raw.withColumns(keys), list(keys)).select(*raw.columns)
+
+
 def _context(raw_index: DataFrame, raw_macro: DataFrame, benchmark: str) -> DataFrame:
     """Month-grain context: index_return, monthly_inflation, key_rate (full outer by month)."""
     idx = R.benchmark_returns(raw_index, benchmark).select("report_month", "index_return")

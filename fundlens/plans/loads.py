@@ -31,12 +31,6 @@ from fundlens.sources.warehouse import Warehouse
 LOG = logging.getLogger(__name__)
 BENCHMARK = R.BENCHMARK
 HISTORY_START = "2018-01-01"
-_SEQ_SHIFT = 24  # a block holds fewer than 2**24 records
-
-
-def _seq(payload_id: str = "payload_id", pos: str = "pos"):
-    """Load position increasing with (payload_id, pos)."""
-    return F.shiftleft(F.col(payload_id), _SEQ_SHIFT) + F.col(pos)
 
 
 def utc_day(ts):
@@ -123,7 +117,7 @@ def new_registry_snapshot(listing_payloads: DataFrame, loaded_at: dt.datetime |
     stamp = loaded_at if loaded_at is not None else day_rows.agg(F.max("fetched_at")).first()[0]
     return day_rows.select(
         "secid", "secname", "shortname", "isin", "listlevel",
-        F.lit(stamp).cast("timestamp").alias("ingested_at"), _seq().alias("ingest_seq"),
+        F.lit(stamp).cast("timestamp").alias("ingested_at"), P.load_position().alias("ingest_seq"),
     )
 
 
@@ -166,7 +160,7 @@ def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     days has one row per day at most.
     """
     records = P.load_fund_list(Tables(spark, tables_dir).listing_payloads, keep=("payload_id", "fetched_at"))
-    typed = staging.typed_fund_info(records.select("*", F.col("fetched_at").alias("ingested_at"), _seq().alias("ingest_seq")))
+    typed = staging.typed_fund_info(records.select("*", F.col("fetched_at").alias("ingested_at"), P.load_position().alias("ingest_seq")))
     # typed_fund_info drops the day; a day's listing is one load, so the day takes the place of the load time.
     days = typed.withColumn("ingested_at", utc_day(F.col("ingested_at"))).withColumnRenamed("ingested_at", "day")
     entries = latest_per_key(days, ["fund_ticker", "day"], ["ingest_seq"])
@@ -196,7 +190,7 @@ def _history_rows(history_payloads: DataFrame, fetches: DataFrame, market: str,
     else:
         recs = P.load_index_prices(pages, ticker)
     return recs.select(
-        *PRICE_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("ingested_at"), _seq().alias("ingest_seq")
+        *PRICE_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("ingested_at"), P.load_position().alias("ingest_seq")
     )
 
 
@@ -339,9 +333,9 @@ def _fund_outcomes(wh: Warehouse, history_payloads: DataFrame, as_of: dt.date) -
     chosen = materialize(planned_fetches(plan, history_payloads))
     load = append_load(wh, "raw_fund_prices", _history_rows(history_payloads, chosen, "shares", _stamp(chosen, None), None))
     # A stored row's position names the payload it came from, and this its ticker.
-    pages = history_payloads.select(F.col("payload_id").alias("page"), clean_ticker("requested_secid").alias("ticker"))
-    written = (load.rows.groupBy(F.shiftright("ingest_seq", _SEQ_SHIFT).alias("page")).agg(F.count(F.lit(1)).alias("n"))
-               .join(pages, "page").groupBy("ticker").agg(F.sum("n").alias("n")))
+    pages = history_payloads.select("payload_id", clean_ticker("requested_secid").alias("ticker"))
+    written = (load.rows.groupBy(P.page_and_place()[0]).agg(F.count(F.lit(1)).alias("n"))
+               .join(pages, "payload_id").groupBy("ticker").agg(F.sum("n").alias("n")))
     status = F.when(F.col("mode") == "skip", "current").when(F.col("complete"), "loaded").otherwise("failed")
     return (plan.join(chosen.select("ticker", "complete"), "ticker", "left").join(written, "ticker", "left")
             .select(F.col("ticker").alias("target"), status.alias("status"), F.coalesce("n", F.lit(0)).alias("rows_written")))

@@ -159,6 +159,21 @@ def history_records(history_payloads: DataFrame, market: str, keep=("payload_id"
     return out.where(F.col("tradedate").isNotNull() & (F.col("tradedate") != F.lit("")))
 
 
+#: Bits of a load position that hold a record's place in its page; a page has fewer records than that.
+_PLACE_BITS = 24
+
+
+def load_position() -> Column:
+    """``ingest_seq`` of a decoded record, increasing with (payload_id, pos)."""
+    return F.shiftleft("payload_id", _PLACE_BITS) + F.col("pos")
+
+
+def page_and_place() -> list[Column]:
+    """payload_id and pos of a raw row, taken back from its ``ingest_seq``."""
+    return [F.shiftright("ingest_seq", _PLACE_BITS).alias("payload_id"),
+            F.col("ingest_seq").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int").alias("pos")]
+
+
 def load_fund_prices(history_payloads: DataFrame, keep=("payload_id",)) -> DataFrame:
     """Raw text price rows from fund pages; a record without a ticker takes the requested one."""
     recs = history_records(history_payloads, "shares", keep)

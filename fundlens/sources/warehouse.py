@@ -92,10 +92,10 @@ class Warehouse:
 
     # raw tables -------------------------------------------------------------
 
-    def _batches(self, table: str) -> list[str]:
+    def _batches(self, table: str, name: str = "") -> list[str]:
         folder = f"{self.root}/raw/{table}"
         return [f"{folder}/{b}" for b in self.fs.children(folder)
-                if b.startswith("load-") and self.fs.exists(f"{folder}/{b}/{COMMITTED}")]
+                if b.startswith(f"load-{name}") and self.fs.exists(f"{folder}/{b}/{COMMITTED}")]
 
     def _rewrites(self, table: str) -> list[str]:
         return self.fs.names(f"{self.root}/raw/{table}/rewrites")
@@ -115,9 +115,19 @@ class Warehouse:
             return self.snapshot("raw_fund_info")
         return self.spark.read.schema(SCHEMAS[table]).parquet(*self._files(table))
 
-    def store(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append a batch and return its stored rows. An empty batch leaves no trace."""
-        batch = f"{self.root}/raw/{table}/load-{uuid.uuid4().hex}"
+    def stored(self, table: str, name: str) -> DataFrame:
+        """Rows of the committed batches whose names begin with ``name``, also after a rewrite."""
+        batches = self._batches(table, f"{name}-")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*batches) if batches else self.spark.createDataFrame([], SCHEMAS[table])
+
+    def store(self, table: str, rows: DataFrame, name: str = "") -> DataFrame:
+        """Append a batch and return its stored rows. An empty batch leaves no trace.
+
+        A named batch is appended once: later calls return the rows that are there.
+        """
+        if name and self._batches(table, f"{name}-"):
+            return self.stored(table, name)
+        batch = f"{self.root}/raw/{table}/load-{name}{'-' if name else ''}{uuid.uuid4().hex}"
         cols = [F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields]
         rows.select(*cols).write.parquet(batch)
         # Read from the committed files, so retried tasks never count twice.

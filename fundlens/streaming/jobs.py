@@ -5,14 +5,14 @@ checkpoint folder under the cluster's shared folder, so a stopped job resumes
 where it left off. Results are written so that a replayed micro-batch changes
 nothing:
 
-* decoded history rows go to Spark's file sink, which commits each batch
-  exactly once through its own log;
+* decoded history rows are appended to the raw price tables, one load per
+  micro-batch, named for its number so that a replayed one is stored once;
 * newest-wins prices and per-ticker checkpoints keep their per-key state in
   Spark's state store (a streaming aggregate, no watermark, so late rows are
   never dropped) and upsert the keys each batch touched into a bucketed table;
-* the fact table keeps the staged quotes (bucketed by fund) and the small
-  index and macro inputs as its state, and merges the effect of every batch
-  into the stored fact table.
+* the fact table keeps the staged quotes (bucketed by fund) and the newest
+  index and macro rows (one per day or month) as its state, and merges the
+  effect of every batch into the stored fact table.
 
 Each job runs with an ``availableNow`` trigger by default: it processes all
 input present at start and stops, which suits a scheduled run; pass another
@@ -21,9 +21,10 @@ trigger to run continuously. ``files_per_batch`` bounds one micro-batch's input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fundlens.operators import merge as M
 from fundlens.operators import returns as R
@@ -31,7 +32,8 @@ from fundlens.operators import staging
 from fundlens.session import run_dir
 from fundlens.sources import payloads as P
 from fundlens.sources.bucketed import BUCKETS, BucketedTable
-from fundlens.sources.tables import SCHEMAS
+from fundlens.sources.tables import PRICE_COLUMNS, SCHEMAS
+from fundlens.sources.warehouse import COMMITTED, HadoopFiles, Warehouse
 from fundlens.streaming.sources import stream_table
 
 #: Input files that one micro-batch of a table takes at most.
@@ -39,6 +41,8 @@ FILES_PER_BATCH = 1000
 
 HISTORY_COLUMNS = ["payload_id", "pos", "market", "secid", "tradedate", "open", "high", "low", "close",
                    "volume", "value"]
+#: Name of the loads that the history stream appends.
+HISTORY_LOADS = "history-stream"
 
 
 def _run(writer, trigger: dict | None):
@@ -51,16 +55,27 @@ def _run(writer, trigger: dict | None):
 def stream_history_decode(spark: SparkSession, tables_dir: str, root: str | None = None,
                           trigger: dict | None = None, benchmark: str = R.BENCHMARK,
                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Decode history pages as they arrive into raw fund and index rows (exactly once)."""
+    """Append the records of history pages to the raw price tables as the pages arrive, each page once.
+
+    ``root`` is the warehouse that holds the raw tables' loads. A row's load time is
+    the fetch time of its page. Returns all rows that the stream has appended so far.
+    """
     root = root or run_dir(spark, "stream-history")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        warehouse = Warehouse(batch.sparkSession, tables_dir, root)
+        keep = ("payload_id", "fetched_at")
+        for table, records in (("raw_fund_prices", P.load_fund_prices(batch, keep)),
+                               ("raw_index_prices", P.load_index_prices(batch, benchmark, keep))):
+            rows = records.select(*PRICE_COLUMNS, F.col("fetched_at").alias("ingested_at"), P.load_position().alias("ingest_seq"))
+            warehouse.store(table, rows, f"{HISTORY_LOADS}-{batch_id:010d}")
+
     pages = stream_table(spark, tables_dir, "history_payloads", files_per_batch)
-    funds = P.load_fund_prices(pages).withColumn("market", F.lit("shares"))
-    index = P.load_index_prices(pages, benchmark).withColumn("market", F.lit("index"))
-    rows = funds.unionByName(index).select(*HISTORY_COLUMNS)
-    writer = (rows.writeStream.format("parquet").option("path", f"{root}/rows")
-              .option("checkpointLocation", f"{root}/_checkpoint").partitionBy("market"))
-    _run(writer, trigger)
-    return spark.read.parquet(f"{root}/rows").select(*HISTORY_COLUMNS)
+    _run(pages.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(sink), trigger)
+    warehouse = Warehouse(spark, tables_dir, root)
+    funds, index = (warehouse.stored(table, HISTORY_LOADS).select("*", *P.page_and_place(), F.lit(market).alias("market"))
+                    for table, market in (("raw_fund_prices", "shares"), ("raw_index_prices", "index")))
+    return funds.unionByName(index).select(*HISTORY_COLUMNS)
 
 
 def _upsert_sink(table: BucketedTable):
@@ -112,8 +127,9 @@ def stream_monthly_fact(spark: SparkSession, tables_dir: str, root: str | None =
     """Keep the fact table current as fund, index and macro rows stream in, corrections included.
 
     State between batches: the staged quotes and the fact table, both bucketed
-    by fund, plus the (month-grain, fixed-size) index and macro rows seen so
-    far. Each batch merges its quotes into the staged table, recomputes only
+    by fund, plus the newest index row of each day and macro row of each month,
+    whose number is bounded by the calendar however many batches there were.
+    Each batch merges its quotes into the staged table, recomputes only
     the funds that received quotes and the months whose benchmark or inflation
     moved, and rewrites only the changed fact rows.
     """
@@ -128,29 +144,29 @@ def stream_monthly_fact(spark: SparkSession, tables_dir: str, root: str | None =
     for s in streams[1:]:
         rows = rows.unionByName(s, allowMissingColumns=True)
 
-    def context_rows(session, table, batch_tag, inclusive):
-        schema = T.StructType([*SCHEMAS[table].fields, T.StructField("batch", T.StringType())])
-        df = session.read.schema(schema).parquet(f"{root}/context/{table}")
-        keep = F.col("batch") <= F.lit(batch_tag) if inclusive else F.col("batch") < F.lit(batch_tag)
-        return df.where(keep).drop("batch")
+    def context(batch: DataFrame, batch_id: int, table: str) -> tuple[DataFrame, DataFrame]:
+        """The newest index or macro rows as known before and after a batch."""
+        session, folder, schema = batch.sparkSession, f"{root}/newest/{table}", SCHEMAS[table]
+        files = HadoopFiles(session)
+        earlier = [v for v in files.children(folder)
+                   if int(v.partition("-")[0]) < batch_id and files.exists(f"{folder}/{v}/{COMMITTED}")]
+        before = session.read.schema(schema).parquet(f"{folder}/{earlier[-1]}") if earlier else session.createDataFrame([], schema)
+        new = batch.where(F.col("_kind") == F.lit(_KINDS[table])).select(*schema.fieldNames())
+        if new.isEmpty():
+            return before, before
+        path = f"{folder}/{batch_id:010d}-{uuid.uuid4().hex}"  # a replayed batch writes its own version again
+        M.newest_context(table, before.unionByName(new)).write.parquet(path)
+        return before, session.read.schema(schema).parquet(path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tag = f"{batch_id:010d}"
         batch.persist()
         try:
-            for table in ("raw_index_prices", "raw_macro"):
-                cols = [f.name for f in SCHEMAS[table].fields]
-                batch.where(F.col("_kind") == F.lit(_KINDS[table])).select(*cols).write.mode("overwrite").parquet(
-                    f"{root}/context/{table}/batch={tag}")
-            new_prices = batch.where(F.col("_kind") == F.lit("fund")).select(
-                *[f.name for f in SCHEMAS["raw_fund_prices"].fields])
-            M.merge_fact(
-                M.fact_table(session, fact_path), M.staged_table(session, staged_path), new_prices,
-                context_rows(session, "raw_index_prices", tag, True), context_rows(session, "raw_macro", tag, True),
-                context_rows(session, "raw_index_prices", tag, False), context_rows(session, "raw_macro", tag, False),
-                benchmark,
-            )
+            old_index, all_index = context(batch, batch_id, "raw_index_prices")
+            old_macro, all_macro = context(batch, batch_id, "raw_macro")
+            new_prices = batch.where(F.col("_kind") == F.lit("fund")).select(*SCHEMAS["raw_fund_prices"].fieldNames())
+            M.merge_fact(M.fact_table(session, fact_path), M.staged_table(session, staged_path), new_prices,
+                         all_index, all_macro, old_index, old_macro, benchmark)
         finally:
             batch.unpersist()
 

@@ -5,7 +5,11 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from fundlens.operators import staging
+from fundlens.operators.merge import newest_context
 from fundlens.plans import mart, quality
+from fundlens.sources.tables import read_table
+from fundlens.sources.warehouse import Warehouse
 from fundlens.streaming import jobs
 from tests import reference_payloads as ref
 from tests.compare import assert_same
@@ -79,3 +83,27 @@ def test_stream_history_decode_writes_each_page_once(spark, split_tables, tmp_pa
     want += [(p, i, "index", ref.by_value(s), *[ref.by_value(v) for v in rest])
              for p, i, s, *rest in ref.history(src, "index", "RXIDX")]
     assert got == sorted(want)
+    stored = Warehouse(spark, dst, str(tmp_path / "run"))
+    for table, market in (("raw_fund_prices", "shares"), ("raw_index_prices", "index")):
+        before = read_table(spark, dst, table).count()
+        assert stored.raw(table).count() == before + sum(row[2] == market for row in want)
+
+
+def test_a_named_load_is_stored_once(spark, small_dir, tmp_path):
+    warehouse = Warehouse(spark, small_dir, str(tmp_path / "run"))
+    rows = read_table(spark, small_dir, "raw_index_prices").limit(5)
+    for _ in range(2):
+        assert warehouse.store("raw_index_prices", rows, "page-1").count() == 5
+    assert warehouse.store("raw_index_prices", rows, "page-10").count() == 5
+    assert warehouse.stored("raw_index_prices", "page-1").count() == 5
+    assert warehouse.stored("raw_index_prices", "page").count() == 10
+    assert warehouse.stored("raw_index_prices", "other").count() == 0
+
+
+def test_superseded_index_and_macro_rows_are_forgotten(spark, odd_dir):
+    for table, staged in (("raw_index_prices", staging.stage_index_prices), ("raw_macro", staging.stage_macro)):
+        raw = read_table(spark, odd_dir, table)
+        kept = newest_context(table, raw)
+        assert kept.columns == raw.columns
+        assert kept.count() == staged(raw).count() < raw.count()
+        assert sorted(map(str, staged(kept).collect())) == sorted(map(str, staged(raw).collect()))
