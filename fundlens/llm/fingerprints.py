@@ -35,6 +35,8 @@ AGREEING_BLOCKS = (3, 12)
 COMPARISONS_PER_CELL = 50
 #: Most members of a grid cell that one task compares; larger cells are split.
 CELL_MEMBERS = 500
+#: Texts of which a task holds all shingle hashes at the same time.
+TEXTS_AT_ONCE = 100
 
 #: For each byte value, its eight bits as eight separate counters in one integer.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
@@ -79,10 +81,14 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 3, id_col: str =
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            hashes = [shingle_hashes(text, shingle_words) for text in utf8(frame["text"])]
-            counts = np.fromiter(map(len, hashes), np.int64, len(hashes))
-            flat = np.fromiter((h for own in hashes for h in own), np.uint64, counts.sum())
-            yield pd.DataFrame({"id": frame["id"], "fingerprint": majority_bits(flat, counts).view(np.int64)})
+            found = []
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                hashes = [np.array(shingle_hashes(text, shingle_words), np.uint64)
+                          for text in utf8(frame["text"].iloc[at: at + TEXTS_AT_ONCE])]
+                counts = np.fromiter(map(len, hashes), np.int64, len(hashes))
+                found.append(majority_bits(np.concatenate(hashes), counts))
+            if found:
+                yield pd.DataFrame({"id": frame["id"], "fingerprint": np.concatenate(found).view(np.int64)})
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

@@ -53,3 +53,15 @@ def test_components_of_chains_and_stars(spark):
     found = common.components(spark.createDataFrame(links, "p long, q long"), "p", "q").collect()
     expected = reachable(nodes, lambda a, b: frozenset((a, b)) in edges)
     assert {r.node: r.component for r in found} == {n: c for n, c in expected.items() if n != c}
+
+
+def test_shingles_of_few_texts_are_held_at_once(spark, monkeypatch):
+    plain = fingerprints.majority_bits
+
+    def bounded(hashes, counts):
+        assert len(counts) <= 100
+        return plain(hashes, counts)
+
+    monkeypatch.setattr(fingerprints, "majority_bits", bounded)
+    docs = documents(spark, [f"one two three {i}" for i in range(350)]).coalesce(1)
+    assert fingerprints.fingerprint_documents(docs).distinct().count() == 350
