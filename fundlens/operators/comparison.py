@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,8 @@ from fundlens.operators import analytics as A
 
 #: Funds in a tile of the correlation matrix; one task compares two tiles.
 TILE = 512
+#: Funds among which one task ranks scenarios.
+PEER_TILE = 16_384
 
 
 def fund_risk_report(fact: DataFrame) -> DataFrame:
@@ -111,35 +115,79 @@ def _whole_months() -> list[Column]:
             F.trunc("to_date", "month").alias("last_month")]
 
 
-def scenario_peer_rank(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
+def ten_thousandths(product: np.ndarray) -> np.ndarray:
+    """Compound returns of growth products in whole ten-thousandths, rounded like ``product_return``."""
+    exact = product - 1.0
+    size = np.abs(exact) * 1e4
+    rounded = np.floor(size + 0.5)
+    for i in np.flatnonzero(np.abs(size - np.floor(size) - 0.5) < 1e-5):  # too near a tie for doubles
+        snapped = Decimal(repr(float(abs(exact[i])))).quantize(Decimal("1e-10"), ROUND_HALF_UP)
+        rounded[i] = int(snapped.quantize(Decimal("1e-4"), ROUND_HALF_UP).scaleb(4))
+    return np.copysign(rounded, exact).astype(np.int64)
+
+
+def _place_among(funds: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """For each asked span, months and return: how many of ``funds`` are peers, how many did better, and the best.
+
+    Products grow month by month from each first month on, so a longer span costs one factor more.
+    """
+    found: list[tuple] = []
+    if len(funds) and len(asked):
+        funds = funds.sort_values("fund_ticker")
+        tickers, at, real = funds["fund_ticker"].to_numpy(), np.concatenate(funds["at"].tolist()), np.concatenate(funds["returns"].tolist())
+        begin, fund = int(at.min()), np.repeat(np.arange(len(funds)), funds["at"].map(len))
+        shape = (int(at.max()) - begin + 1, len(funds))
+        known, factor = np.zeros(shape, np.int64), np.ones(shape)
+        known[at - begin, fund], factor[at - begin, fund] = 1, np.where(np.isnan(real), 1.0, 1.0 + real)
+        for first, starts in asked.groupby("first"):
+            product, held, month = np.ones(len(funds)), np.zeros(len(funds), np.int64), max(0, first - begin)
+            for last, spans in starts.groupby("last"):
+                while month < min(last - begin + 1, len(factor)):
+                    product *= factor[month]
+                    held += known[month]
+                    month += 1
+                value = ten_thousandths(product)
+                for months, own in spans.groupby("months_count"):
+                    peers = np.flatnonzero(5 * held >= 4 * months)
+                    if len(peers):
+                        best, ordered = peers[value[peers].argmax()], np.sort(value[peers])
+                        higher = len(peers) - np.searchsorted(ordered, own["value"].to_numpy(), "right")
+                        found += [(first, last, months, v, len(peers), h, value[best], tickers[best]) for v, h in zip(own["value"], higher)]
+    return pd.DataFrame(found, columns=["first", "last", "months_count", "value", "peers", "higher", "best_value", "best_ticker"])
+
+
+def scenario_peer_rank(fact: DataFrame, scenarios: DataFrame, tile: int = PEER_TILE) -> DataFrame:
     """Each scenario's rank by real return among the funds with enough months between its dates.
 
-    Funds are evaluated once per distinct span of months. Ranks come from counts per
-    distinct return, not from lists of funds, so their size follows the number of
-    different returns. The spans are bounded by the calendar and travel as one row.
+    Funds are dealt to tiles of about ``tile``. A tile is told the spans and returns
+    that scenarios ask for and answers with counts, so the returns of all funds
+    over all spans never leave their task. First months are dealt to twelve parts.
     """
-    span = ["first_month", "last_month"]
-    own = A.investment_calculator(fact, scenarios).where("months_count > 0").select(
-        "scenario_id", "ticker", "months_count", "cumulative_real", *_whole_months())
-    spans = own.select(F.struct(*span).alias("span")).distinct().agg(F.collect_list("span").alias("spans"))
-    funds = (A.fund_month_history(fact).join(F.broadcast(spans)).select("fund_ticker", "months", F.explode("spans").alias("span"))
-             .select("fund_ticker", "span.*", F.filter("months", lambda m: m["report_month"].between(
-                 F.col("span.first_month"), F.col("span.last_month"))).alias("held")))
-    real = F.filter("held", lambda m: m["real_return"].isNotNull())
-    values = (funds.where(F.size("held") > 0)
-              .select("fund_ticker", *span, F.size("held").alias("held_months"),
-                      N.product_return(A._product(real, "real_return")).alias("cumulative_real"))
-              .groupBy(*span, "held_months", "cumulative_real").agg(F.count(F.lit(1)).alias("n"), F.min("fund_ticker").alias("first_ticker")))
-    group = [*span, "months_count"]
-    peers = (own.select(*group).distinct().join(values, span).where("5 * held_months >= 4 * months_count")
-             .groupBy(*group, "cumulative_real").agg(F.sum("n").alias("n"), F.min("first_ticker").alias("first_ticker")))
-    every, higher = Window.partitionBy(*group), Window.partitionBy(*group).orderBy(F.desc("cumulative_real"))
-    best = F.first(F.struct("first_ticker", "cumulative_real")).over(higher)
-    placed = peers.select(*group, "cumulative_real", F.sum("n").over(every).alias("peers"),
-                          (F.sum("n").over(higher) - F.col("n") + 1).alias("rank"), best.alias("best"))
-    return own.join(placed, [*group, "cumulative_real"]).select(
-        "scenario_id", "ticker", "months_count", "cumulative_real", "peers", "rank",
-        F.col("best.first_ticker").alias("best_ticker"), F.col("best.cumulative_real").alias("best_cumulative_real"))
+    def month(c: str) -> Column:
+        return F.year(c) * 12 + F.month(c)
+
+    own = (A.investment_calculator(fact, scenarios).where("months_count > 0")
+           .select("scenario_id", "ticker", "months_count", "cumulative_real", *_whole_months())
+           .select("scenario_id", "ticker", "months_count", "cumulative_real", month("first_month").alias("first"),
+                   month("last_month").alias("last"), (F.col("cumulative_real") * 10_000).cast("long").alias("value")))
+    group = ["first", "last", "months_count", "value"]
+    rows = fact.where(F.col("nominal_return").isNotNull())
+    tiles = max(1, -(-rows.select("fund_ticker").distinct().count() // tile))
+    held = F.struct(month("report_month").alias("at"), F.col("real_return").cast("double").alias("returns"))
+    funds = (rows.groupBy("fund_ticker").agg(F.collect_list(held).alias("m"))
+             .select("fund_ticker", F.col("m.at").alias("at"), F.col("m.returns").alias("returns"),
+                     F.pmod(F.xxhash64("fund_ticker"), F.lit(tiles)).cast("int").alias("tile"),
+                     F.explode(F.sequence(F.lit(0), F.lit(11))).alias("part")))
+    asked = (own.select(*group).distinct().withColumn("part", F.col("first") % 12)
+             .withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))))
+    placed = (funds.groupBy("tile", "part").cogroup(asked.groupBy("tile", "part"))
+              .applyInPandas(lambda some, spans: _place_among(some, spans),
+                             "first int, last int, months_count long, value long, peers long, higher long, best_value long, best_ticker string")
+              .groupBy(*group).agg(F.sum("peers").alias("peers"), (F.sum("higher") + 1).alias("rank"),
+                                   F.min(F.struct((-F.col("best_value")).alias("less"), "best_ticker")).alias("best")))
+    return own.join(placed, group).select(
+        "scenario_id", "ticker", "months_count", "cumulative_real", "peers", "rank", F.col("best.best_ticker").alias("best_ticker"),
+        (-F.col("best.less").cast("decimal(18,0)") / F.lit(10_000)).cast(N.RETURN).alias("best_cumulative_real"))
 
 
 # --- following the leaderboard ---------------------------------------------------

@@ -3,8 +3,10 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from fundlens.functions import numeric as N
 from fundlens.operators import comparison as C
 from fundlens.operators import incremental, staging, upkeep as U
 from fundlens.plans import comparison, loads, upkeep
@@ -37,6 +39,19 @@ def test_tiles_compare_all_pairs(spark, mid_dir):
     assert sorted(whole) == sorted(tiled) and whole
 
 
+def test_peers_are_counted_over_all_tiles(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    fact = comparison.fact_of(t).cache()
+    whole, tiled = (C.scenario_peer_rank(fact, t.scenarios, tile=tile).collect() for tile in (16_384, 5))
+    assert sorted(whole) == sorted(tiled) and whole
+
+
+def test_returns_round_like_spark(spark):
+    products = [1.1 * 1.0005, 1.00005, 0.99995, 1.0, 0.0, 1.23454999996, 1.23454999994, 0.9 * 1.0005, 3.00015, 1234.56785]
+    rows = spark.createDataFrame([(p,) for p in products], "p double").select(N.product_return("p").alias("r")).collect()
+    assert C.ten_thousandths(np.array(products)).tolist() == [int(r.r * 10_000) for r in rows]
+
+
 def test_gaps(spark, mid_dir, odd_dir, tmp_path):
     for folder in (mid_dir, odd_dir):
         t = Tables(spark, folder)
