@@ -40,6 +40,8 @@ OWN_CLASSES, SHARED_CLASSES = 111, 16
 CLASSES = OWN_CLASSES + SHARED_CLASSES + 1  # the last is the end of a text
 #: Characters whose words one block of texts keeps together.
 BLOCK_CHARS = 8_000_000
+#: Each block is a row group of its own, so readers hold one block at a time.
+ONE_BLOCK_A_GROUP = {"parquet.block.size": "1000000", "parquet.block.row.count.limit": "1"}
 
 
 def rank_word_encoder(ranks: bytes) -> WordIds:
@@ -228,7 +230,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
                          F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
     kind = source.schema["id"].dataType.simpleString()
     folder = f"{shared_dir(spark)}/word-blocks-{uuid.uuid4().hex}"
-    word_blocks(source).write.option("compression", "zstd").parquet(folder)
+    word_blocks(source).write.options(compression="zstd", **ONE_BLOCK_A_GROUP).parquet(folder)
     blocks = spark.read.parquet(folder)
     entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")) \
         .select("block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
@@ -322,9 +324,10 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
     found = (entries.select("block", "place", "word").join(known, "word").groupBy("block")
              .agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("found")))
     empty = F.array().cast("array<long>")
+    # A group is one block, so no more than one is handed to Python at a time.
     return (blocks.drop("counts").join(found, "block", "left")
             .withColumns({"places": F.coalesce("places", empty.cast("array<int>")), "found": F.coalesce("found", empty)})
-            .mapInPandas(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+            .groupBy("block").applyInPandas(lambda block: next(score(iter([block]))), f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                 "base_score double, score double")
             .withColumnRenamed("id", id_col))
 

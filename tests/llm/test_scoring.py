@@ -1,12 +1,15 @@
 """Text scores: the base against plain counting, the model against the base and against itself."""
 
+import glob
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from fundlens.llm import scoring
+from fundlens.session import shared_dir
 from tests.llm.rows import documents
 
 
@@ -66,3 +69,14 @@ def test_each_token_is_scored_once_from_what_stands_before_it():
 
 def test_empty_table(spark):
     assert scoring.score_texts(documents(spark, []).selectExpr("*", "false as held_out")).count() == 0
+
+
+def test_stored_blocks_are_read_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_CHARS", 10)
+    folder = f"{shared_dir(spark)}/word-blocks-*".removeprefix("file:")
+    before = set(glob.glob(folder))
+    docs = documents(spark, ["some words in a text"] * 12).selectExpr("*", "false as held_out").coalesce(1)
+    assert scoring.score_texts(docs).count() == 12
+    files = [f for new in set(glob.glob(folder)) - before for f in glob.glob(f"{new}/*.parquet")]
+    stored = [pq.ParquetFile(f).metadata for f in files]
+    assert sum(m.num_rows for m in stored) > 1 and all(m.num_row_groups == m.num_rows for m in stored)
