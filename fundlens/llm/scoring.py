@@ -6,6 +6,9 @@ predicts the next class, and counts over the whole corpus give each id's share
 of its class after the class before it in the same word. A text is cut into overlapping windows so that every token is
 scored once, with the tokens before it as context.
 
+The attention weights learn from every window of every training text: each task
+trains on its own share of them, and the weights are averaged between rounds.
+
 The chance of a word is then part the product of its tokens' chances and part
 the chance of its first token's class times the word's share of all words that
 begin with this class, which knows common words that fall into several tokens.
@@ -18,16 +21,17 @@ from __future__ import annotations
 
 import base64
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import bounded_sample, checkpointed, corpus_table, fold, utf8
+from fundlens.llm.common import checkpointed, corpus_table, fold, utf8
 from fundlens.llm.tokens import WordIds, tokenizer_file
 from fundlens.session import shared_dir
 
@@ -40,7 +44,9 @@ OWN_CLASSES, SHARED_CLASSES = 111, 16
 CLASSES = OWN_CLASSES + SHARED_CLASSES + 1  # the last is the end of a text
 #: Characters whose words one block of texts keeps together.
 BLOCK_CHARS = 8_000_000
-#: Each block is a row group of its own, so readers hold one block at a time.
+#: How often the tasks' attention weights are averaged while all blocks are gone through once.
+ROUNDS = 4
+#: Each block is a row group of its own, so readers hold one block at a time and skip those of other rounds.
 ONE_BLOCK_A_GROUP = {"parquet.block.size": "1000000", "parquet.block.row.count.limit": "1"}
 
 
@@ -51,6 +57,26 @@ def rank_word_encoder(ranks: bytes) -> WordIds:
     return WordIds(lambda word: encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) if word else [len(table)])
 
 
+def text_windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Lays texts of so many tokens in one line: each token's place, where windows start, and the line's length.
+
+    Each text is led by end marks and filled up to whole windows.
+    """
+    windows = -(-sizes // STRIDE)
+    room = windows * STRIDE + CONTEXT
+    start = np.cumsum(room) - room
+    place = np.repeat(start + CONTEXT - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    return place, np.repeat(start, windows) + STRIDE * inner, int(room.sum()) + 1
+
+
+def spell(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of a line of word numbers, and how many each word has; ``ids`` joins those of all words."""
+    own = lengths[words]
+    first = np.cumsum(lengths) - lengths
+    return ids[np.arange(own.sum()) + np.repeat(first[words] - (np.cumsum(own) - own), own)], own
+
+
 @dataclass
 class AttentionModel:
     """One attention layer: tables by class, attention by distance, and the share of each id in its class."""
@@ -88,16 +114,9 @@ class AttentionModel:
         classes = self.classes[ids]
         before = np.r_[classes[:0], classes[-1:], classes[:-1]]
         before[words] = CLASSES - 1
-        # Each text is led by end marks and filled up to whole windows.
-        windows = -(-sizes // STRIDE)
-        room = windows * STRIDE + CONTEXT
-        start = np.cumsum(room) - room
-        inner = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        place = np.repeat(start + CONTEXT, sizes) + inner
-        line = np.full(room.sum() + 1, CLASSES - 1, np.intp)
+        place, first, length = text_windows(sizes)
+        line = np.full(length, CLASSES - 1, np.intp)
         line[place] = classes
-        text = np.repeat(np.arange(len(sizes)), windows)
-        first = start[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows))
         result = np.zeros((len(line), 2), np.float32)
         for at in range(0, len(first), 48):  # so few that a step's arrays stay in the processor's cache
             begin = first[at: at + 48, None]
@@ -137,58 +156,148 @@ def log_shares(classes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, trust
     return result
 
 
-def train_attention(lines: np.ndarray, classes: np.ndarray, share: np.ndarray, width: int = 16, steps: int = 500, batch: int = 256,
-                    rate: float = 0.02) -> AttentionModel:
-    """Fit by gradient steps on lines of ids (n, CONTEXT + STRIDE); each line predicts its last STRIDE ids."""
+#: The trained weights of a model; the other fields are counts.
+WEIGHTS = ("query", "key", "value", "distance", "output")
+
+
+def sum_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each class."""
+    order = np.argsort(classes, kind="stable")
+    found = classes[order]
+    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    result = np.zeros((CLASSES, rows.shape[1]), np.float32)
+    result[found[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    return result
+
+
+def class_pairs(lines: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one at the predicted ids of the lines."""
+    real = lines[:, -STRIDE:] >= 0
+    before, after = (classes[part[real]].astype(np.int64) for part in (lines[:, -STRIDE - 1: -1], lines[:, -STRIDE:]))
+    return np.bincount(before * CLASSES + after, minlength=CLASSES ** 2).reshape(CLASSES, CLASSES)
+
+
+def new_model(pairs: np.ndarray, classes: np.ndarray, share: np.ndarray | None, width: int = 16) -> AttentionModel:
+    """Predicts by the counted pairs of classes alone until it is trained."""
     rng = np.random.default_rng(0)
-    lines = classes[lines]
-    real = np.full((CLASSES, CLASSES), 0.1)
-    np.add.at(real, (lines[:, -STRIDE - 1: -1], lines[:, -STRIDE:]), 1)
-    overall = real.sum(axis=0) / real.sum()
-    real = (real + 20 * overall) / (real + 20 * overall).sum(axis=1, keepdims=True)
-    later = np.arange(CONTEXT) > np.arange(CONTEXT - STRIDE, CONTEXT)[:, None]
-    model = AttentionModel(
+    pairs = pairs + 0.1
+    pairs += 20 * pairs.sum(axis=0) / pairs.sum()
+    return AttentionModel(
         classes, share, *(rng.normal(0, 0.3, (CLASSES, width)).astype(np.float32) for _ in range(3)),
-        np.where(later, np.float32(-1e4), np.float32(0)), np.log(real).astype(np.float32),
+        np.zeros((STRIDE, CONTEXT), np.float32), np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32),
         np.zeros((width, CLASSES), np.float32))
-    names = ("query", "key", "value", "distance", "follow", "output")
-    moments = {name: [np.zeros_like(getattr(model, name)) for _ in range(2)] for name in names}
-    for step in range(1, steps + 1 if len(lines) else 0):
-        rows = lines[rng.integers(0, len(lines), batch)]
+
+
+def train_attention(lines: np.ndarray, classes: np.ndarray, share: np.ndarray | None, steps: int = 500, batch: int = 256,
+                    rate: float = 0.02, last_rate: float = 0.0, start: AttentionModel | None = None) -> AttentionModel:
+    """Fit by gradient steps on lines of ids (n, CONTEXT + STRIDE); each line predicts its last STRIDE ids.
+
+    Every line is used, and all again until there were ``steps`` steps. Ids of -1
+    fill a line and are not predicted. Training goes on from ``start`` if given.
+    """
+    model = start or new_model(class_pairs(lines, classes), classes, share)
+    real, lines = lines[:, -STRIDE:] >= 0, classes[lines]
+    later = np.arange(CONTEXT) > np.arange(CONTEXT - STRIDE, CONTEXT)[:, None]
+    model.distance[later] = -1e4
+    moments = {name: [np.zeros_like(getattr(model, name)) for _ in range(2)] for name in WEIGHTS}
+    steps = max(steps, -(-len(lines) // batch)) if len(lines) else 0
+    order = np.resize(np.random.default_rng(0).permutation(len(lines)), (steps, min(batch, len(lines))))
+    for step, chosen in enumerate(order, 1):
+        rows = lines[chosen]
         held, goal = rows[:, STRIDE - 1: -1], rows[:, -STRIDE:]
         last = held[:, -STRIDE:]
-        weight, mixed, powers = model.windows(held)
-        error = powers / powers.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), goal.ravel()] -= 1
-        error /= len(error)
-        slope = {name: np.zeros_like(getattr(model, name)) for name in names}
-        np.add.at(slope["follow"], last.ravel(), error)
-        slope["output"] = mixed.reshape(-1, width).T @ error
+        weight, mixed, error = model.windows(held)
+        width = mixed.shape[2]
+        counted = real[chosen].ravel().astype(np.float32)
+        counted /= max(1, counted.sum())
+        error *= (counted / error.sum(axis=1))[:, None]
+        error[np.arange(len(error)), goal.ravel()] -= counted
         to_mixed = (error @ model.output.T).reshape(mixed.shape)
-        np.add.at(slope["value"], held, np.matmul(weight.transpose(0, 2, 1), to_mixed))
         to_weight = np.matmul(to_mixed, model.value[held].transpose(0, 2, 1))
         to_weight = weight * (to_weight - (to_weight * weight).sum(axis=2, keepdims=True))
-        slope["distance"] = to_weight.sum(axis=0)
-        np.add.at(slope["query"], last, np.matmul(to_weight, model.key[held]))
-        np.add.at(slope["key"], held, np.matmul(to_weight.transpose(0, 2, 1), model.query[last]))
-        now = rate * min(1, step / 30) * (1 - step / (steps + 1))
-        for name in names:
+        to_held = np.concatenate([np.matmul(weight.transpose(0, 2, 1), to_mixed),
+                                  np.matmul(to_weight.transpose(0, 2, 1), model.query[last])], axis=2)
+        to_held = sum_by_class(held.ravel(), to_held.reshape(-1, 2 * width))
+        to_last = np.matmul(to_weight, model.key[held]).reshape(-1, width)
+        slope = {"query": sum_by_class(last.ravel(), to_last), "key": to_held[:, width:], "value": to_held[:, :width],
+                 "distance": to_weight.sum(axis=0),
+                 "output": mixed.reshape(-1, width).T @ error}
+        now = min(1, step / 30) * (rate + (last_rate - rate) * step / (steps + 1))
+        for name in WEIGHTS:
             one, two = moments[name]
             one += 0.1 * (slope[name] - one)
             two += 0.01 * (slope[name] ** 2 - two)
-            getattr(model, name)[...] -= now * one / (1 - 0.9 ** step) / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-8)
+            getattr(model, name)[...] -= now / (1 - 0.9 ** step) * one / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-8)
         model.distance[later] = -1e4
     return model
 
 
-def word_blocks(docs: DataFrame) -> DataFrame:
+def train_on_blocks(blocks: DataFrame, classes: np.ndarray, share: np.ndarray, code: str, rate: float = 0.02) -> AttentionModel:
+    """Train on all windows of all training texts, in rounds over the blocks.
+
+    In a round each task goes through its blocks from the same weights on, and
+    the results are averaged by their numbers of windows. ``code``: type of the stored ids.
+    """
+    spark = blocks.sparkSession
+
+    def lines_of(frames: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        """The windows of each block's training texts."""
+        for frame in frames:
+            for row in frame.itertuples():
+                sizes, taught = np.asarray(row.sizes), ~np.asarray(row.held, bool)
+                words = np.frombuffer(row.line, "<i4")[np.repeat(taught, sizes)]
+                if len(words):
+                    ids, lengths = spell(words, np.frombuffer(row.tokens, code), np.frombuffer(row.lengths, "<i4"))
+                    place, begin, length = text_windows(np.add.reduceat(lengths, np.cumsum(sizes[taught]) - sizes[taught]))
+                    line = np.full(length, -1, np.int32)
+                    line[place] = ids
+                    yield line[begin[:, None] + np.arange(CONTEXT + STRIDE)]
+
+    def summed(run: Callable, of: DataFrame) -> np.ndarray:
+        """Sum over all tasks of the array that each of them returns."""
+        found = (of.select("sizes", "held", "line", "tokens", "lengths").mapInPandas(run, "place int, value double")
+                 .groupBy("place").agg(F.sum("value").alias("value")).toPandas())
+        return found.sort_values("place")["value"].to_numpy()
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = sum((class_pairs(lines, classes) for lines in lines_of(frames)), np.zeros((CLASSES, CLASSES)))
+        yield pd.DataFrame({"place": np.arange(pairs.size), "value": pairs.ravel()})
+
+    pairs = summed(count, blocks)
+    model = new_model(pairs.reshape(CLASSES, CLASSES) if len(pairs) else np.zeros((CLASSES, CLASSES)), classes, share)
+    rounds = sorted(r["round"] for r in blocks.select("round").distinct().collect())
+    for number, now in enumerate(rounds):
+        shared = spark.sparkContext.broadcast(replace(model, log_share=None))
+        first, last = (rate * (1 - n / len(rounds)) for n in (number, number + 1))
+
+        def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own, windows = replace(shared.value, **{name: getattr(shared.value, name).copy() for name in WEIGHTS}), 0
+            for lines in lines_of(frames):
+                own = train_attention(lines, own.classes, None, rate=first, last_rate=last, start=own)
+                windows += len(lines)
+            values = np.concatenate([getattr(own, name).ravel() for name in WEIGHTS]).astype(float)
+            yield pd.DataFrame({"place": np.arange(len(values) + 1), "value": np.append(values, 1) * windows})
+
+        *values, windows = summed(train, blocks.where(F.col("round") == now))
+        if windows:
+            values = (np.array(values) / windows).astype(np.float32)
+            for name in WEIGHTS:
+                shape = getattr(model, name).shape
+                part, values = np.split(values, [np.prod(shape)])
+                setattr(model, name, part.reshape(shape))
+    return model
+
+
+def word_blocks(docs: DataFrame, encoder_of: Callable[[], WordIds], code: str) -> DataFrame:
     """Texts as numbers of words, in blocks that each hold their distinct words once.
 
     ``docs``: (id, text, held_out). Per block: its texts' ids, sizes and folds,
-    the words, their counts in training texts, and the joined word numbers.
-    Every text ends with the empty word.
+    the words, their counts in training texts, their numbers of subword ids, the
+    joined ids (of type ``code``) and the joined word numbers. Every text ends with
+    the empty word. ``round`` deals the blocks to the rounds of training.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, turn = encoder_of(), TaskContext.get().partitionId()
         for frame in frames:
             texts, out, ids = utf8(frame["text"]), frame["held_out"].to_numpy(bool), frame["id"].to_numpy()
             volume = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
@@ -203,16 +312,19 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                     sizes.append(len(words))
                 taught = [line for line, i in zip(lines, own.tolist()) if not out[i]]
                 counts = np.bincount(np.concatenate(taught), minlength=len(numbers)) if taught else np.zeros(len(numbers), int)
-                yield pd.DataFrame({"block": [uuid.uuid4().int >> 65], "ids": [ids[own]], "held": [out[own]],
+                tokens, lengths = encoder(list(numbers))
+                turn += 1
+                yield pd.DataFrame({"block": [uuid.uuid4().int >> 65], "round": [turn % ROUNDS], "ids": [ids[own]], "held": [out[own]],
                                     "sizes": [np.array(sizes)], "words": [list(numbers)], "counts": [counts],
+                                    "lengths": [lengths.astype("<i4").tobytes()], "tokens": [tokens.astype(code).tobytes()],
                                     "line": [np.concatenate(lines).astype("<i4").tobytes()]})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"block long, ids array<{kind}>, held array<boolean>, sizes array<long>, "
-                                 "words array<binary>, counts array<long>, line binary")
+    return docs.mapInPandas(run, f"block long, round int, ids array<{kind}>, held array<boolean>, sizes array<long>, "
+                                 "words array<binary>, counts array<long>, lengths binary, tokens binary, line binary")
 
 
-def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None = None, max_lines: int = 40_000,
+def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None = None,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text; rows where ``held_out`` is true teach nothing.
 
@@ -220,8 +332,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
     Tokens are words in lower case (A-Z) and one end; null and blank texts have
     the end alone. ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1))) over
     the tokens, with counts from all training texts. ``score`` is the attention
-    model's log10 probability. Word and subword counts cover all training texts;
-    the attention weights are fitted on at most ``max_lines`` windows of them.
+    model's log10 probability. Counts and attention weights learn from all
+    training texts.
     """
     spark = docs.sparkSession
     with open(ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
@@ -230,7 +342,10 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
                          F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
     kind = source.schema["id"].dataType.simpleString()
     folder = f"{shared_dir(spark)}/word-blocks-{uuid.uuid4().hex}"
-    word_blocks(source).write.options(compression="zstd", **ONE_BLOCK_A_GROUP).parquet(folder)
+    size = len(rank_file.value.splitlines()) + 1
+    code = "<u2" if size <= 1 << 16 else "<i4"
+    (word_blocks(source, lambda: rank_word_encoder(rank_file.value), code)
+     .write.options(compression="zstd", **ONE_BLOCK_A_GROUP).parquet(folder))
     blocks = spark.read.parquet(folder)
     entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")) \
         .select("block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
@@ -240,8 +355,6 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
     # Words seen once are as many as unseen ones to come; twice that is left to the spelling.
     word_share = max(0.5, 1 - 2 * once / max(1, tokens))
 
-    size = len(rank_file.value.splitlines()) + 1
-
     def subwords(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Counts of (id before, id) within words; the end's id stands before the first."""
         encoder = rank_word_encoder(rank_file.value)
@@ -266,68 +379,49 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
     openings = np.bincount(classes, after[CLASSES - 1], CLASSES)  # words that begin with each class
     opening = (openings + 0.5) / (np.bincount(classes, counts, CLASSES) + 1)
 
-    def lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, random = rank_word_encoder(rank_file.value), np.random.default_rng(0)
-        lead = np.full(CONTEXT, size - 1, np.int32)
-        for frame in frames:
-            found = []
-            for text in utf8(frame["text"]):
-                ids = np.concatenate([lead, encoder([*text.lower().split(), END])[0]])
-                starts = np.arange(0, len(ids) - CONTEXT - STRIDE + 1, STRIDE)
-                if len(starts):
-                    starts = random.choice(starts, min(len(starts), 40), replace=False)
-                    found += [ids[a: a + CONTEXT + STRIDE] for a in starts]
-            yield pd.DataFrame({"line": pd.Series(found, dtype=object)})
-
-    chosen = bounded_sample(source.where("not held_out"), "id", max_lines // 20)
-    sample = chosen.mapInPandas(lines, "line array<int>").limit(max_lines).toPandas()["line"]
-    sample = np.stack(sample) if len(sample) else np.zeros((0, CONTEXT + STRIDE), int)
-    model = spark.sparkContext.broadcast(train_attention(sample, classes, shares))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = rank_word_encoder(rank_file.value)
-        for frame in frames:
-            for row in frame.itertuples():
-                count = np.zeros(len(row.words), np.int64)
-                count[np.asarray(row.places, int)] = row.found
-                base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-                ids, lengths = encoder(list(row.words))
-                first = np.cumsum(lengths) - lengths
-                share = np.log(np.maximum(count, 1e-300) * word_share / np.maximum(1, openings[classes[ids[first]]]))
-                line, sizes = np.frombuffer(row.line, "<i4"), np.asarray(row.sizes)
-                opens = np.cumsum(sizes) - sizes
-                scores = []
-                for some in np.array_split(np.arange(len(sizes)), max(1, len(line) // 200_000)):
-                    if not len(some):
-                        continue
-                    words = line[opens[some[0]]: opens[some[-1]] + sizes[some[-1]]]
-                    own = lengths[words]
-                    index = np.arange(own.sum()) + np.repeat(first[words] - (np.cumsum(own) - own), own)
-                    begin = opens[some] - opens[some[0]]
-                    starts = np.cumsum(own) - own
-                    group, inside, new = model.value.score(ids[index], np.add.reduceat(own, begin), starts, opening)
-                    kind_of = classes[ids[index]]
-                    first_class = group[starts] + np.log(opening[kind_of[starts]]) - new[starts]
-                    spelled = group + inside + np.log(1 - opening[kind_of])
-                    spelled[starts] = first_class + inside[starts]
-                    # A word ends where the next begins; nothing follows the end of a text.
-                    ends = np.append(new[starts[1:]], 0)
-                    ends[np.append(begin[1:], len(words)) - 1] = 0
-                    chance = np.add.reduceat(spelled, starts, dtype=float) + ends
-                    chance = np.logaddexp(chance + np.log(1 - word_share), first_class + share[words])
-                    scores.append(np.add.reduceat(chance, begin) / np.log(10))
-                yield pd.DataFrame({
-                    "id": row.ids, "held_out": row.held, "n_tokens": sizes,
-                    "n_known": np.add.reduceat((count > 0)[line].astype(np.int64), opens), "train_tokens": tokens,
-                    "base_score": np.add.reduceat(base[line], opens), "score": np.concatenate(scores)})
+    model = spark.sparkContext.broadcast(train_on_blocks(blocks, classes, shares, code))
+
+    def score(block: pd.DataFrame) -> pd.DataFrame:
+        row = block.iloc[0]
+        ids, lengths = np.frombuffer(row["tokens"], code), np.frombuffer(row["lengths"], "<i4")
+        count = np.zeros(len(lengths), np.int64)
+        count[np.asarray(row["places"], int)] = row["found"]
+        base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        first_ids = ids[np.cumsum(lengths) - lengths]
+        share = np.log(np.maximum(count, 1e-300) * word_share / np.maximum(1, openings[classes[first_ids]]))
+        line, sizes = np.frombuffer(row["line"], "<i4"), np.asarray(row["sizes"])
+        opens = np.cumsum(sizes) - sizes
+        scores = []
+        for some in np.array_split(np.arange(len(sizes)), max(1, len(line) // 200_000)):
+            if not len(some):
+                continue
+            words = line[opens[some[0]]: opens[some[-1]] + sizes[some[-1]]]
+            spelt, own = spell(words, ids, lengths)
+            begin = opens[some] - opens[some[0]]
+            starts = np.cumsum(own) - own
+            group, inside, new = model.value.score(spelt, np.add.reduceat(own, begin), starts, opening)
+            kind_of = classes[spelt]
+            first_class = group[starts] + np.log(opening[kind_of[starts]]) - new[starts]
+            spelled = group + inside + np.log(1 - opening[kind_of])
+            spelled[starts] = first_class + inside[starts]
+            # A word ends where the next begins; nothing follows the end of a text.
+            ends = np.append(new[starts[1:]], 0)
+            ends[np.append(begin[1:], len(words)) - 1] = 0
+            chance = np.add.reduceat(spelled, starts, dtype=float) + ends
+            chance = np.logaddexp(chance + np.log(1 - word_share), first_class + share[words])
+            scores.append(np.add.reduceat(chance, begin) / np.log(10))
+        return pd.DataFrame({
+            "id": row["ids"], "held_out": row["held"], "n_tokens": sizes,
+            "n_known": np.add.reduceat((count > 0)[line].astype(np.int64), opens), "train_tokens": tokens,
+            "base_score": np.add.reduceat(base[line], opens), "score": np.concatenate(scores)})
 
     found = (entries.select("block", "place", "word").join(known, "word").groupBy("block")
              .agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("found")))
     empty = F.array().cast("array<long>")
     # A group is one block, so no more than one is handed to Python at a time.
-    return (blocks.drop("counts").join(found, "block", "left")
+    return (blocks.drop("round", "words", "counts").join(found, "block", "left")
             .withColumns({"places": F.coalesce("places", empty.cast("array<int>")), "found": F.coalesce("found", empty)})
-            .groupBy("block").applyInPandas(lambda block: next(score(iter([block]))), f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+            .groupBy("block").applyInPandas(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                 "base_score double, score double")
             .withColumnRenamed("id", id_col))
 

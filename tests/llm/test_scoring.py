@@ -71,6 +71,25 @@ def test_empty_table(spark):
     assert scoring.score_texts(documents(spark, []).selectExpr("*", "false as held_out")).count() == 0
 
 
+def test_every_training_text_shapes_the_weights(spark, monkeypatch):
+    # One block a text, each with its own words, so that a text that is left out would show.
+    monkeypatch.setattr(scoring, "BLOCK_CHARS", 1)
+    seen = spark.sparkContext.accumulator(0)
+    plain = scoring.train_attention
+
+    def counted(lines, *rest, **named):
+        seen.add(int((lines >= 0)[:, -scoring.STRIDE:].sum()))
+        return plain(lines, *rest, **named | {"steps": 1})
+
+    monkeypatch.setattr(scoring, "train_attention", counted)
+    texts = [f"w{i} " * (i % 40) for i in range(2500)]
+    docs = documents(spark, texts).selectExpr("*", "doc_id % 5 = 1 as held_out")
+    rows = scoring.score_texts(docs.coalesce(2), ranks=None).collect()
+    encoder = scoring.rank_word_encoder(open(scoring.tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb").read())
+    tokens = sum(len(encoder([*t.encode().split(), b""])[0]) for i, t in enumerate(texts) if i % 5 != 1)
+    assert len(rows) == len(texts) and seen.value == tokens
+
+
 def test_stored_blocks_are_read_one_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_CHARS", 10)
     folder = f"{shared_dir(spark)}/word-blocks-*".removeprefix("file:")
