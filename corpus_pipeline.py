@@ -43,9 +43,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; documents of which no word is left go."""
-    left = repeats.remove_repeats(docs).where("n_removed < n_bytes").select("doc_id", "text").where(r"text rlike '\\S'")
-    return (docs.select("doc_id", "lang", "source").join(left, "doc_id")
-            .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
+    left = repeats.remove_repeats(docs, keep=["lang", "source"]).where("n_removed < n_bytes").where(r"text rlike '\\S'")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def whole_copies(mixed: DataFrame) -> DataFrame:
@@ -78,14 +77,22 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """The training sequences in pieces: token ids, and where each piece lies.
 
     A document that the mix took twice is packed twice; ``copy`` tells them apart.
+    Texts are encoded where they lie, once for their lengths and once for the
+    ids, and only the ids of different texts are shuffled.
     """
-    order = Window.partitionBy("doc_id").orderBy("n_chars")
-    numbered = docs.withColumn("copy", F.row_number().over(order)).select(F.struct("doc_id", "copy").alias("key"), "text")
-    pieces = (packing.token_pieces(numbered, id_col="key")
-              .select("key.doc_id", "key.copy", "piece", "start", "length", "ids"))
+    key = F.struct("doc_id", "n_chars", F.xxhash64("text").alias("print"))
+    pieces = packing.token_pieces(docs.select(key.alias("key"), "text"), id_col="key").select("key.*", "piece", "start", "length", "ids")
+    # Texts of one id are numbered from short to long, each as often as it occurs.
+    line = Window.partitionBy("doc_id").orderBy("n_chars", "print")
+    last = F.sum(F.when(F.col("piece") == 0, F.col("times")).otherwise(0)).over(line)
+    copies = (pieces.groupBy("doc_id", "n_chars", "print", "piece", "start", "length").agg(F.count(F.lit(1)).alias("times"))
+              .withColumn("last", last)
+              .withColumn("copy", F.explode(F.expr("sequence(int(last - times + 1), int(last))"))))
     keys = ["doc_id", "copy", "piece"]
-    places = packing.pack_pieces(checkpointed(pieces.select(*keys, "start", "length")), keys)
-    return places.join(pieces.select(*keys, "ids"), keys)
+    places = packing.pack_pieces(checkpointed(copies.select(*keys, "start", "length", "print")), keys)
+    texts = ["doc_id", "print", "piece"]
+    return (places.join(pieces.select(*texts, "ids").dropDuplicates(texts), texts)
+            .select(*keys, "start", "length", "sequence_id", "offset", "ids"))
 
 
 STAGES = [

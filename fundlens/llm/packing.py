@@ -20,6 +20,8 @@ from fundlens.llm.tokens import lower_case_encoder, tokenizer_file
 END_ID = 1
 #: Pieces that one task packs; only their lengths are held.
 GROUP_PIECES = 8_000
+#: Texts whose ids a task holds at once.
+STEP_TEXTS = 500
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = END_ID,
@@ -36,12 +38,13 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = lower_case_encoder(specification.value)
         for frame in frames:
-            rows = []
-            for key, text in zip(frame["id"], frame["text"]):
-                ids = np.append(encoder(text or ""), end_id).astype("<u4")
-                rows += [(key, i, at, len(part := ids[at: at + capacity]), part.tobytes())
-                         for i, at in enumerate(range(0, len(ids), capacity))]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+            for first in range(0, len(frame), STEP_TEXTS):
+                some, rows = frame.iloc[first: first + STEP_TEXTS], []
+                for key, text in zip(some["id"], some["text"]):
+                    ids = np.append(encoder(text or ""), end_id).astype("<u4")
+                    rows += [(key, i, at, len(part := ids[at: at + capacity]), part.tobytes())
+                             for i, at in enumerate(range(0, len(ids), capacity))]
+                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

@@ -14,14 +14,14 @@ as short contexts, and each task takes the remaining digits, eight bytes a pass.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import checkpointed, corpus_table, utf8, whole_groups
+from fundlens.llm.common import checkpointed, corpus_table, utf8
 
 GRAM = 20
 #: Bytes handled in one step; a longer text is handled in overlapping parts.
@@ -107,6 +107,60 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[new], reach[np.r_[np.flatnonzero(new)[1:] - 1, len(starts) - 1]]
 
 
+def later_windows(frames: Iterator[pd.DataFrame], depth: int) -> Iterator[tuple[pd.DataFrame, int]]:
+    """Spans (id, start, end) of windows that a smaller id holds, from contexts sorted by gram and id.
+
+    Smaller ids come first, so of the gram still open only contexts with a window
+    not met before are kept for the next step: a passage that very many texts
+    share is held once. Their number is returned with each step's spans. Steps
+    grow with it, so that kept contexts are not sorted again for every few new ones.
+    """
+    kept, held, fresh = None, [], 0
+    for frame in frames:
+        held.append(frame)
+        fresh += len(frame)
+        if kept is not None and fresh < len(kept):
+            continue
+        spans, kept = ordered_step(kept, held, depth)
+        held, fresh = [], 0
+        yield spans, len(kept)
+    if held:
+        spans, kept = ordered_step(kept, held, depth)
+        yield spans, len(kept)
+
+
+def ordered_step(kept: pd.DataFrame | None, held: list[pd.DataFrame], depth: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Spans of the repeated windows in ``held``, and the contexts that later ones of the last gram must meet."""
+    frame = pd.concat([*([] if kept is None else [kept]), *held], ignore_index=True)
+    done = 0 if kept is None else len(kept)
+    if frame.empty:
+        return pd.DataFrame({"id": [], "start": [], "end": []}, dtype=np.int64), frame
+    sizes = frame["context"].map(len).to_numpy()
+    begin = np.cumsum(sizes) - sizes
+    windows = sizes - depth + 1
+    row = np.repeat(np.arange(len(frame)), windows)
+    inner = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    gram, ids = frame["gram"].to_numpy(), frame["id"].to_numpy()
+    number = np.cumsum(np.r_[True, gram[1:] != gram[:-1]])
+    group = number[row] * depth + frame["lead"].to_numpy()[row] - inner
+    index, equal = radix_groups(b"".join(frame["context"]), begin[row] + inner, group, depth)
+    opens = np.flatnonzero(np.r_[True, equal[1:] != equal[:-1]]) if len(index) else index
+    counts = np.diff(np.r_[opens, len(index)])
+    # Rows ascend by id within a gram, so the first window of equal ones has the smallest id.
+    earliest = np.repeat(np.minimum.reduceat(index, opens), counts) if len(index) else index
+    new = np.ones(len(row), bool)
+    new[index[index != earliest]] = False
+    own = row[index]
+    later = np.sort(index[(ids[own] > ids[row[earliest]]) & (own >= done)])
+    # Neighbouring suffixes of one context make one span.
+    cut = np.flatnonzero(np.r_[True, (later[1:] != later[:-1] + 1) | (row[later[1:]] != row[later[:-1]])][: len(later)])
+    stop = later[np.r_[cut[1:], len(later)][: len(cut)] - 1]
+    own, place = row[later[cut]], frame["start"].to_numpy()
+    spans = pd.DataFrame({"id": ids[own], "start": place[own] + inner[later[cut]], "end": place[own] + inner[stop] + depth})
+    needed = np.bincount(row[new], minlength=len(frame)) > 0
+    return spans, frame[needed & (gram == gram[-1])]
+
+
 def repeated_spans(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text, spans) of every row; spans are arrays of starts and ends in bytes of the UTF-8 text.
 
@@ -172,34 +226,11 @@ def repeated_spans(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", tex
                     "context": [data[a:b] for a, b in zip(low[hit].tolist(), (high[hit] + depth).tolist())]})
 
     def order(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, "gram"):
-            sizes = frame["context"].map(len).to_numpy()
-            begin = np.cumsum(sizes) - sizes
-            windows = sizes - depth + 1
-            row = np.repeat(np.arange(len(frame)), windows)
-            inner = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-            gram = frame["gram"].to_numpy()
-            number = np.cumsum(np.r_[True, gram[1:] != gram[:-1]])
-            group = number[row] * depth + frame["lead"].to_numpy()[row] - inner
-            index, equal = radix_groups(b"".join(frame["context"]), begin[row] + inner, group, depth)
-            if not len(index):
-                continue
-            ids = frame["id"].to_numpy()[row[index]]
-            opens = np.flatnonzero(np.r_[True, equal[1:] != equal[:-1]])
-            earliest = np.repeat(np.minimum.reduceat(ids, opens), np.diff(np.r_[opens, len(equal)]))
-            later = np.sort(index[ids > earliest])
-            if not len(later):
-                continue
-            # Neighbouring suffixes of one context make one span.
-            cut = np.flatnonzero(np.r_[True, (later[1:] != later[:-1] + 1) | (row[later[1:]] != row[later[:-1]])])
-            stop = later[np.r_[cut[1:], len(later)] - 1]
-            own, place = row[later[cut]], frame["start"].to_numpy()
-            yield pd.DataFrame({"id": frame["id"].to_numpy()[own], "start": place[own] + inner[later[cut]],
-                                "end": place[own] + inner[stop] + depth})
+        return (spans for spans, _ in later_windows(frames, depth))
 
     found = (first.join(several, "id").select("id", "text", "grams")
              .mapInPandas(contexts, "gram long, id long, start long, lead int, context binary")
-             .repartition("gram").sortWithinPartitions("gram")
+             .repartition("gram").sortWithinPartitions("gram", "id")
              .mapInPandas(order, "id long, start long, end long"))
     spans = found.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     none = F.array().cast("array<long>")
@@ -215,11 +246,13 @@ def cut_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)]))
 
 
-def remove_repeats(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                   keep: Sequence[str] = ()) -> DataFrame:
     """(id, text, n_bytes, n_removed, n_spans, kept_sha256): each text without its repeated spans.
 
     A character that a span cuts in two is dropped from ``text``; the checksum
-    covers the exact remaining bytes.
+    covers the exact remaining bytes. ``keep`` names further columns of ``docs``
+    to return; they join the texts where these lie, which saves a shuffle later.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,10 +263,15 @@ def remove_repeats(docs: DataFrame, depth: int = 50, id_col: str = "doc_id", tex
                 left = cut_spans(text, starts, ends)
                 rows.append((key, left.decode("utf-8", "ignore"), len(text), len(text) - len(left), len(starts),
                              hashlib.sha256(left).hexdigest()))
-            yield pd.DataFrame(rows, columns=["id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            result = pd.DataFrame(rows, columns=["id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            yield result.assign(**{name: frame[name] for name in keep})
 
     spans = repeated_spans(docs, depth, id_col, text_col).withColumnRenamed(id_col, "id")
-    return (spans.mapInPandas(run, "id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    if keep:
+        spans = spans.join(docs.select(F.col(id_col).cast("long").alias("id"), *keep), "id")
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return (spans.mapInPandas(run, "id long, text string, n_bytes long, n_removed long, n_spans long, "
+                                   f"kept_sha256 string{kept}")
             .withColumnRenamed("id", id_col))
 
 

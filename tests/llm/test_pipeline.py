@@ -46,3 +46,20 @@ def test_long_documents_of_a_shrinking_source_keep_to_its_target(spark):
     words = mixed.agg(F.sum(F.length("text") / 2)).first()[0] or 0
     assert target < 0.3 * 60 * 60_000
     assert abs(words - target) < 1.5 * 60_060
+
+
+def test_texts_and_ids_are_shuffled_no_more_than_needed(spark):
+    docs = documents(spark, ["some words", "other words here"], langs=["en", "en"]).withColumn("n_chars", F.length("text").cast("long"))
+    cut, packed = (stage(spark, docs.select(*corpus_pipeline.COLUMNS), "")._jdf.queryExecution().executedPlan().toString()
+                   for stage in (corpus_pipeline.cut_repeats, corpus_pipeline.pack_sequences))
+    assert "Exchange" not in cut.split("MapInPandas")[0]  # what is left of the texts stays where it is
+    assert "Exchange" not in packed.split("MapInPandas")[-1]  # texts are encoded where they lie
+
+
+def test_texts_that_share_an_id_are_packed_apart(spark):
+    texts = ["w " * 5000, "short", "short", "another text"]
+    docs = documents(spark, texts, langs=["en"] * 4).withColumns({"doc_id": F.lit(3).cast("long"), "n_chars": F.length("text").cast("long")})
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("copy", "piece").collect()
+    assert [(r.copy, r.piece) for r in rows] == [(1, 0), (2, 0), (3, 0), (4, 0), (4, 1)]
+    assert rows[0].ids == rows[1].ids != rows[2].ids
+    assert all(len(r.ids) == 4 * r.length for r in rows)

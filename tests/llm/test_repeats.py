@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import numpy as np
+import pandas as pd
+
 from fundlens.llm import repeats
 from tests.llm.rows import documents, prose
 
@@ -40,3 +43,14 @@ def test_removals_match_a_full_table(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_a_passage_of_very_many_texts_is_held_once():
+    line = b"a passage of sixty bytes that every one of these texts holds."
+    frames = [pd.DataFrame({"gram": 7, "id": np.arange(at, at + 100), "start": 0, "lead": 5, "context": [line] * 100})
+              for at in range(0, 5000, 100)]
+    steps = list(repeats.later_windows(iter(frames), 50))
+    assert max(kept for _, kept in steps) == 1
+    spans = pd.concat([s for s, _ in steps])
+    assert spans["id"].tolist() == list(range(1, 5000))
+    assert set(zip(spans["start"], spans["end"])) == {(0, len(line))}
