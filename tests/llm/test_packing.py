@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from fundlens.llm import packing
-from fundlens.llm.tokens import tokenizer_file
+from fundlens.llm.tokens import WordIds, lower_case_encoder, tokenizer_file
 from tests.llm.rows import documents, prose
 
 
@@ -59,3 +59,15 @@ def test_rule_picks_the_smallest_sum_of_squares():
 
 def test_empty_table(spark):
     assert packing.pack_pieces(packing.token_pieces(documents(spark, [])), ["doc_id", "piece"]).count() == 0
+
+
+def test_a_process_encodes_a_piece_once():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        specification = file.read()
+    assert lower_case_encoder(specification) is lower_case_encoder(specification)
+    encoded = []
+    known = WordIds(lambda word: encoded.append(word) or [len(word)] * len(word))
+    for words, ids, counts in (["a", "ccc", "a"], [1, 3, 3, 3, 1], [1, 3, 1]), ([], [], []), (["bb", "ccc", ""], [2, 2, 3, 3, 3], [2, 3, 0]):
+        found = known(words)
+        assert [part.tolist() for part in found] == [ids, counts]
+    assert encoded == ["a", "ccc", "bb", ""]
