@@ -22,7 +22,9 @@ from __future__ import annotations
 import base64
 import uuid
 from collections.abc import Callable, Iterator
+from collections import defaultdict
 from dataclasses import dataclass, replace
+from itertools import count, groupby
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import checkpointed, corpus_table, fold, utf8
-from fundlens.llm.tokens import WordIds, tokenizer_file
+from fundlens.llm.tokens import tokenizer_file
 from fundlens.session import shared_dir
 
 #: How byte-level rank files split a text before merging.
@@ -42,6 +44,12 @@ END = b""
 CONTEXT, STRIDE = 32, 16
 OWN_CLASSES, SHARED_CLASSES = 111, 16
 CLASSES = OWN_CLASSES + SHARED_CLASSES + 1  # the last is the end of a text
+#: Words that are encoded in one go.
+JOINED_WORDS = 1000
+#: Encodes words to all their ids and the number of ids of each.
+WordEncoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+#: Windows computed at once, so few that their arrays stay in the processor's cache.
+STEP_WINDOWS = 32
 #: Characters whose words one block of texts keeps together.
 BLOCK_CHARS = 8_000_000
 #: How often the tasks' attention weights are averaged while all blocks are gone through once.
@@ -50,11 +58,34 @@ ROUNDS = 4
 ONE_BLOCK_A_GROUP = {"parquet.block.size": "1000000", "parquet.block.row.count.limit": "1"}
 
 
-def rank_word_encoder(ranks: bytes) -> WordIds:
-    """Encoder of single words, each led by a space, from a byte-level rank file; the end gets the next free id."""
+def rank_word_encoder(ranks: bytes) -> WordEncoder:
+    """Encoder of lists of words, each led by a space, from a byte-level rank file; the end gets the next free id.
+
+    It returns all ids in order and the number of ids of each word.
+    """
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-    return WordIds(lambda word: encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) if word else [len(table)])
+    opens = np.zeros(len(table) + 1, bool)
+    opens[[number for token, number in table.items() if token.startswith(b" ")] + [len(table)]] = True
+
+    def joined(words: list[bytes]) -> np.ndarray:
+        """Ids of words that are no end, encoded as one text."""
+        ids = encoding.encode_ordinary((b" " + b" ".join(words)).decode("utf-8", "replace"))
+        # Words of white space beyond ASCII may run into each other; then fewer ids open a word.
+        if np.count_nonzero(opens[ids]) != len(words) and len(words) > 1:
+            return np.concatenate([joined([word]) for word in words])
+        return np.array(ids, np.int32)
+
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [np.zeros(0, np.int32)]
+        for end, run in groupby(words, END.__eq__):
+            run = list(run)
+            parts += [np.full(len(run), len(table), np.int32)] if end else \
+                [joined(run[at: at + JOINED_WORDS]) for at in range(0, len(run), JOINED_WORDS)]
+        ids = np.concatenate(parts)
+        return ids, np.diff(np.flatnonzero(np.append(opens[ids], True)))
+
+    return encode
 
 
 def text_windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -77,6 +108,31 @@ def spell(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.n
     return ids[np.arange(own.sum()) + np.repeat(first[words] - (np.cumsum(own) - own), own)], own
 
 
+@dataclass
+class Tables:
+    """A model's weights as windows use them."""
+
+    attention: np.ndarray  # weight of each class for each class that looks back
+    distance: np.ndarray  # factor of each place; 0 for later ones
+    value: np.ndarray  # with a one at the end, which adds up the weights
+    follow: np.ndarray
+    output: np.ndarray
+
+    def windows(self, held: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pairs of classes, attention before scaling, values, scales, mixed values and class powers of windows (n, CONTEXT)."""
+        last = held[:, -STRIDE:]
+        pair = (last * CLASSES)[:, :, None] + held[:, None]
+        weight = self.attention.take(pair)
+        weight *= self.distance
+        value = self.value.take(held, axis=0)
+        mixed = np.matmul(weight, value).reshape(-1, value.shape[2])
+        total = mixed[:, -1:]
+        mixed = mixed[:, :-1] / total
+        powers = mixed @ self.output
+        powers += self.follow.take(last.ravel(), axis=0)
+        return pair, weight, value, total, mixed, np.exp2(powers, out=powers)
+
+
 @dataclass
 class AttentionModel:
     """One attention layer: tables by class, attention by distance, and the share of each id in its class."""
@@ -90,18 +146,11 @@ class AttentionModel:
     follow: np.ndarray  # score of each class after each class
     output: np.ndarray
 
-    def windows(self, held: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Attention, mixed values and class powers for windows of classes (n, CONTEXT)."""
-        last = held[:, -STRIDE:]
-        weight = np.matmul(self.query.take(last, axis=0), self.key.take(held, axis=0).transpose(0, 2, 1))
-        weight += self.distance
-        np.exp(weight, out=weight)
-        weight /= weight.sum(axis=2, keepdims=True)
-        mixed = np.matmul(weight, self.value.take(held, axis=0))
-        powers = self.follow.take(last.ravel(), axis=0)
-        powers += mixed.reshape(-1, mixed.shape[2]) @ self.output
-        np.exp(powers, out=powers)
-        return weight, mixed, powers
+    def tables(self) -> Tables:
+        """What windows look up, computed once for all of them while the weights stay."""
+        two = np.float32(1 / np.log(2))  # powers of two are faster than those of e
+        return Tables(np.exp(self.query @ self.key.T), np.exp(self.distance),
+                      np.append(self.value, np.ones((CLASSES, 1), np.float32), axis=1), self.follow * two, self.output * two)
 
     def score(self, ids: np.ndarray, sizes: np.ndarray, words: np.ndarray,
               opening: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,17 +166,20 @@ class AttentionModel:
         place, first, length = text_windows(sizes)
         line = np.full(length, CLASSES - 1, np.intp)
         line[place] = classes
-        result = np.zeros((len(line), 2), np.float32)
-        for at in range(0, len(first), 48):  # so few that a step's arrays stay in the processor's cache
-            begin = first[at: at + 48, None]
+        result, tables = np.ones((len(line), 2), np.float32), self.tables()
+        for at in range(0, len(first), STEP_WINDOWS):
+            begin = first[at: at + STEP_WINDOWS, None]
             # Windows end one token before their targets, so the token itself stays unseen.
             held = line[begin + np.arange(STRIDE - 1, STRIDE - 1 + CONTEXT)]
-            goal = begin + np.arange(CONTEXT, CONTEXT + STRIDE)
-            powers = self.windows(held)[2]
-            chosen = powers[np.arange(len(powers)), line[goal].ravel()]
-            total, begins = (powers @ totals).T
-            result[goal.ravel()] = np.log(np.stack([chosen / total, begins / total], axis=1))
-        return result[place, 0], self.log_share[before, ids], result[place, 1]
+            goal = (begin + np.arange(CONTEXT, CONTEXT + STRIDE)).ravel()
+            powers = tables.windows(held)[-1]
+            found = powers @ totals
+            total = found[:, 0].copy()
+            found[:, 0] = powers[np.arange(len(powers)), line[goal]]
+            found /= total[:, None]
+            result[goal] = found
+        group, new = np.log(result[place]).T
+        return group, self.log_share[before, ids], new
 
 
 def group_ids(counts: np.ndarray) -> np.ndarray:
@@ -160,16 +212,6 @@ def log_shares(classes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, trust
 WEIGHTS = ("query", "key", "value", "distance", "output")
 
 
-def sum_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows of each class."""
-    order = np.argsort(classes, kind="stable")
-    found = classes[order]
-    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-    result = np.zeros((CLASSES, rows.shape[1]), np.float32)
-    result[found[starts]] = np.add.reduceat(rows[order], starts, axis=0)
-    return result
-
-
 def class_pairs(lines: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """How often each class follows each other one at the predicted ids of the lines."""
     real = lines[:, -STRIDE:] >= 0
@@ -188,6 +230,39 @@ def new_model(pairs: np.ndarray, classes: np.ndarray, share: np.ndarray | None,
         np.zeros((width, CLASSES), np.float32))
 
 
+def slopes(model: AttentionModel, lines: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
+    """How the mean log loss of the real ones among the last STRIDE classes of each line changes with each weight."""
+    tables, width = model.tables(), model.value.shape[1]
+    back = np.append(model.output.T, np.ones((CLASSES, 1), np.float32), axis=1)
+    own = back[:, :-1].copy()
+    entry = np.arange(CLASSES * width).reshape(CLASSES, width)
+    by_pair, by_value = np.zeros(CLASSES ** 2), np.zeros(CLASSES * width)
+    by_distance, by_output = np.zeros_like(model.distance), np.zeros_like(model.output)
+    share = (real / max(1, real.sum())).astype(np.float32)
+    for at in range(0, len(lines), STEP_WINDOWS):
+        some = lines[at: at + STEP_WINDOWS]
+        held, goal = some[:, STRIDE - 1: -1], some[:, -STRIDE:].ravel()
+        pair, weight, value, scale, mixed, powers = tables.windows(held)
+        # The loss changes by power / total, less one at the goal; the total is divided out of the narrow arrays only.
+        found = powers @ back
+        total = found[:, -1:]
+        part = share[at: at + STEP_WINDOWS].reshape(-1, 1) / total
+        powers[np.arange(len(goal)), goal] -= total[:, 0]
+        by_output += (mixed * part).T @ powers
+        to_mixed = np.empty_like(found)
+        np.multiply(found[:, :-1] - total * own.take(goal, axis=0), part / scale, out=to_mixed[:, :-1])
+        to_mixed[:, -1] = -np.einsum("ij,ij->i", to_mixed[:, :-1], mixed)
+        to_mixed = to_mixed.reshape(len(some), STRIDE, width + 1)
+        to_value = np.matmul(weight.transpose(0, 2, 1), to_mixed[:, :, :-1])
+        by_value += np.bincount(entry.take(held, axis=0).ravel(), to_value.ravel(), len(by_value))
+        weight *= np.matmul(to_mixed, value.transpose(0, 2, 1))
+        by_pair += np.bincount(pair.ravel(), weight.ravel(), len(by_pair))
+        by_distance += weight.sum(axis=0)
+    by_pair = by_pair.reshape(CLASSES, CLASSES).astype(np.float32)
+    return {"query": by_pair @ model.key, "key": by_pair.T @ model.query, "distance": by_distance, "output": by_output,
+            "value": by_value.reshape(CLASSES, width).astype(np.float32)}
+
+
 def train_attention(lines: np.ndarray, classes: np.ndarray, share: np.ndarray | None, steps: int = 500, batch: int = 256,
                     rate: float = 0.02, last_rate: float = 0.0, start: AttentionModel | None = None) -> AttentionModel:
     """Fit by gradient steps on lines of ids (n, CONTEXT + STRIDE); each line predicts its last STRIDE ids.
@@ -203,25 +278,7 @@ def train_attention(lines: np.ndarray, classes: np.ndarray, share: np.ndarray |
     steps = max(steps, -(-len(lines) // batch)) if len(lines) else 0
     order = np.resize(np.random.default_rng(0).permutation(len(lines)), (steps, min(batch, len(lines))))
     for step, chosen in enumerate(order, 1):
-        rows = lines[chosen]
-        held, goal = rows[:, STRIDE - 1: -1], rows[:, -STRIDE:]
-        last = held[:, -STRIDE:]
-        weight, mixed, error = model.windows(held)
-        width = mixed.shape[2]
-        counted = real[chosen].ravel().astype(np.float32)
-        counted /= max(1, counted.sum())
-        error *= (counted / error.sum(axis=1))[:, None]
-        error[np.arange(len(error)), goal.ravel()] -= counted
-        to_mixed = (error @ model.output.T).reshape(mixed.shape)
-        to_weight = np.matmul(to_mixed, model.value[held].transpose(0, 2, 1))
-        to_weight = weight * (to_weight - (to_weight * weight).sum(axis=2, keepdims=True))
-        to_held = np.concatenate([np.matmul(weight.transpose(0, 2, 1), to_mixed),
-                                  np.matmul(to_weight.transpose(0, 2, 1), model.query[last])], axis=2)
-        to_held = sum_by_class(held.ravel(), to_held.reshape(-1, 2 * width))
-        to_last = np.matmul(to_weight, model.key[held]).reshape(-1, width)
-        slope = {"query": sum_by_class(last.ravel(), to_last), "key": to_held[:, width:], "value": to_held[:, :width],
-                 "distance": to_weight.sum(axis=0),
-                 "output": mixed.reshape(-1, width).T @ error}
+        slope = slopes(model, lines[chosen].astype(np.intp), real[chosen])
         now = min(1, step / 30) * (rate + (last_rate - rate) * step / (steps + 1))
         for name in WEIGHTS:
             one, two = moments[name]
@@ -288,7 +345,7 @@ def train_on_blocks(blocks: DataFrame, classes: np.ndarray, share: np.ndarray, c
     return model
 
 
-def word_blocks(docs: DataFrame, encoder_of: Callable[[], WordIds], code: str) -> DataFrame:
+def word_blocks(docs: DataFrame, encoder_of: Callable[[], WordEncoder], code: str) -> DataFrame:
     """Texts as numbers of words, in blocks that each hold their distinct words once.
 
     ``docs``: (id, text, held_out). Per block: its texts' ids, sizes and folds,
@@ -303,12 +360,12 @@ def word_blocks(docs: DataFrame, encoder_of: Callable[[], WordIds], code: str) -
             volume = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
             for block in np.unique(volume):
                 own = np.flatnonzero(volume == block)
-                numbers: dict[bytes, int] = {}
+                numbers: dict[bytes, int] = defaultdict(count().__next__)
                 lines, sizes = [], []
                 for i in own.tolist():
                     words = texts[i].lower().split()
                     words.append(END)
-                    lines.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
+                    lines.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                     sizes.append(len(words))
                 taught = [line for line, i in zip(lines, own.tolist()) if not out[i]]
                 counts = np.bincount(np.concatenate(taught), minlength=len(numbers)) if taught else np.zeros(len(numbers), int)

@@ -67,6 +67,48 @@ def test_each_token_is_scored_once_from_what_stands_before_it():
     assert math.isclose(np.exp(longer[:, 20]).sum(), 1, rel_tol=1e-3)
 
 
+def test_slopes_are_those_of_the_loss():
+    rng = np.random.default_rng(3)
+    lines = rng.integers(0, scoring.CLASSES, (70, scoring.CONTEXT + scoring.STRIDE))
+    real = rng.random((70, scoring.STRIDE)) < 0.7
+    model = scoring.new_model(rng.integers(0, 9, (scoring.CLASSES, scoring.CLASSES)), np.arange(scoring.CLASSES), None)
+    model.distance[np.arange(scoring.CONTEXT) > np.arange(scoring.STRIDE, scoring.CONTEXT)[:, None]] = -1e4
+    for name in ("distance", "output"):
+        getattr(model, name)[...] += rng.normal(0, 0.3, getattr(model, name).shape)
+    for name in (*scoring.WEIGHTS, "follow"):
+        setattr(model, name, getattr(model, name).astype(float))
+
+    def loss() -> float:
+        held, last = lines[:, scoring.STRIDE - 1: -1], lines[:, scoring.CONTEXT - 1: -1]
+        weight = np.exp(np.einsum("nik,njk->nij", model.query[last], model.key[held]) + model.distance)
+        mixed = weight / weight.sum(axis=2, keepdims=True) @ model.value[held]
+        powers = model.follow[last] + mixed @ model.output
+        chosen = np.take_along_axis(powers, lines[:, -scoring.STRIDE:, None], axis=2)[..., 0]
+        return (np.log(np.exp(powers).sum(axis=2)) - chosen)[real].mean()
+
+    for name, slope in scoring.slopes(model, lines, real).items():
+        weights, way = getattr(model, name), slope / np.linalg.norm(slope)
+        weights += 1e-4 * way
+        above = loss()
+        weights -= 2e-4 * way
+        assert math.isclose((above - loss()) / 2e-4, np.linalg.norm(slope), rel_tol=1e-3), name
+        weights += 1e-4 * way
+
+
+def test_words_encoded_together_have_the_ids_they_have_alone(monkeypatch):
+    with open(scoring.tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        encoder = scoring.rank_word_encoder(file.read())
+    # Made-up words: white space beyond ASCII, broken UTF-8, signs and the end of a text.
+    words = [w if isinstance(w, bytes) else w.encode() for w in
+             ["the", "\u00a0", "\u2003", "\u3000x", "it's", "'s", b"", b"", "a\u00a0", "\u00a0b", b"\xff\xed\xa0", "日本語", "12,5", "x" * 500, b""]]
+    alone = [encoder([w])[0].tolist() for w in words]
+    for size in (1000, 2):
+        monkeypatch.setattr(scoring, "JOINED_WORDS", size)
+        ids, lengths = encoder(words)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == alone
+    assert [part.tolist() for part in encoder([])] == [[], []]
+
+
 def test_empty_table(spark):
     assert scoring.score_texts(documents(spark, []).selectExpr("*", "false as held_out")).count() == 0
 
