@@ -22,12 +22,14 @@ from __future__ import annotations
 import base64
 import uuid
 from collections.abc import Callable, Iterator
-from collections import defaultdict
 from dataclasses import dataclass, replace
-from itertools import count, groupby
+from itertools import groupby
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +51,11 @@ JOINED_WORDS = 1000
 #: Encodes words to all their ids and the number of ids of each.
 WordEncoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 #: Windows computed at once, so few that their arrays stay in the processor's cache.
-STEP_WINDOWS = 32
+STEP_WINDOWS = 64
 #: Characters whose words one block of texts keeps together.
 BLOCK_CHARS = 8_000_000
+#: Words of blocks whose counts are added up at once, about.
+SLICE_WORDS = 500_000
 #: How often the tasks' attention weights are averaged while all blocks are gone through once.
 ROUNDS = 4
 #: Each block is a row group of its own, so readers hold one block at a time and skip those of other rounds.
@@ -70,11 +74,11 @@ def rank_word_encoder(ranks: bytes) -> WordEncoder:
 
     def joined(words: list[bytes]) -> np.ndarray:
         """Ids of words that are no end, encoded as one text."""
-        ids = encoding.encode_ordinary((b" " + b" ".join(words)).decode("utf-8", "replace"))
+        ids = np.array(encoding.encode_ordinary((b" " + b" ".join(words)).decode("utf-8", "replace")), np.int32)
         # Words of white space beyond ASCII may run into each other; then fewer ids open a word.
         if np.count_nonzero(opens[ids]) != len(words) and len(words) > 1:
             return np.concatenate([joined([word]) for word in words])
-        return np.array(ids, np.int32)
+        return ids
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts = [np.zeros(0, np.int32)]
@@ -88,6 +92,21 @@ def rank_word_encoder(ranks: bytes) -> WordEncoder:
     return encode
 
 
+def number_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of texts in lower case (A-Z), each one's number in all texts joined, and how many words a text has.
+
+    Every text ends with the empty word.
+    """
+    # White space at the end of a text makes an empty word follow it; those at its beginning are left out.
+    joined = pa.array([text + b" " for text in texts], pa.large_binary()).view(pa.large_string())
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(joined))
+    words, ends = parts.flatten(), np.diff(parts.offsets).cumsum() - 1
+    kept = pc.binary_length(words).to_numpy() > 0
+    kept[ends] = True
+    numbered = words.filter(pa.array(kept)).view(pa.large_binary()).dictionary_encode()
+    return numbered.dictionary.to_pylist(), numbered.indices.to_numpy(), np.diff(np.cumsum(kept)[ends], prepend=0)
+
+
 def text_windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Lays texts of so many tokens in one line: each token's place, where windows start, and the line's length.
 
@@ -119,16 +138,20 @@ class Tables:
     output: np.ndarray
 
     def windows(self, held: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Pairs of classes, attention before scaling, values, scales, mixed values and class powers of windows (n, CONTEXT)."""
+        """Pairs of classes, attention before scaling, values, scales, mixed values and class powers of windows (n, CONTEXT).
+
+        Mixed values have a row for each number of a value, so that scaling runs along the tokens.
+        """
         last = held[:, -STRIDE:]
         pair = (last * CLASSES)[:, :, None] + held[:, None]
         weight = self.attention.take(pair)
         weight *= self.distance
         value = self.value.take(held, axis=0)
-        mixed = np.matmul(weight, value).reshape(-1, value.shape[2])
-        total = mixed[:, -1:]
-        mixed = mixed[:, :-1] / total
-        powers = mixed @ self.output
+        mixed = np.empty((value.shape[2], *last.shape), weight.dtype)
+        np.matmul(value.transpose(0, 2, 1), weight.transpose(0, 2, 1), out=mixed.transpose(1, 0, 2))
+        mixed = mixed.reshape(-1, last.size)
+        total, mixed = mixed[-1], mixed[:-1] / mixed[-1]
+        powers = mixed.T @ self.output
         powers += self.follow.take(last.ravel(), axis=0)
         return pair, weight, value, total, mixed, np.exp2(powers, out=powers)
 
@@ -159,26 +182,24 @@ class AttentionModel:
         ``sizes`` of the texts in ids, ``words``: where words begin,
         ``opening``: how often a token of each class begins a word.
         """
-        totals = np.stack([np.ones(CLASSES), opening], axis=1).astype(np.float32)
+        ones, opening = np.ones(CLASSES, np.float32), opening.astype(np.float32)
         classes = self.classes[ids]
         before = np.r_[classes[:0], classes[-1:], classes[:-1]]
         before[words] = CLASSES - 1
         place, first, length = text_windows(sizes)
         line = np.full(length, CLASSES - 1, np.intp)
         line[place] = classes
-        result, tables = np.ones((len(line), 2), np.float32), self.tables()
+        result, tables = np.ones((2, len(line)), np.float32), self.tables()
+        windows = np.lib.stride_tricks.sliding_window_view(line, CONTEXT)
         for at in range(0, len(first), STEP_WINDOWS):
-            begin = first[at: at + STEP_WINDOWS, None]
+            begin = first[at: at + STEP_WINDOWS]
             # Windows end one token before their targets, so the token itself stays unseen.
-            held = line[begin + np.arange(STRIDE - 1, STRIDE - 1 + CONTEXT)]
-            goal = (begin + np.arange(CONTEXT, CONTEXT + STRIDE)).ravel()
-            powers = tables.windows(held)[-1]
-            found = powers @ totals
-            total = found[:, 0].copy()
-            found[:, 0] = powers[np.arange(len(powers)), line[goal]]
-            found /= total[:, None]
-            result[goal] = found
-        group, new = np.log(result[place]).T
+            powers = tables.windows(windows[begin + STRIDE - 1])[-1]
+            goal = (begin[:, None] + np.arange(CONTEXT, CONTEXT + STRIDE)).ravel()
+            total = powers @ ones
+            result[0, goal] = powers[np.arange(len(goal)), line[goal]] / total
+            result[1, goal] = powers @ opening / total
+        group, new = np.log(result[:, place])
         return group, self.log_share[before, ids], new
 
 
@@ -212,11 +233,11 @@ def log_shares(classes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, trust
 WEIGHTS = ("query", "key", "value", "distance", "output")
 
 
-def class_pairs(lines: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one at the predicted ids of the lines."""
-    real = lines[:, -STRIDE:] >= 0
-    before, after = (classes[part[real]].astype(np.int64) for part in (lines[:, -STRIDE - 1: -1], lines[:, -STRIDE:]))
-    return np.bincount(before * CLASSES + after, minlength=CLASSES ** 2).reshape(CLASSES, CLASSES)
+def class_pairs(before: np.ndarray, after: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, given ids and those before them; ids of -1 are not counted."""
+    real = after >= 0
+    pair = classes[before[real]].astype(np.int64) * CLASSES + classes[after[real]]
+    return np.bincount(pair, minlength=CLASSES ** 2).reshape(CLASSES, CLASSES)
 
 
 def new_model(pairs: np.ndarray, classes: np.ndarray, share: np.ndarray | None, width: int = 16) -> AttentionModel:
@@ -232,35 +253,35 @@ def new_model(pairs: np.ndarray, classes: np.ndarray, share: np.ndarray | None,
 
 def slopes(model: AttentionModel, lines: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """How the mean log loss of the real ones among the last STRIDE classes of each line changes with each weight."""
-    tables, width = model.tables(), model.value.shape[1]
-    back = np.append(model.output.T, np.ones((CLASSES, 1), np.float32), axis=1)
-    own = back[:, :-1].copy()
-    entry = np.arange(CLASSES * width).reshape(CLASSES, width)
-    by_pair, by_value = np.zeros(CLASSES ** 2), np.zeros(CLASSES * width)
+    tables, (_, width), kind = model.tables(), model.value.shape, model.value.dtype
+    back, ones = np.ascontiguousarray(model.output.T), np.ones(CLASSES, kind)
+    # Two numbers of a value are added as one complex number, which takes half the time.
+    double = np.result_type(kind, np.complex64)
+    entry = np.arange(CLASSES * width // 2).reshape(CLASSES, -1)
+    by_pair, by_value = np.zeros(CLASSES ** 2, kind), np.zeros(CLASSES * width // 2, double)
     by_distance, by_output = np.zeros_like(model.distance), np.zeros_like(model.output)
-    share = (real / max(1, real.sum())).astype(np.float32)
+    share = (real / max(1, real.sum())).astype(kind)
     for at in range(0, len(lines), STEP_WINDOWS):
         some = lines[at: at + STEP_WINDOWS]
         held, goal = some[:, STRIDE - 1: -1], some[:, -STRIDE:].ravel()
         pair, weight, value, scale, mixed, powers = tables.windows(held)
         # The loss changes by power / total, less one at the goal; the total is divided out of the narrow arrays only.
-        found = powers @ back
-        total = found[:, -1:]
-        part = share[at: at + STEP_WINDOWS].reshape(-1, 1) / total
-        powers[np.arange(len(goal)), goal] -= total[:, 0]
-        by_output += (mixed * part).T @ powers
-        to_mixed = np.empty_like(found)
-        np.multiply(found[:, :-1] - total * own.take(goal, axis=0), part / scale, out=to_mixed[:, :-1])
-        to_mixed[:, -1] = -np.einsum("ij,ij->i", to_mixed[:, :-1], mixed)
-        to_mixed = to_mixed.reshape(len(some), STRIDE, width + 1)
+        total = powers @ ones
+        part = share[at: at + STEP_WINDOWS].ravel() / total
+        powers[np.arange(len(goal)), goal] -= total
+        by_output += (mixed * part) @ powers
+        to_mixed = np.empty((width + 1, len(goal)), kind)
+        np.multiply((powers @ back).T, part / scale, out=to_mixed[:-1])
+        np.einsum("ij,ij->j", to_mixed[:-1], -mixed, out=to_mixed[-1])
+        to_mixed = to_mixed.reshape(width + 1, len(some), STRIDE).transpose(1, 2, 0)
         to_value = np.matmul(weight.transpose(0, 2, 1), to_mixed[:, :, :-1])
-        by_value += np.bincount(entry.take(held, axis=0).ravel(), to_value.ravel(), len(by_value))
+        np.add.at(by_value, entry.take(held, axis=0).ravel(), to_value.ravel().view(double))
         weight *= np.matmul(to_mixed, value.transpose(0, 2, 1))
-        by_pair += np.bincount(pair.ravel(), weight.ravel(), len(by_pair))
-        by_distance += weight.sum(axis=0)
-    by_pair = by_pair.reshape(CLASSES, CLASSES).astype(np.float32)
+        np.add.at(by_pair, pair.ravel(), weight.ravel())
+        by_distance += (np.ones(len(some), kind) @ weight.reshape(len(some), -1)).reshape(by_distance.shape)
+    by_pair = by_pair.reshape(CLASSES, CLASSES)
     return {"query": by_pair @ model.key, "key": by_pair.T @ model.query, "distance": by_distance, "output": by_output,
-            "value": by_value.reshape(CLASSES, width).astype(np.float32)}
+            "value": by_value.view(kind).reshape(CLASSES, width)}
 
 
 def train_attention(lines: np.ndarray, classes: np.ndarray, share: np.ndarray | None, steps: int = 500, batch: int = 256,
@@ -270,7 +291,7 @@ def train_attention(lines: np.ndarray, classes: np.ndarray, share: np.ndarray |
     Every line is used, and all again until there were ``steps`` steps. Ids of -1
     fill a line and are not predicted. Training goes on from ``start`` if given.
     """
-    model = start or new_model(class_pairs(lines, classes), classes, share)
+    model = start or new_model(class_pairs(lines[:, -STRIDE - 1: -1], lines[:, -STRIDE:], classes), classes, share)
     real, lines = lines[:, -STRIDE:] >= 0, classes[lines]
     later = np.arange(CONTEXT) > np.arange(CONTEXT - STRIDE, CONTEXT)[:, None]
     model.distance[later] = -1e4
@@ -289,11 +310,13 @@ def train_attention(lines: np.ndarray, classes: np.ndarray, share: np.ndarray |
     return model
 
 
-def train_on_blocks(blocks: DataFrame, classes: np.ndarray, share: np.ndarray, code: str, rate: float = 0.02) -> AttentionModel:
+def train_on_blocks(blocks: DataFrame, classes: np.ndarray, share: np.ndarray, inside: np.ndarray, code: str,
+                    rate: float = 0.02) -> AttentionModel:
     """Train on all windows of all training texts, in rounds over the blocks.
 
     In a round each task goes through its blocks from the same weights on, and
-    the results are averaged by their numbers of windows. ``code``: type of the stored ids.
+    the results are averaged by their numbers of windows. ``inside``: how often each class
+    follows each other one within words. ``code``: type of the stored ids.
     """
     spark = blocks.sparkSession
 
@@ -308,7 +331,7 @@ def train_on_blocks(blocks: DataFrame, classes: np.ndarray, share: np.ndarray, c
                     place, begin, length = text_windows(np.add.reduceat(lengths, np.cumsum(sizes[taught]) - sizes[taught]))
                     line = np.full(length, -1, np.int32)
                     line[place] = ids
-                    yield line[begin[:, None] + np.arange(CONTEXT + STRIDE)]
+                    yield np.lib.stride_tricks.sliding_window_view(line, CONTEXT + STRIDE)[begin]
 
     def summed(run: Callable, of: DataFrame) -> np.ndarray:
         """Sum over all tasks of the array that each of them returns."""
@@ -317,11 +340,18 @@ def train_on_blocks(blocks: DataFrame, classes: np.ndarray, share: np.ndarray, c
         return found.sort_values("place")["value"].to_numpy()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = sum((class_pairs(lines, classes) for lines in lines_of(frames)), np.zeros((CLASSES, CLASSES)))
-        yield pd.DataFrame({"place": np.arange(pairs.size), "value": pairs.ravel()})
+        """How often each class that ends a word stands before each that begins the next one."""
+        pairs = np.zeros(CLASSES ** 2)
+        for row in (row for frame in frames for row in frame.itertuples()):
+            words = np.frombuffer(row.line, "<i4")[np.repeat(~np.asarray(row.held, bool), np.asarray(row.sizes))]
+            kinds, ends = classes[np.frombuffer(row.tokens, code)].astype(np.int64), np.frombuffer(row.lengths, "<i4").cumsum()
+            # The end of a text stands before the first one too.
+            last = np.append(CLASSES - 1, kinds[ends - 1][words[:-1]])[:len(words)]
+            pairs += np.bincount(last * CLASSES + kinds[np.append(0, ends[:-1])][words], minlength=CLASSES ** 2)
+        yield pd.DataFrame({"place": np.arange(pairs.size), "value": pairs})
 
     pairs = summed(count, blocks)
-    model = new_model(pairs.reshape(CLASSES, CLASSES) if len(pairs) else np.zeros((CLASSES, CLASSES)), classes, share)
+    model = new_model(inside + (pairs.reshape(CLASSES, CLASSES) if len(pairs) else 0), classes, share)
     rounds = sorted(r["round"] for r in blocks.select("round").distinct().collect())
     for number, now in enumerate(rounds):
         shared = spark.sparkContext.broadcast(replace(model, log_share=None))
@@ -357,28 +387,61 @@ def word_blocks(docs: DataFrame, encoder_of: Callable[[], WordEncoder], code: st
         encoder, turn = encoder_of(), TaskContext.get().partitionId()
         for frame in frames:
             texts, out, ids = utf8(frame["text"]), frame["held_out"].to_numpy(bool), frame["id"].to_numpy()
-            volume = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
+            # Blocks of like size: each trains for the same least number of steps.
+            ends = np.cumsum([len(t) for t in texts])
+            parts = -(-ends[-1:] // BLOCK_CHARS)
+            volume = np.maximum(ends - 1, 0) * parts // np.maximum(ends[-1:], 1)
             for block in np.unique(volume):
                 own = np.flatnonzero(volume == block)
-                numbers: dict[bytes, int] = defaultdict(count().__next__)
-                lines, sizes = [], []
-                for i in own.tolist():
-                    words = texts[i].lower().split()
-                    words.append(END)
-                    lines.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                    sizes.append(len(words))
-                taught = [line for line, i in zip(lines, own.tolist()) if not out[i]]
-                counts = np.bincount(np.concatenate(taught), minlength=len(numbers)) if taught else np.zeros(len(numbers), int)
-                tokens, lengths = encoder(list(numbers))
+                words, line, sizes = number_words([texts[i] for i in own])
+                counts = np.bincount(line[np.repeat(~out[own], sizes)], minlength=len(words))
+                tokens, lengths = encoder(words)
                 turn += 1
                 yield pd.DataFrame({"block": [uuid.uuid4().int >> 65], "round": [turn % ROUNDS], "ids": [ids[own]], "held": [out[own]],
-                                    "sizes": [np.array(sizes)], "words": [list(numbers)], "counts": [counts],
+                                    "sizes": [sizes], "words": [b"\n".join(words)], "counts": [counts.astype("<i4").tobytes()],
                                     "lengths": [lengths.astype("<i4").tobytes()], "tokens": [tokens.astype(code).tobytes()],
-                                    "line": [np.concatenate(lines).astype("<i4").tobytes()]})
+                                    "line": [line.astype("<i4").tobytes()]})
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInPandas(run, f"block long, round int, ids array<{kind}>, held array<boolean>, sizes array<long>, "
-                                 "words array<binary>, counts array<long>, lengths binary, tokens binary, line binary")
+                                 "words binary, counts binary, lengths binary, tokens binary, line binary")
+
+
+def word_totals(blocks: DataFrame) -> DataFrame:
+    """Counts of words in all training texts, for each block and as a list of all words that these texts have.
+
+    Words are dealt to slices by their checksum, so that a slice adds up the counts of its words over all blocks;
+    there are more slices where blocks have more words. Rows with a block have the places of its words of one slice and
+    their total counts; those without have a slice's words, joined by line ends, and their total counts.
+    """
+    entries = blocks.agg(F.coalesce(F.sum(F.octet_length("counts")), F.lit(0))).first()[0] // 4
+    slices = entries // SLICE_WORDS + 1
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                words = row.words.split(b"\n")
+                place = np.fromiter(map(crc32, words), np.int64, len(words)) % slices
+                order = np.argsort(place, kind="stable")
+                chosen, begin = np.unique(place[order], return_index=True)
+                own, counts = np.array(words, object)[order], np.frombuffer(row.counts, "<i4")[order]
+                parts = [slice(*ends) for ends in zip(begin, np.append(begin[1:], len(order)))]
+                yield pd.DataFrame({"slice": chosen, "block": row.block, "places": [order[p].astype("<i4").tobytes() for p in parts],
+                                    "words": [b"\n".join(own[p]) for p in parts], "counts": [counts[p].tobytes() for p in parts]})
+
+    def add_up(part: pd.DataFrame) -> pd.DataFrame:
+        numbered = pa.array(b"\n".join(part["words"]).split(b"\n"), pa.large_binary()).dictionary_encode()
+        number, words = numbered.indices.to_numpy(), np.array(numbered.dictionary.to_pylist(), object)
+        total = np.bincount(number, np.frombuffer(b"".join(part["counts"]), "<i4"), len(words)).astype("<i8")
+        ends = np.cumsum(part["counts"].map(len).to_numpy() // 4)
+        found = [total[own].tobytes() for own in np.split(number, ends[:-1])]
+        known = total > 0
+        return pd.DataFrame({"block": pd.array([*part["block"], None], "Int64"), "places": [*part["places"], None],
+                             "words": [None] * len(part) + [b"\n".join(words[known])], "totals": [*found, total[known].tobytes()]})
+
+    return (blocks.select("block", "words", "counts")
+            .mapInPandas(deal, "slice long, block long, places binary, words binary, counts binary")
+            .groupBy("slice").applyInPandas(add_up, "block long, places binary, words binary, totals binary"))
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None = None,
@@ -404,24 +467,31 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
     (word_blocks(source, lambda: rank_word_encoder(rank_file.value), code)
      .write.options(compression="zstd", **ONE_BLOCK_A_GROUP).parquet(folder))
     blocks = spark.read.parquet(folder)
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")) \
-        .select("block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
-    known = checkpointed(entries.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")))
-    tokens, distinct, once = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
-                                       F.count_if(F.col("count") == 1)).first()
+    totals_folder = f"{shared_dir(spark)}/word-totals-{uuid.uuid4().hex}"
+    word_totals(blocks).write.option("compression", "zstd").parquet(totals_folder)
+    totals = spark.read.parquet(totals_folder)
+    known = totals.where("block is null and octet_length(totals) > 0").select("words", "totals")
+
+    def sizes_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            counts = np.frombuffer(b"".join(frame["totals"]), "<i8")
+            yield pd.DataFrame({"tokens": [counts.sum()], "words": [len(counts)], "once": [np.count_nonzero(counts == 1)]})
+
+    tokens, distinct, once = (known.mapInPandas(sizes_of, "tokens long, words long, once long")
+                              .agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words", "once"))).first())
     # Words seen once are as many as unseen ones to come; twice that is left to the spelling.
     word_share = max(0.5, 1 - 2 * once / max(1, tokens))
 
     def subwords(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Counts of (id before, id) within words; the end's id stands before the first."""
         encoder = rank_word_encoder(rank_file.value)
-        for frame in frames:
-            ids, sizes = encoder(frame["word"].tolist())
+        for row in (row for frame in frames for row in frame.itertuples()):
+            ids, sizes = encoder(row.words.split(b"\n"))
             before = np.r_[ids[:0], ids[-1:], ids[:-1]].astype(np.int64)
             before[np.cumsum(sizes) - sizes] = size - 1
             pair, place = np.unique(before * size + ids, return_inverse=True)
             yield pd.DataFrame({"before": pair // size, "id": pair % size,
-                                "n": np.bincount(place, np.repeat(frame["count"].to_numpy(float), sizes))})
+                                "n": np.bincount(place, np.repeat(np.frombuffer(row.totals, "<i8"), sizes))})
 
     pairs = checkpointed(known.mapInPandas(subwords, "before long, id long, n double")
                          .groupBy("before", "id").agg(F.sum("n").alias("n")))
@@ -436,18 +506,22 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
     openings = np.bincount(classes, after[CLASSES - 1], CLASSES)  # words that begin with each class
     opening = (openings + 0.5) / (np.bincount(classes, counts, CLASSES) + 1)
 
-    model = spark.sparkContext.broadcast(train_on_blocks(blocks, classes, shares, code))
+    inside = np.zeros((CLASSES, CLASSES))
+    np.add.at(inside.T, classes, after.T)
+    inside[-1] = 0  # these begin words
+    model = spark.sparkContext.broadcast(train_on_blocks(blocks, classes, shares, inside, code))
 
-    def score(block: pd.DataFrame) -> pd.DataFrame:
+    def score(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
         ids, lengths = np.frombuffer(row["tokens"], code), np.frombuffer(row["lengths"], "<i4")
         count = np.zeros(len(lengths), np.int64)
-        count[np.asarray(row["places"], int)] = row["found"]
+        count[np.frombuffer(b"".join(found["places"]), "<i4")] = np.frombuffer(b"".join(found["totals"]), "<i8")
         base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
         first_ids = ids[np.cumsum(lengths) - lengths]
         share = np.log(np.maximum(count, 1e-300) * word_share / np.maximum(1, openings[classes[first_ids]]))
         line, sizes = np.frombuffer(row["line"], "<i4"), np.asarray(row["sizes"])
         opens = np.cumsum(sizes) - sizes
+        log_open, log_inside = np.log(opening), np.log(1 - opening)
         scores = []
         for some in np.array_split(np.arange(len(sizes)), max(1, len(line) // 200_000)):
             if not len(some):
@@ -458,8 +532,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
             starts = np.cumsum(own) - own
             group, inside, new = model.value.score(spelt, np.add.reduceat(own, begin), starts, opening)
             kind_of = classes[spelt]
-            first_class = group[starts] + np.log(opening[kind_of[starts]]) - new[starts]
-            spelled = group + inside + np.log(1 - opening[kind_of])
+            first_class = group[starts] + log_open[kind_of[starts]] - new[starts]
+            spelled = group + inside + log_inside[kind_of]
             spelled[starts] = first_class + inside[starts]
             # A word ends where the next begins; nothing follows the end of a text.
             ends = np.append(new[starts[1:]], 0)
@@ -472,14 +546,11 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", ranks: str | None =
             "n_known": np.add.reduceat((count > 0)[line].astype(np.int64), opens), "train_tokens": tokens,
             "base_score": np.add.reduceat(base[line], opens), "score": np.concatenate(scores)})
 
-    found = (entries.select("block", "place", "word").join(known, "word").groupBy("block")
-             .agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("found")))
-    empty = F.array().cast("array<long>")
     # A group is one block, so no more than one is handed to Python at a time.
-    return (blocks.drop("round", "words", "counts").join(found, "block", "left")
-            .withColumns({"places": F.coalesce("places", empty.cast("array<int>")), "found": F.coalesce("found", empty)})
-            .groupBy("block").applyInPandas(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                "base_score double, score double")
+    return (blocks.drop("round", "words", "counts").groupBy("block")
+            .cogroup(totals.where("block is not null").select("block", "places", "totals").groupBy("block"))
+            .applyInPandas(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                  "base_score double, score double")
             .withColumnRenamed("id", id_col))
 
 

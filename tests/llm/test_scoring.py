@@ -141,3 +141,39 @@ def test_stored_blocks_are_read_one_at_a_time(spark, monkeypatch):
     files = [f for new in set(glob.glob(folder)) - before for f in glob.glob(f"{new}/*.parquet")]
     stored = [pq.ParquetFile(f).metadata for f in files]
     assert sum(m.num_rows for m in stored) > 1 and all(m.num_row_groups == m.num_rows for m in stored)
+
+
+def test_words_are_cut_at_ascii_white_space_only():
+    # Made-up texts: broken UTF-8, white space beyond ASCII, control signs that are no white space.
+    texts = [b"", b" \n", b"\t A  b\x0b\x0c\r\n", b"x\x1cy \x85 \xc2\xa0q Z", "É A".encode(), b"\xff\xed\xa0 A", b"a\0b c", b"b A"]
+    words, line, sizes = scoring.number_words(texts)
+    assert len(set(words)) == len(words)
+    assert [[words[i] for i in part] for part in np.split(line, np.cumsum(sizes)[:-1])] == [[*t.lower().split(), b""] for t in texts]
+
+
+def test_blocks_of_a_task_have_like_sizes(spark, monkeypatch):
+    # A small last block would be trained on again and again until it had the least number of steps.
+    monkeypatch.setattr(scoring, "BLOCK_CHARS", 1000)
+    with open(scoring.tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    docs = documents(spark, ["word " * 10] * 41).selectExpr("doc_id as id", "text", "false as held_out").coalesce(1)
+    blocks = scoring.word_blocks(docs, lambda: scoring.rank_word_encoder(ranks), "<u2").collect()
+    assert sorted(len(b.ids) for b in blocks) == [13, 14, 14]
+
+
+def test_word_totals_over_all_blocks_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "SLICE_WORDS", 7)
+    rng = random.Random(4)
+    blocks = [(i, words := rng.sample([b"w%d" % n for n in range(40)], 15) + [b""], [rng.randrange(3) for _ in words]) for i in range(9)]
+    total = Counter()
+    for _, words, counts in blocks:
+        total.update(dict(zip(words, counts)))
+    rows = scoring.word_totals(spark.createDataFrame(
+        [(i, bytearray(b"\n".join(words)), bytearray(np.array(counts, "<i4").tobytes())) for i, words, counts in blocks],
+        "block long, words binary, counts binary")).collect()
+    found = {(r.block, int(place)): int(n) for r in rows if r.block is not None
+             for place, n in zip(np.frombuffer(r.places, "<i4"), np.frombuffer(r.totals, "<i8"))}
+    assert found == {(i, place): total[word] for i, words, _ in blocks for place, word in enumerate(words)}
+    known = [pair for r in rows if r.block is None and r.totals
+             for pair in zip(bytes(r.words).split(b"\n"), np.frombuffer(r.totals, "<i8").tolist())]
+    assert sum(r.block is None for r in rows) > 1 and sorted(known) == sorted((w, n) for w, n in total.items() if n)
